@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellermargin.operators.filters import Filters
 from sellermargin.plans import reports
@@ -53,3 +54,446 @@ def daily_profitability(
 ) -> DataFrame:
     """GMV, refunds, fees and contribution per marketplace and day of the window."""
     return reports.daily_profitability(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
+
+
+# Further default parameters: the codes of the fixed-column trend, the window ends of
+# the refund-sensitivity view, the time zone of the zoned daily report, the ledger
+# page views and the k of the top-SKU views.
+TREND_CODES = ("HBX", "KLN", "QZX")
+SENSITIVITY_ENDS = (dt.date(2024, 3, 31), dt.date(2024, 6, 30), dt.date(2024, 9, 30), dt.date(2024, 12, 31))
+REPORTING_ZONE = "Europe/London"
+LEDGER_PAGE = 2
+LEDGER_FAR_PAGE = 100_000
+PAGE_SIZE = 100
+
+
+def _window(start, end) -> Filters:
+    return Filters(start, end)
+
+
+def marketplace_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known marketplaces by code with their names."""
+    return reports.marketplace_list(_tables(spark, tables_dir, lookups=True))
+
+
+def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last order time over all orders."""
+    return reports.date_bounds(_tables(spark, tables_dir))
+
+
+def default_window(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """The dashboard's opening window."""
+    return reports.default_window(_tables(spark, tables_dir), days)
+
+
+def daily_by_marketplaces(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=SELECTED_MARKETPLACES
+) -> DataFrame:
+    """Daily profitability restricted to chosen marketplace codes."""
+    return reports.daily_profitability(_tables(spark, tables_dir), _filters(start, end, marketplaces))
+
+
+def daily_by_sku(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, sku=FOCUS_SKU) -> DataFrame:
+    """Daily profitability restricted to one SKU (stripped, then exact)."""
+    return reports.daily_profitability(_tables(spark, tables_dir), _filters(start, end, (), sku))
+
+
+def daily_empty_selection(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Daily profitability with an empty marketplace selection, which means every code."""
+    return reports.daily_profitability(_tables(spark, tables_dir), _filters(start, end, []))
+
+
+def daily_all_listed_marketplaces(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Daily profitability with every listed marketplace selected (unlisted codes drop)."""
+    tables = _tables(spark, tables_dir, lookups=True)
+    return reports.daily_profitability(tables, _filters(start, end, reports.listed_codes(tables)))
+
+
+def default_window_daily_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's opening view: default window, every listed marketplace selected."""
+    tables = _tables(spark, tables_dir, lookups=True)
+    window = reports.resolve_default_window(tables)
+    if window is None:
+        return reports.daily_profitability(tables, _filters(REPORT_START, REPORT_START)).limit(0)
+    return reports.daily_profitability(tables, _filters(*window, reports.listed_codes(tables)))
+
+
+def daily_profitability_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily profitability over the whole history."""
+    return reports.daily_all_time(_tables(spark, tables_dir))
+
+
+def sku_profitability(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None
+) -> DataFrame:
+    """Every marketplace and SKU pair of the window, best contribution first."""
+    return reports.sku_profitability(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
+
+
+def sku_profitability_by_marketplaces(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=SELECTED_MARKETPLACES
+) -> DataFrame:
+    """The SKU ranking restricted to chosen marketplaces."""
+    return reports.sku_profitability(_tables(spark, tables_dir), _filters(start, end, marketplaces))
+
+
+def sku_profitability_all_marketplaces(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Per SKU across all marketplaces."""
+    return reports.sku_across_marketplaces(_tables(spark, tables_dir), _window(start, end))
+
+
+def sku_daily_profitability(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Per marketplace, SKU and day."""
+    return reports.sku_daily_profitability(_tables(spark, tables_dir), _window(start, end))
+
+
+def top_skus_per_marketplace(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, k: int = 10) -> DataFrame:
+    """The k most profitable SKUs of each marketplace."""
+    return reports.top_skus_per_marketplace(_tables(spark, tables_dir), _window(start, end), k)
+
+
+def loss_making_skus(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Marketplace and SKU pairs with negative contribution."""
+    return reports.loss_making_skus(_tables(spark, tables_dir), _window(start, end))
+
+
+def order_profitability(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Per order of the window."""
+    return reports.order_profitability(_tables(spark, tables_dir), _window(start, end))
+
+
+def marketplace_summary(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None
+) -> DataFrame:
+    """Period totals per marketplace."""
+    return reports.marketplace_summary(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
+
+
+def headline_totals(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None
+) -> DataFrame:
+    """The four headline totals with currency labels."""
+    return reports.headline_totals(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
+
+
+def contribution_trend(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None
+) -> DataFrame:
+    """Contribution by day, one column per marketplace present."""
+    return reports.contribution_trend(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
+
+
+def contribution_trend_fixed_codes(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, codes=TREND_CODES
+) -> DataFrame:
+    """Contribution by day over a given list of marketplace codes."""
+    return reports.contribution_trend(_tables(spark, tables_dir), _window(start, end), list(codes))
+
+
+def line_refunds(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """In-window refunds summed per line key."""
+    from sellermargin.operators import facts
+
+    return facts.line_refunds(_tables(spark, tables_dir).refunds, _window(start, end))
+
+
+def line_facts(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None
+) -> DataFrame:
+    """The shared per-line fact table of the window."""
+    from sellermargin.operators import facts
+
+    return facts.line_facts(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
+
+
+def lines_in_window(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=()) -> DataFrame:
+    """Order lines whose order is in the window, with the order's time."""
+    from sellermargin.operators import facts
+
+    return facts.lines_in_window(_tables(spark, tables_dir), _filters(start, end, marketplaces))
+
+
+def refunds_in_window(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Refunds whose own time is in the window, with their gross value."""
+    from sellermargin.operators import facts
+
+    return facts.refunds_in_window(_tables(spark, tables_dir).refunds, _window(start, end))
+
+
+def order_ledger(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None
+) -> DataFrame:
+    """One row per order line of the window, with strict unit gross."""
+    from sellermargin.operators import ledger
+
+    return ledger.order_ledger(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
+
+
+def ledger_by_sku(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, sku=FOCUS_SKU) -> DataFrame:
+    """The order ledger of the window for one SKU."""
+    from sellermargin.operators import ledger
+
+    return ledger.order_ledger(_tables(spark, tables_dir), _filters(start, end, (), sku))
+
+
+def ledger_page(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    page: int = LEDGER_PAGE, page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """One ledger page, newest first, with the unpaged row count."""
+    from sellermargin.operators import ledger
+
+    return ledger.ledger_page(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku), page, page_size)
+
+
+def ledger_page_clamped(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    page: int = LEDGER_FAR_PAGE, page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """A ledger page with its page count, back to page 1 past the end."""
+    from sellermargin.operators import ledger
+
+    return ledger.ledger_page_clamped(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku), page, page_size)
+
+
+def ledger_row_count(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None) -> DataFrame:
+    """Ledger rows before paging."""
+    from sellermargin.operators import ledger
+
+    return ledger.ledger_row_count(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku)).select(
+        F.col("total_count").cast("bigint").alias("total_count")
+    )
+
+
+def ledger_page_count(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Ledger rows and pages for a page size."""
+    from sellermargin.operators import ledger
+
+    return ledger.ledger_page_count(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku), page_size)
+
+
+def ledger_paginated(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Every ledger row with its row number and page."""
+    from sellermargin.operators import ledger
+
+    return ledger.ledger_paginated(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku), page_size)
+
+
+def ledger_keyset_page(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    page_size: int = PAGE_SIZE, position=None,
+) -> DataFrame:
+    """The next ledger page after a sort position (the first page without one)."""
+    from sellermargin.operators import ledger
+
+    return ledger.ledger_keyset_page(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku), page_size, position)
+
+
+def order_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seller-portal link of every distinct order."""
+    from sellermargin.operators import links
+
+    tables = _tables(spark, tables_dir, lookups=True)
+    return links.order_links(tables.shop_orders, tables.portals)
+
+
+def missing_portal_marketplaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order marketplace codes for which no link can be built."""
+    from sellermargin.operators import links
+
+    tables = _tables(spark, tables_dir, lookups=True)
+    return links.missing_portal_marketplaces(tables.shop_orders, tables.portals)
+
+
+def conform_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw orders with their declared schema, checked."""
+    from sellermargin.sources.tables import read_table
+
+    return read_table(spark, tables_dir, "shop_orders")
+
+
+def conform_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order lines with their declared schema, checked."""
+    from sellermargin.sources.tables import read_table
+
+    return read_table(spark, tables_dir, "order_lines")
+
+
+def conform_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw refunds with their declared schema, checked."""
+    from sellermargin.sources.tables import read_table
+
+    return read_table(spark, tables_dir, "refunds")
+
+
+def conform_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marketplace list and portals, checked for unique codes, side by side per code."""
+    from sellermargin.sources.tables import read_lookups
+
+    marketplaces, portals = read_lookups(spark, tables_dir)
+    joined = marketplaces.alias("m").join(portals.alias("p"), F.col("m.code") == F.col("p.code"), "full_outer")
+    return joined.select(F.coalesce(F.col("m.code"), F.col("p.code")).alias("code"), F.col("m.name"), F.col("p.base_url"))
+
+
+def _quality(name: str, spark: SparkSession, tables_dir: str, lookups: bool = False) -> DataFrame:
+    from sellermargin.operators import quality
+
+    t = _tables(spark, tables_dir, lookups=lookups)
+    calls = {
+        "orphan_order_lines": lambda: quality.orphan_order_lines(t.shop_orders, t.order_lines),
+        "orders_without_lines": lambda: quality.orders_without_lines(t.shop_orders, t.order_lines),
+        "unmatched_refunds": lambda: quality.unmatched_refunds(t.order_lines, t.refunds),
+        "duplicate_order_keys": lambda: quality.duplicate_order_keys(t.shop_orders),
+        "duplicate_line_keys": lambda: quality.duplicate_line_keys(t.order_lines),
+        "duplicate_refund_rows": lambda: quality.duplicate_refund_rows(t.refunds),
+        "unknown_marketplace_orders": lambda: quality.unknown_marketplace_orders(t.shop_orders, t.marketplaces),
+        "refunds_before_order": lambda: quality.refunds_before_order(t.shop_orders, t.refunds),
+        "gmv_definition_gaps": lambda: quality.gmv_definition_gaps(t.order_lines),
+        "sku_variants": lambda: quality.sku_variants(t.order_lines),
+        "over_refunded_lines": lambda: quality.over_refunded_lines(t.order_lines, t.refunds),
+        "data_quality_summary": lambda: quality.data_quality_summary(t.shop_orders, t.order_lines, t.refunds, t.marketplaces),
+    }
+    return calls[name]()
+
+
+def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines that match no order."""
+    return _quality("orphan_order_lines", spark, tables_dir)
+
+
+def orders_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that have no order lines."""
+    return _quality("orders_without_lines", spark, tables_dir)
+
+
+def unmatched_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds no report can count."""
+    return _quality("unmatched_refunds", spark, tables_dir)
+
+
+def duplicate_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order keys on more than one row."""
+    return _quality("duplicate_order_keys", spark, tables_dir)
+
+
+def duplicate_line_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line keys on more than one row."""
+    return _quality("duplicate_line_keys", spark, tables_dir)
+
+
+def duplicate_refund_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund rows that occur more than once."""
+    return _quality("duplicate_refund_rows", spark, tables_dir)
+
+
+def unknown_marketplace_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per code missing from the marketplace list."""
+    return _quality("unknown_marketplace_orders", spark, tables_dir, lookups=True)
+
+
+def refunds_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds dated before their order."""
+    return _quality("refunds_before_order", spark, tables_dir)
+
+
+def gmv_definition_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose strict and lenient unit gross differ."""
+    return _quality("gmv_definition_gaps", spark, tables_dir)
+
+
+def sku_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs stored in several spellings."""
+    return _quality("sku_variants", spark, tables_dir)
+
+
+def over_refunded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines refunded beyond their gross value."""
+    return _quality("over_refunded_lines", spark, tables_dir)
+
+
+def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One count per known data problem."""
+    return _quality("data_quality_summary", spark, tables_dir, lookups=True)
+
+
+def monthly_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per marketplace and calendar month, each month its own window."""
+    from sellermargin.plans import windows
+
+    return windows.monthly_profitability(_tables(spark, tables_dir))
+
+
+def window_comparison(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Each marketplace's window against the equally long window before it."""
+    from sellermargin.plans import windows
+
+    return windows.window_comparison(_tables(spark, tables_dir), _window(start, end))
+
+
+def refund_window_sensitivity(spark: SparkSession, tables_dir: str, start=REPORT_START, ends=SENSITIVITY_ENDS) -> DataFrame:
+    """How each marketplace-day's refunds change as the window end moves."""
+    from sellermargin.plans import windows
+
+    return windows.refund_window_sensitivity(_tables(spark, tables_dir), start, ends)
+
+
+def standard_filter_sets(start=REPORT_START, end=REPORT_END):
+    """The dashboard views refreshed together: the year, each quarter, the selected
+    marketplaces and the focus SKU."""
+    from sellermargin.plans.windows import FilterSet
+
+    whole = Filters(start, end)
+    sets = [FilterSet("all", whole)]
+    quarter_starts = [dt.date(whole.start.year, month, 1) for month in (1, 4, 7, 10)]
+    quarter_starts.append(dt.date(whole.start.year + 1, 1, 1))
+    for q in range(4):
+        q_start, q_end = quarter_starts[q], quarter_starts[q + 1] - dt.timedelta(days=1)
+        if whole.start <= q_start and q_end <= whole.end:
+            sets.append(FilterSet(f"q{q + 1}", Filters(q_start, q_end)))
+    start, end = whole.start, whole.end
+    sets.append(FilterSet("selected_marketplaces", Filters(start, end, SELECTED_MARKETPLACES)))
+    sets.append(FilterSet("focus_sku", Filters(start, end, (), FOCUS_SKU)))
+    return sets
+
+
+def daily_profitability_batch(spark: SparkSession, tables_dir: str, filter_sets=None) -> DataFrame:
+    """Daily profitability of many filter sets in one pass."""
+    from sellermargin.plans import windows
+
+    return windows.daily_profitability_batch(_tables(spark, tables_dir), filter_sets or standard_filter_sets())
+
+
+def daily_profitability_in_zone(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, zone: str = REPORTING_ZONE
+) -> DataFrame:
+    """Daily profitability with days taken in a reporting time zone."""
+    from sellermargin.plans import windows
+
+    return windows.daily_profitability_in_zone(_tables(spark, tables_dir), _window(start, end), zone)
+
+
+def approx_distinct_skus_daily(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Approximate distinct SKUs per marketplace and day."""
+    from sellermargin.operators import approx
+
+    return approx.approx_distinct_skus_daily(_tables(spark, tables_dir), _window(start, end))
+
+
+def approx_line_gmv_quantiles(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Approximate line-GMV quantiles per marketplace."""
+    from sellermargin.operators import approx
+
+    return approx.approx_line_gmv_quantiles(_tables(spark, tables_dir), _window(start, end))
+
+
+def approx_top_skus_by_units(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, k: int = 20) -> DataFrame:
+    """SKUs selling more than 1/k of all units."""
+    from sellermargin.operators import approx
+
+    return approx.top_skus_by_units(_tables(spark, tables_dir), _window(start, end), k)
