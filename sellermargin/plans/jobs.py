@@ -497,3 +497,96 @@ def approx_top_skus_by_units(spark: SparkSession, tables_dir: str, start=REPORT_
     from sellermargin.operators import approx
 
     return approx.top_skus_by_units(_tables(spark, tables_dir), _window(start, end), k)
+
+
+def _store_root(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    """A folder in the shared storage for results derived from one tables folder."""
+    import hashlib
+
+    from sellermargin.session import shared_dir
+
+    digest = hashlib.sha256(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/sellermargin/{kind}/{digest}"
+
+
+def daily_snapshot(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    refresh: bool = False, store: str | None = None,
+) -> DataFrame:
+    """Daily profitability stored per filter set and reused until refreshed."""
+    from sellermargin.sources import snapshot
+
+    store = store or _store_root(spark, "snapshots", tables_dir)
+    return snapshot.daily_snapshot(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku), store, refresh)
+
+
+def sku_snapshot(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    refresh: bool = False, store: str | None = None,
+) -> DataFrame:
+    """The SKU ranking stored per filter set and reused until refreshed."""
+    from sellermargin.sources import snapshot
+
+    store = store or _store_root(spark, "snapshots", tables_dir)
+    return snapshot.sku_snapshot(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku), store, refresh)
+
+
+def ledger_bulk_export(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the whole ledger of the window with order links; return the written rows."""
+    from sellermargin.plans import dashboard
+
+    out = out or _store_root(spark, "ledger_exports", tables_dir)
+    tables = _tables(spark, tables_dir, lookups=True)
+    return dashboard.export_ledger(tables, _filters(start, end, marketplaces, sku), out)
+
+
+def profitability_dashboard_refresh(
+    spark: SparkSession, tables_dir: str, start=None, end=None, marketplaces=None, sku=None, out: str | None = None
+) -> DataFrame:
+    """Write every dashboard report for one filter set; return its daily rows.
+
+    Defaults are the dashboard's: the opening window and every listed marketplace.
+    """
+    from sellermargin.plans import dashboard
+
+    tables = _tables(spark, tables_dir, lookups=True)
+    f = dashboard.dashboard_filters(tables, start, end, marketplaces, sku)
+    if f is None:
+        return reports.daily_profitability(tables, _window(REPORT_START, REPORT_START)).limit(0)
+    out = out or _store_root(spark, "dashboards", tables_dir)
+    return dashboard.refresh_dashboard(tables, f, out).daily
+
+
+def streaming_daily_profitability(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """All-time daily profitability kept current from the three tables read as streams."""
+    from sellermargin.streaming import streams
+
+    state_root = state_root or _store_root(spark, "streams/daily", tables_dir)
+    return streams.streaming_daily_profitability(spark, tables_dir, state_root)
+
+
+def streaming_sku_profitability(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """All-time SKU profitability kept current from the three tables read as streams."""
+    from sellermargin.streaming import streams
+
+    state_root = state_root or _store_root(spark, "streams/sku", tables_dir)
+    return streams.streaming_sku_profitability(spark, tables_dir, state_root)
+
+
+def streaming_marketplace_summary(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """All-time marketplace totals kept current from the three tables read as streams."""
+    from sellermargin.streaming import streams
+
+    state_root = state_root or _store_root(spark, "streams/daily", tables_dir)
+    return streams.streaming_marketplace_summary(spark, tables_dir, state_root)
+
+
+def streaming_line_refunds(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Running refund totals per line key kept current from the refund stream."""
+    from sellermargin.streaming import streams
+
+    state_root = state_root or _store_root(spark, "streams/line_refunds", tables_dir)
+    return streams.streaming_line_refunds(spark, tables_dir, state_root)
