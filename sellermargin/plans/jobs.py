@@ -590,3 +590,18 @@ def streaming_line_refunds(spark: SparkSession, tables_dir: str, state_root: str
 
     state_root = state_root or _store_root(spark, "streams/line_refunds", tables_dir)
     return streams.streaming_line_refunds(spark, tables_dir, state_root)
+
+
+def contribution_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 28, history_days: int = 182) -> DataFrame:
+    """Daily contribution per marketplace forecast for the coming weeks."""
+    from sellermargin.plans import forecast
+
+    return forecast.contribution_forecast(_tables(spark, tables_dir), horizon_days, history_days)
+
+
+def streaming_order_ledger(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """The all-time order-line ledger kept current from the three tables read as streams."""
+    from sellermargin.streaming import streams
+
+    state_root = state_root or _store_root(spark, "streams/ledger", tables_dir)
+    return streams.streaming_order_ledger(spark, tables_dir, state_root)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from types import SimpleNamespace
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -225,3 +226,61 @@ def marketplace_totals(daily: DataFrame) -> DataFrame:
     from sellermargin.operators.rollups import marketplace_summary
 
     return marketplace_summary(daily)
+
+
+class LedgerStore(BatchStore):
+    """The all-time order-line ledger, kept as a log of per-batch replacements.
+
+    Each batch writes the ledger rows of the order keys it touched, recomputed from all
+    raw rows so far and tagged with the batch id. A reader keeps, for every order key,
+    the rows of the newest batch that touched it. A batch's work is proportional to the
+    keys it touches, not to the whole ledger.
+    """
+
+    def apply(self, batch_id: int, orders: DataFrame, lines: DataFrame, refunds: DataFrame) -> bool:
+        self._batch_id = batch_id
+        return super().apply(batch_id, orders, lines, refunds)
+
+    def next_state(self, previous: str | None, old_rows: dict, new_rows: dict) -> DataFrame:
+        from sellermargin.operators.ledger import ledger_from_facts
+
+        touched = (
+            new_rows["shop_orders"].select(*ORDER_KEY)
+            .unionByName(new_rows["order_lines"].select(*ORDER_KEY))
+            .unionByName(new_rows["refunds"].select(*ORDER_KEY))
+            .distinct()
+        )
+
+        def only_keys(df: DataFrame) -> DataFrame:
+            return df.join(touched, ORDER_KEY, "left_semi")
+
+        after = {t: only_keys(old_rows[t].unionByName(new_rows[t])) for t in RAW_TABLES}
+        facts = build_facts(
+            after["shop_orders"],
+            after["order_lines"],
+            after["refunds"],
+            order_columns=[day_of("created_at").alias("day")],
+        )
+        return ledger_from_facts(facts).withColumn("batch", F.lit(self._batch_id).cast("long"))
+
+    def state(self) -> DataFrame | None:
+        folders = list(self.committed().values())
+        if not folders:
+            return None
+        return self.spark.read.parquet(*[f"{folder}/state" for folder in folders])
+
+    def report(self) -> DataFrame:
+        from sellermargin.operators.ledger import LEDGER_COLUMNS
+
+        parts = self.state()
+        if parts is None:
+            from sellermargin.operators.ledger import order_ledger
+
+            empty = SimpleNamespace(
+                shop_orders=self.raw("shop_orders", []),
+                order_lines=self.raw("order_lines", []),
+                refunds=self.raw("refunds", []),
+            )
+            return order_ledger(empty, None)
+        newest = parts.groupBy(*ORDER_KEY).agg(F.max("batch").alias("batch"))
+        return parts.join(newest, [*ORDER_KEY, "batch"], "left_semi").select(*LEDGER_COLUMNS)

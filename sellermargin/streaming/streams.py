@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from sellermargin.sources import schemas, storage
 from sellermargin.sources.tables import table_path
-from sellermargin.streaming.store import BY_SKU, DAILY, LineRefundStore, ProfitStore, marketplace_totals
+from sellermargin.streaming.store import BY_SKU, DAILY, LedgerStore, LineRefundStore, ProfitStore, marketplace_totals
 
 # Every column of the three tables, so one stream can carry rows of any of them. Columns
 # with the same name and type (created_at, tax_amount) are shared; the table tag tells
@@ -114,3 +114,10 @@ def streaming_line_refunds(spark: SparkSession, source: str, state_root: str, ma
     store = LineRefundStore(spark, f"{state_root}/store")
     run_into_store(seller_stream(spark, source, ("refunds",), max_files), store, f"{state_root}/checkpoint")
     return store.report()
+
+
+def streaming_order_ledger(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> DataFrame:
+    """The all-time order-line ledger (all refunds counted), kept current from three streams."""
+    store = LedgerStore(spark, f"{state_root}/store")
+    run_into_store(seller_stream(spark, source, max_files=max_files), store, f"{state_root}/checkpoint")
+    return store.report()

@@ -21,6 +21,7 @@ STATEFUL = {
     "streaming_sku_profitability": ("sku_profitability_all_time", "state_root"),
     "streaming_marketplace_summary": ("marketplace_summary_all_time", "state_root"),
     "streaming_line_refunds": ("line_refund_totals", "state_root"),
+    "streaming_order_ledger": ("order_ledger_all_time", "state_root"),
 }
 DATA_SETS = ["sf0.01", "odd"]
 

@@ -14,7 +14,8 @@ from sellermargin.operators.filters import Filters
 from sellermargin.plans import dashboard, reports
 from sellermargin.sources import schemas, snapshot, storage
 from sellermargin.streaming import streams
-from sellermargin.streaming.store import BY_SKU, DAILY, LineRefundStore, ProfitStore
+from sellermargin.operators.ledger import order_ledger
+from sellermargin.streaming.store import BY_SKU, DAILY, LedgerStore, LineRefundStore, ProfitStore
 
 
 def same_rows(a, b) -> bool:
@@ -127,3 +128,12 @@ def test_stream_stops_and_resumes_without_loss_or_double_counting(spark, scratch
     assert same_rows(rerun, again)
     summary = streams.streaming_marketplace_summary(spark, source, state)
     assert same_rows(summary, reports.marketplace_summary(golden_tables(spark), Filters(dt.date(2000, 1, 1), dt.date(2100, 1, 1))))
+
+
+def test_ledger_store_replaces_touched_orders(spark, scratch):
+    store = LedgerStore(spark, scratch)
+    batches = list(zip(split(ORDERS, 2), split(LINES[::-1], 2), split(REFUNDS, 2)))
+    for batch_id, (o, l, r) in enumerate(batches):
+        t = golden_tables(spark, orders=o, lines=l, refunds=r)
+        store.apply(batch_id, t.shop_orders, t.order_lines, t.refunds)
+    assert same_rows(store.report(), order_ledger(golden_tables(spark), None))
