@@ -103,3 +103,13 @@ def stored_trend(run: DashboardRun) -> DataFrame:
     columns = spark.read.parquet(f"{run.folder}/contribution_trend_columns").where(F.col("marketplace_code").isNotNull())
     codes = [row["marketplace_code"] for row in columns.orderBy("position").collect()]
     return run.report("contribution_trend").orderBy("day").toDF("day", *codes)
+
+
+def ledger_export(tables: SellerTables, f: Filters, page: int = 1, page_size: int = 100) -> DataFrame:
+    """One ledger page as the dashboard's grid shows it: display headings, the order
+    link, and an ``Open`` column repeating the link; newest first."""
+    from sellermargin.operators.links import ledger_export_labels
+
+    rows = ledger_ops.ledger_page(tables, f, page, page_size)
+    linked = with_order_links(rows, tables.portals)
+    return ledger_export_labels(linked.orderBy(*ledger_ops.ledger_order()))

@@ -605,3 +605,14 @@ def streaming_order_ledger(spark: SparkSession, tables_dir: str, state_root: str
 
     state_root = state_root or _store_root(spark, "streams/ledger", tables_dir)
     return streams.streaming_order_ledger(spark, tables_dir, state_root)
+
+
+def ledger_export(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None,
+    page: int = 1, page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """A ledger page with order links under the dashboard's column headings."""
+    from sellermargin.plans import dashboard
+
+    tables = _tables(spark, tables_dir, lookups=True)
+    return dashboard.ledger_export(tables, _filters(start, end, marketplaces, sku), page, page_size)
