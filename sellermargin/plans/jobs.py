@@ -616,3 +616,26 @@ def ledger_export(
 
     tables = _tables(spark, tables_dir, lookups=True)
     return dashboard.ledger_export(tables, _filters(start, end, marketplaces, sku), page, page_size)
+
+
+def settled_daily_profitability(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None
+) -> DataFrame:
+    """Daily profitability of the window's orders with all their refunds, whenever made."""
+    from sellermargin.plans import insights
+
+    return insights.settled_daily_profitability(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
+
+
+def fee_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fees as a share of GMV per marketplace and month."""
+    from sellermargin.plans import insights
+
+    return insights.fee_rate_by_month(_tables(spark, tables_dir))
+
+
+def refund_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after the order refunds arrive, per marketplace."""
+    from sellermargin.plans import insights
+
+    return insights.refund_lag_profile(_tables(spark, tables_dir))
