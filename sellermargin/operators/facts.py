@@ -88,12 +88,19 @@ def pair_lines(orders: DataFrame, lines: DataFrame, condition: Column | None = N
 
     Exact, case-sensitive keys; orphan lines and orders without lines drop out. An
     extra ``condition`` may refine the equi-join (used by multi-window plans).
+
+    Lines are the streamed side and orders the buffered one: in a sort-merge join only
+    the order rows of one key are held at a time, so an order with a huge number of
+    lines streams through instead of filling a buffer.
     """
     if condition is None:
-        return orders.join(lines, ORDER_KEY, "inner")
-    joined = orders.alias("o").join(
-        lines.alias("l"),
-        [F.col(f"o.{k}") == F.col(f"l.{k}") for k in ORDER_KEY] + [condition],
+        joined = lines.join(orders, ORDER_KEY, "inner")
+        order_cols = [c for c in orders.columns if c not in ORDER_KEY]
+        line_cols = [c for c in lines.columns if c not in ORDER_KEY]
+        return joined.select(*ORDER_KEY, *order_cols, *line_cols)
+    joined = lines.alias("l").join(
+        orders.alias("o"),
+        [F.col(f"l.{k}") == F.col(f"o.{k}") for k in ORDER_KEY] + [condition],
         "inner",
     )
     line_cols = [c for c in lines.columns if c not in ORDER_KEY]

@@ -7,17 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and partition
-# counts from real sizes and splits skewed join partitions (one marketplace holds
-# close to half of all orders). Line facts are partitioned by (order_id,
-# marketplace_code) when lines meet their orders; letting the refund join on the
-# full line key reuse that partitioning saves a second shuffle of every line (both
-# keys have very many values, so the coarser key does not add skew). Times are
-# wall-clock, so the session zone is pinned.
+# counts from real sizes, and splits a join partition that one hot key makes far
+# larger than the rest (one marketplace holds close to half of all orders; one order
+# or one group of copied rows may hold a large share of all lines). The splitting
+# needs each join to read straight from its own shuffle, so the refund join keeps its
+# own partitioning on the full line key (Spark's default) rather than reusing the
+# order-key partitioning of the line facts. Times are wall-clock, so the session zone
+# is pinned.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
