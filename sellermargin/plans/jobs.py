@@ -341,85 +341,95 @@ def conform_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(F.coalesce(F.col("m.code"), F.col("p.code")).alias("code"), F.col("m.name"), F.col("p.base_url"))
 
 
-def _quality(name: str, spark: SparkSession, tables_dir: str, lookups: bool = False) -> DataFrame:
-    from sellermargin.operators import quality
-
-    t = _tables(spark, tables_dir, lookups=lookups)
-    calls = {
-        "orphan_order_lines": lambda: quality.orphan_order_lines(t.shop_orders, t.order_lines),
-        "orders_without_lines": lambda: quality.orders_without_lines(t.shop_orders, t.order_lines),
-        "unmatched_refunds": lambda: quality.unmatched_refunds(t.order_lines, t.refunds),
-        "duplicate_order_keys": lambda: quality.duplicate_order_keys(t.shop_orders),
-        "duplicate_line_keys": lambda: quality.duplicate_line_keys(t.order_lines),
-        "duplicate_refund_rows": lambda: quality.duplicate_refund_rows(t.refunds),
-        "unknown_marketplace_orders": lambda: quality.unknown_marketplace_orders(t.shop_orders, t.marketplaces),
-        "refunds_before_order": lambda: quality.refunds_before_order(t.shop_orders, t.refunds),
-        "gmv_definition_gaps": lambda: quality.gmv_definition_gaps(t.order_lines),
-        "sku_variants": lambda: quality.sku_variants(t.order_lines),
-        "over_refunded_lines": lambda: quality.over_refunded_lines(t.order_lines, t.refunds),
-        "data_quality_summary": lambda: quality.data_quality_summary(t.shop_orders, t.order_lines, t.refunds, t.marketplaces),
-    }
-    return calls[name]()
-
-
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines that match no order."""
-    return _quality("orphan_order_lines", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    t = _tables(spark, tables_dir)
+    return quality.orphan_order_lines(t.shop_orders, t.order_lines)
 
 
 def orders_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that have no order lines."""
-    return _quality("orders_without_lines", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    t = _tables(spark, tables_dir)
+    return quality.orders_without_lines(t.shop_orders, t.order_lines)
 
 
 def unmatched_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunds no report can count."""
-    return _quality("unmatched_refunds", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    t = _tables(spark, tables_dir)
+    return quality.unmatched_refunds(t.order_lines, t.refunds)
 
 
 def duplicate_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order keys on more than one row."""
-    return _quality("duplicate_order_keys", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    return quality.duplicate_order_keys(_tables(spark, tables_dir).shop_orders)
 
 
 def duplicate_line_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line keys on more than one row."""
-    return _quality("duplicate_line_keys", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    return quality.duplicate_line_keys(_tables(spark, tables_dir).order_lines)
 
 
 def duplicate_refund_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund rows that occur more than once."""
-    return _quality("duplicate_refund_rows", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    return quality.duplicate_refund_rows(_tables(spark, tables_dir).refunds)
 
 
 def unknown_marketplace_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per code missing from the marketplace list."""
-    return _quality("unknown_marketplace_orders", spark, tables_dir, lookups=True)
+    from sellermargin.operators import quality
+
+    t = _tables(spark, tables_dir, lookups=True)
+    return quality.unknown_marketplace_orders(t.shop_orders, t.marketplaces)
 
 
 def refunds_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunds dated before their order."""
-    return _quality("refunds_before_order", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    t = _tables(spark, tables_dir)
+    return quality.refunds_before_order(t.shop_orders, t.refunds)
 
 
 def gmv_definition_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose strict and lenient unit gross differ."""
-    return _quality("gmv_definition_gaps", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    return quality.gmv_definition_gaps(_tables(spark, tables_dir).order_lines)
 
 
 def sku_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SKUs stored in several spellings."""
-    return _quality("sku_variants", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    return quality.sku_variants(_tables(spark, tables_dir).order_lines)
 
 
 def over_refunded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines refunded beyond their gross value."""
-    return _quality("over_refunded_lines", spark, tables_dir)
+    from sellermargin.operators import quality
+
+    t = _tables(spark, tables_dir)
+    return quality.over_refunded_lines(t.order_lines, t.refunds)
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One count per known data problem."""
-    return _quality("data_quality_summary", spark, tables_dir, lookups=True)
+    from sellermargin.operators import quality
+
+    t = _tables(spark, tables_dir, lookups=True)
+    return quality.data_quality_summary(t.shop_orders, t.order_lines, t.refunds, t.marketplaces)
 
 
 def monthly_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:

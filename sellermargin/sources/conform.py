@@ -79,7 +79,27 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 def check_unique(df: DataFrame, key: str, table: str) -> None:
     """Fail when ``key`` repeats in a small lookup table (an eager, bounded check)."""
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
-    if repeated:
-        values = ", ".join(repr(row[key]) for row in repeated)
-        raise SchemaError(f"{table}: {key} repeats: {values}")
+    check_unique_keys([(df, key, table)])
+
+
+def check_unique_keys(checks) -> None:
+    """Fail when a key repeats in any of the given small lookup tables.
+
+    ``checks`` holds (DataFrame, key column, table name) triples; one small query looks
+    at all of them and returns at most a few repeated values per table.
+    """
+    found = None
+    for df, key, table in checks:
+        repeated = (
+            df.groupBy(F.col(key).cast("string").alias("value"))
+            .count()
+            .where(F.col("count") > 1)
+            .select(F.lit(table).alias("table"), F.lit(key).alias("key"), "value")
+            .limit(5)
+        )
+        found = repeated if found is None else found.unionByName(repeated)
+    rows = found.collect() if found is not None else []
+    if rows:
+        first = rows[0]
+        values = ", ".join(repr(row["value"]) for row in rows if row["table"] == first["table"])
+        raise SchemaError(f"{first['table']}: {first['key']} repeats: {values}")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sellermargin.sources import schemas
-from sellermargin.sources.conform import check_unique, conform
+from sellermargin.sources.conform import check_unique_keys, conform
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,7 @@ def read_lookups(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Read the marketplace list and portal table, checking that codes are unique."""
     marketplaces = read_table(spark, base, "marketplaces")
     portals = read_table(spark, base, "portals")
-    check_unique(marketplaces, "code", "marketplaces")
-    check_unique(portals, "code", "portals")
+    check_unique_keys([(marketplaces, "code", "marketplaces"), (portals, "code", "portals")])
     return marketplaces, portals
 
 
