@@ -210,3 +210,10 @@ def test_split_refund_changes_nothing(spark, window):
     split += [("O1", "AAA", "L1", dt.datetime(2024, 3, 1, 18), D("2"), D("1")), ("O1", "AAA", "L1", dt.datetime(2024, 3, 1, 19), D("3"), None)]
     base = rows_of(reports.daily_profitability(golden_tables(spark), window))
     assert rows_of(reports.daily_profitability(golden_tables(spark, refunds=split), window)) == base
+
+
+def test_deep_pages_use_row_numbers_and_agree(tables, window, monkeypatch):
+    shallow = [rows_of(ledger.ledger_page(tables, window, page=p, page_size=4)) for p in (1, 2, 3)]
+    monkeypatch.setattr(ledger, "TOP_K_ROWS", 0)
+    deep = [rows_of(ledger.ledger_page(tables, window, page=p, page_size=4)) for p in (1, 2, 3)]
+    assert deep == shallow
