@@ -509,6 +509,11 @@ def approx_top_skus_by_units(spark: SparkSession, tables_dir: str, start=REPORT_
     return approx.top_skus_by_units(_tables(spark, tables_dir), _window(start, end), k)
 
 
+# Layout version of the stream state folders: a stream's checkpoint only fits the query
+# shape that wrote it, so a new shape starts in a new folder.
+STREAM_LAYOUT = "v2"
+
+
 def _store_root(spark: SparkSession, kind: str, tables_dir: str) -> str:
     """A folder in the shared storage for results derived from one tables folder."""
     import hashlib
@@ -574,7 +579,7 @@ def streaming_daily_profitability(spark: SparkSession, tables_dir: str, state_ro
     """All-time daily profitability kept current from the three tables read as streams."""
     from sellermargin.streaming import streams
 
-    state_root = state_root or _store_root(spark, "streams/daily", tables_dir)
+    state_root = state_root or _store_root(spark, f"streams/daily-{STREAM_LAYOUT}", tables_dir)
     return streams.streaming_daily_profitability(spark, tables_dir, state_root)
 
 
@@ -582,7 +587,7 @@ def streaming_sku_profitability(spark: SparkSession, tables_dir: str, state_root
     """All-time SKU profitability kept current from the three tables read as streams."""
     from sellermargin.streaming import streams
 
-    state_root = state_root or _store_root(spark, "streams/sku", tables_dir)
+    state_root = state_root or _store_root(spark, f"streams/sku-{STREAM_LAYOUT}", tables_dir)
     return streams.streaming_sku_profitability(spark, tables_dir, state_root)
 
 
@@ -590,7 +595,7 @@ def streaming_marketplace_summary(spark: SparkSession, tables_dir: str, state_ro
     """All-time marketplace totals kept current from the three tables read as streams."""
     from sellermargin.streaming import streams
 
-    state_root = state_root or _store_root(spark, "streams/daily", tables_dir)
+    state_root = state_root or _store_root(spark, f"streams/daily-{STREAM_LAYOUT}", tables_dir)
     return streams.streaming_marketplace_summary(spark, tables_dir, state_root)
 
 
@@ -598,7 +603,7 @@ def streaming_line_refunds(spark: SparkSession, tables_dir: str, state_root: str
     """Running refund totals per line key kept current from the refund stream."""
     from sellermargin.streaming import streams
 
-    state_root = state_root or _store_root(spark, "streams/line_refunds", tables_dir)
+    state_root = state_root or _store_root(spark, f"streams/line_refunds-{STREAM_LAYOUT}", tables_dir)
     return streams.streaming_line_refunds(spark, tables_dir, state_root)
 
 
@@ -613,7 +618,7 @@ def streaming_order_ledger(spark: SparkSession, tables_dir: str, state_root: str
     """The all-time order-line ledger kept current from the three tables read as streams."""
     from sellermargin.streaming import streams
 
-    state_root = state_root or _store_root(spark, "streams/ledger", tables_dir)
+    state_root = state_root or _store_root(spark, f"streams/ledger-{STREAM_LAYOUT}", tables_dir)
     return streams.streaming_order_ledger(spark, tables_dir, state_root)
 
 

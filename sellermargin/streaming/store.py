@@ -1,224 +1,161 @@
-"""Stored all-time profitability kept current one batch of new rows at a time.
-
-Every report here is a sum over (line, order row) pairs, and each pair belongs to one
-order key (order_id, marketplace_code); its refunds match within that key. A batch of
-new orders, lines or refunds therefore changes only the contributions of the keys it
-touches. For those keys the store recomputes the contributions from the raw rows
-before and after the batch, and adds the difference to the previous state with one
-union and one aggregation. Untouched groups keep their values.
-
-Storage never overwrites or deletes. Each attempt at a batch writes a fresh folder
-(the batch's raw rows and the new state); a marker file named after the batch, created
-only once the folder is complete, commits it. A batch that already has a marker is
-skipped, so replaying a batch after a stop neither loses nor double-counts rows.
+"""Versioned report tables kept current from additive deltas, one micro-batch at a time.
+
+Every profitability figure is a sum over (line, order row) pairs and over (refund,
+line, order row) triples. Structured Streaming produces each pair and each triple
+exactly once, whichever of its rows arrives last (see ``streams``), so a micro-batch
+is a set of additive deltas. A ``DeltaStore`` folds them into the previous version of
+its small report table with one union and one aggregation; it never rereads history.
+
+Storage never overwrites or deletes. Each attempt at a batch writes a fresh folder, and
+a marker file named after the batch, created once the folder is complete, commits it.
+A batch that already has a marker is skipped, so replaying a batch after a stop
+neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from types import SimpleNamespace
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DataType, LongType
 
 from sellermargin.functions import money
-from sellermargin.functions.dates import day_of
-from sellermargin.operators.facts import build_facts
-from sellermargin.sources import schemas, storage
-from sellermargin.sources.schemas import LINE_KEY, ORDER_KEY
+from sellermargin.sources import storage
+from sellermargin.sources.schemas import LINE_KEY
 
-RAW_TABLES = {
-    "shop_orders": schemas.SHOP_ORDERS,
-    "order_lines": schemas.ORDER_LINES,
-    "refunds": schemas.REFUNDS,
-}
+COMMITS = "commits"
+ATTEMPTS = "attempts"
 
 
-class BatchStore:
-    """Committed batches below ``root``: raw rows per table and a state per batch."""
+class BatchCommits:
+    """Commit markers below ``root``: batch id to the folder of its committed attempt."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self) -> dict[int, str]:
-        """Batch id to the folder of its committed attempt."""
-        result = {}
-        for name in storage.list_names(self.spark, f"{self.root}/commits"):
-            if name.isdigit():
-                result[int(name)] = storage.read_marker(self.spark, f"{self.root}/commits/{name}")
-        return result
-
-    def latest(self) -> str | None:
-        commits = self.committed()
-        return commits[max(commits)] if commits else None
-
-    def raw(self, table: str, folders: Sequence[str]) -> DataFrame:
-        """Raw rows of ``table`` from the given attempt folders (none gives no rows)."""
-        paths = [f"{folder}/{table}" for folder in folders]
-        if not paths:
-            return self.spark.createDataFrame([], RAW_TABLES[table])
-        return self.spark.read.schema(RAW_TABLES[table]).parquet(*paths)
-
-    def apply(self, batch_id: int, orders: DataFrame, lines: DataFrame, refunds: DataFrame) -> bool:
-        """Fold one batch of new rows into the state. False when it was applied before."""
-        commits = self.committed()
-        if batch_id in commits:
-            return False
-        earlier = [commits[b] for b in sorted(commits) if b < batch_id]
-        previous = commits[max(b for b in commits if b < batch_id)] if earlier else None
-        folder = f"{self.root}/attempts/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        for table, rows in (("shop_orders", orders), ("order_lines", lines), ("refunds", refunds)):
-            rows.select(*RAW_TABLES[table].fieldNames()).write.mode("errorifexists").parquet(f"{folder}/{table}")
-        new_rows = {t: self.raw(t, [folder]) for t in RAW_TABLES}
-        old_rows = {t: self.raw(t, earlier) for t in RAW_TABLES}
-        state = self.next_state(previous, old_rows, new_rows)
-        state.write.mode("errorifexists").parquet(f"{folder}/state")
-        storage.write_marker(self.spark, f"{self.root}/commits/{batch_id:012d}", folder)
-        return True
+    def batch_ids(self) -> list[int]:
+        return sorted(int(n) for n in storage.list_names(self.spark, f"{self.root}/{COMMITS}") if n.isdigit())
+
+    def folder_of(self, batch_id: int) -> str:
+        return storage.read_marker(self.spark, f"{self.root}/{COMMITS}/{batch_id:012d}")
 
-    def next_state(self, previous: str | None, old_rows: dict, new_rows: dict) -> DataFrame:
-        raise NotImplementedError
+    def folders(self) -> list[str]:
+        return [self.folder_of(b) for b in self.batch_ids()]
 
-    def state(self) -> DataFrame | None:
-        folder = self.latest()
-        return None if folder is None else self.spark.read.parquet(f"{folder}/state")
+    def latest_before(self, batch_id: int | None = None) -> str | None:
+        ids = [b for b in self.batch_ids() if batch_id is None or b < batch_id]
+        return self.folder_of(ids[-1]) if ids else None
+
+    def new_attempt(self, batch_id: int) -> str:
+        return f"{self.root}/{ATTEMPTS}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, batch_id: int, folder: str) -> bool:
+        return storage.write_marker(self.spark, f"{self.root}/{COMMITS}/{batch_id:012d}", folder)
+
+    def is_committed(self, batch_id: int) -> bool:
+        return batch_id in self.batch_ids()
 
 
 @dataclass(frozen=True)
 class Grouping:
-    """How a profitability store groups its sums; ``day`` is the order's day."""
+    """Group columns of a report table and the types of its additive columns."""
 
     keys: tuple[str, ...]
+    key_types: tuple[str, ...]
+    sums: tuple[tuple[str, DataType], ...]
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        ddl = [f"{k} {t}" for k, t in zip(self.keys, self.key_types)] + [f"{c} {t.simpleString()}" for c, t in self.sums]
+        return spark.createDataFrame([], ", ".join(ddl))
+
+
+PROFIT_SUMS = (
+    ("pairs", LongType()),
+    ("gmv_sum", money.AMOUNT),
+    ("gmv_n", LongType()),
+    ("units_sum", money.UNITS),
+    ("units_n", LongType()),
+    ("refunds", money.AMOUNT),
+    ("fees", money.AMOUNT),
+)
+DAILY = Grouping(("marketplace_code", "day"), ("string", "date"), PROFIT_SUMS)
+BY_SKU = Grouping(("marketplace_code", "sku"), ("string", "string"), PROFIT_SUMS)
+LINE_REFUNDS = Grouping(
+    tuple(LINE_KEY), ("string", "string", "string"), (("refund_amount", money.LINE_REFUNDS), ("refund_count", LongType()))
+)
+
+
+class DeltaStore:
+    """A report table below ``root``, grouped by ``grouping.keys`` and kept as sums."""
+
+    def __init__(self, spark: SparkSession, root: str, grouping: Grouping):
+        self.spark = spark
+        self.commits = BatchCommits(spark, root)
+        self.grouping = grouping
 
-    def order_cols(self) -> list[Column]:
-        return [day_of("created_at").alias("day")] if "day" in self.keys else []
+    def apply(self, batch_id: int, deltas: DataFrame) -> bool:
+        """Fold one batch of delta rows into a new version. False when applied before."""
+        if self.commits.is_committed(batch_id):
+            return False
+        previous = self.commits.latest_before(batch_id)
+        g = self.grouping
+        prior = self.spark.read.parquet(f"{previous}/state") if previous else g.empty(self.spark)
+        merged = prior.unionByName(deltas.select(*g.keys, *[c for c, _ in g.sums]))
+        state = merged.groupBy(*g.keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in g.sums])
+        folder = self.commits.new_attempt(batch_id)
+        state.write.mode("errorifexists").parquet(f"{folder}/state")
+        self.commits.commit(batch_id, folder)
+        return True
 
+    def state(self) -> DataFrame:
+        latest = self.commits.latest_before()
+        return self.spark.read.parquet(f"{latest}/state") if latest else self.grouping.empty(self.spark)
 
-DAILY = Grouping(("marketplace_code", "day"))
-BY_SKU = Grouping(("marketplace_code", "sku"))
 
-SUM_COLUMNS = {
-    "pairs": LongType(),
-    "gmv_sum": money.AMOUNT,
-    "gmv_n": LongType(),
-    "units_sum": money.UNITS,
-    "units_n": LongType(),
-    "refunds": money.AMOUNT,
-    "fees": money.AMOUNT,
-}
+def profit_report(state: DataFrame, grouping: Grouping) -> DataFrame:
+    """GMV (NULL when every GMV was NULL), refunds, fees, contribution, and units for
+    SKU groupings, from a profitability state; groups without pairs are dropped."""
+    gmv = F.when(F.col("gmv_n") > 0, F.col("gmv_sum")).cast(money.AMOUNT)
+    units = []
+    if "sku" in grouping.keys:
+        units = [F.when(F.col("units_n") > 0, F.col("units_sum")).cast(money.UNITS).alias("units")]
+    report = state.where(F.col("pairs") > 0).select(
+        *grouping.keys,
+        *units,
+        gmv.alias("gmv"),
+        F.col("refunds").cast(money.AMOUNT).alias("refunds"),
+        F.col("fees").cast(money.AMOUNT).alias("fees"),
+    )
+    return report.withColumn("contribution", money.contribution())
 
 
-class ProfitStore(BatchStore):
-    """All-time GMV, refunds, fees and units per group, maintained batch by batch.
+def line_refund_report(state: DataFrame) -> DataFrame:
+    return state.select(*LINE_KEY, "refund_amount", F.col("refund_count").cast("bigint"))
 
-    The state keeps, per group, the number of (line, order row) pairs, the GMV sum and
-    how many GMV values were not NULL (and the same for units), so that a group whose
-    every GMV is NULL still reads NULL, as a full recomputation would.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, grouping: Grouping = DAILY):
-        super().__init__(spark, root)
-        self.grouping = grouping
+class PairLog:
+    """An append-only log of (line, order row) pairs, one committed folder per batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.commits = BatchCommits(spark, root)
+
+    def apply(self, batch_id: int, pairs: DataFrame) -> bool:
+        if self.commits.is_committed(batch_id):
+            return False
+        folder = self.commits.new_attempt(batch_id)
+        pairs.write.mode("errorifexists").parquet(f"{folder}/pairs")
+        self.commits.commit(batch_id, folder)
+        return True
 
-    def contributions(self, rows: dict, keys: DataFrame) -> DataFrame:
-        """Sums per group over the pairs of the given order keys."""
-
-        def only_keys(df: DataFrame) -> DataFrame:
-            return df.join(keys, ORDER_KEY, "left_semi")
-
-        facts = build_facts(
-            only_keys(rows["shop_orders"]),
-            only_keys(rows["order_lines"]),
-            only_keys(rows["refunds"]),
-            order_columns=self.grouping.order_cols(),
-        )
-        gmv = money.line_gmv(F.col("unit_gross_lenient"))
-        return facts.groupBy(*self.grouping.keys).agg(
-            F.count(F.lit(1)).alias("pairs"),
-            money.sum_or_zero(gmv).alias("gmv_sum"),
-            F.count(gmv).alias("gmv_n"),
-            F.coalesce(F.sum("qty"), F.lit(0)).cast(money.UNITS).alias("units_sum"),
-            F.count("qty").alias("units_n"),
-            money.sum_or_zero("refunds").alias("refunds"),
-            money.sum_or_zero("fees").alias("fees"),
-        )
-
-    def empty_state(self) -> DataFrame:
-        key_types = {"marketplace_code": "string", "day": "date", "sku": "string"}
-        ddl = ", ".join([f"{k} {key_types[k]}" for k in self.grouping.keys] + [f"{c} {t.simpleString()}" for c, t in SUM_COLUMNS.items()])
-        return self.spark.createDataFrame([], ddl)
-
-    def next_state(self, previous: str | None, old_rows: dict, new_rows: dict) -> DataFrame:
-        touched = (
-            new_rows["shop_orders"].select(*ORDER_KEY)
-            .unionByName(new_rows["order_lines"].select(*ORDER_KEY))
-            .unionByName(new_rows["refunds"].select(*ORDER_KEY))
-            .distinct()
-        )
-        after = {t: old_rows[t].unionByName(new_rows[t]) for t in RAW_TABLES}
-        added = self.contributions(after, touched)
-        removed = self.contributions(old_rows, touched).select(
-            *self.grouping.keys, *[(-F.col(c)).cast(t).alias(c) for c, t in SUM_COLUMNS.items()]
-        )
-        prior = self.spark.read.parquet(f"{previous}/state") if previous else self.empty_state()
-        merged = prior.unionByName(added).unionByName(removed)
-        return (
-            merged.groupBy(*self.grouping.keys)
-            .agg(*[F.sum(c).cast(t).alias(c) for c, t in SUM_COLUMNS.items()])
-            .where(F.col("pairs") > 0)
-        )
-
-    def report(self) -> DataFrame:
-        """The maintained report: GMV (NULL if every value was NULL), refunds, fees,
-        contribution, and units for SKU groupings."""
-        state = self.state()
-        if state is None:
-            state = self.empty_state()
-        gmv = F.when(F.col("gmv_n") > 0, F.col("gmv_sum")).cast(money.AMOUNT)
-        units = [F.when(F.col("units_n") > 0, F.col("units_sum")).cast(money.UNITS).alias("units")] if "sku" in self.grouping.keys else []
-        report = state.select(
-            *self.grouping.keys,
-            *units,
-            gmv.alias("gmv"),
-            F.col("refunds").cast(money.AMOUNT).alias("refunds"),
-            F.col("fees").cast(money.AMOUNT).alias("fees"),
-        )
-        return report.withColumn("contribution", money.contribution())
-
-
-class LineRefundStore(BatchStore):
-    """Running refund total and count of every line key, from refunds alone."""
-
-    def next_state(self, previous: str | None, old_rows: dict, new_rows: dict) -> DataFrame:
-        batch = (
-            new_rows["refunds"].where(F.col("line_id").isNotNull())
-            .groupBy(*LINE_KEY)
-            .agg(
-                F.sum(money.refund_gross()).cast(money.LINE_REFUNDS).alias("refund_amount"),
-                F.count(F.lit(1)).alias("refund_count"),
-            )
-        )
-        if previous is None:
-            return batch
-        merged = self.spark.read.parquet(f"{previous}/state").unionByName(batch)
-        return merged.groupBy(*LINE_KEY).agg(
-            F.sum("refund_amount").cast(money.LINE_REFUNDS).alias("refund_amount"),
-            F.sum("refund_count").cast("bigint").alias("refund_count"),
-        )
-
-    def report(self) -> DataFrame:
-        state = self.state()
-        if state is None:
-            schema = StructType(
-                [StructField(k, schemas.REFUNDS[k].dataType) for k in LINE_KEY]
-                + [StructField("refund_amount", money.LINE_REFUNDS), StructField("refund_count", LongType())]
-            )
+    def pairs(self, schema) -> DataFrame:
+        folders = self.commits.folders()
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return state.select(*LINE_KEY, "refund_amount", F.col("refund_count").cast("bigint"))
+        return self.spark.read.schema(schema).parquet(*[f"{folder}/pairs" for folder in folders])
 
 
 def marketplace_totals(daily: DataFrame) -> DataFrame:
@@ -226,61 +163,3 @@ def marketplace_totals(daily: DataFrame) -> DataFrame:
     from sellermargin.operators.rollups import marketplace_summary
 
     return marketplace_summary(daily)
-
-
-class LedgerStore(BatchStore):
-    """The all-time order-line ledger, kept as a log of per-batch replacements.
-
-    Each batch writes the ledger rows of the order keys it touched, recomputed from all
-    raw rows so far and tagged with the batch id. A reader keeps, for every order key,
-    the rows of the newest batch that touched it. A batch's work is proportional to the
-    keys it touches, not to the whole ledger.
-    """
-
-    def apply(self, batch_id: int, orders: DataFrame, lines: DataFrame, refunds: DataFrame) -> bool:
-        self._batch_id = batch_id
-        return super().apply(batch_id, orders, lines, refunds)
-
-    def next_state(self, previous: str | None, old_rows: dict, new_rows: dict) -> DataFrame:
-        from sellermargin.operators.ledger import ledger_from_facts
-
-        touched = (
-            new_rows["shop_orders"].select(*ORDER_KEY)
-            .unionByName(new_rows["order_lines"].select(*ORDER_KEY))
-            .unionByName(new_rows["refunds"].select(*ORDER_KEY))
-            .distinct()
-        )
-
-        def only_keys(df: DataFrame) -> DataFrame:
-            return df.join(touched, ORDER_KEY, "left_semi")
-
-        after = {t: only_keys(old_rows[t].unionByName(new_rows[t])) for t in RAW_TABLES}
-        facts = build_facts(
-            after["shop_orders"],
-            after["order_lines"],
-            after["refunds"],
-            order_columns=[day_of("created_at").alias("day")],
-        )
-        return ledger_from_facts(facts).withColumn("batch", F.lit(self._batch_id).cast("long"))
-
-    def state(self) -> DataFrame | None:
-        folders = list(self.committed().values())
-        if not folders:
-            return None
-        return self.spark.read.parquet(*[f"{folder}/state" for folder in folders])
-
-    def report(self) -> DataFrame:
-        from sellermargin.operators.ledger import LEDGER_COLUMNS
-
-        parts = self.state()
-        if parts is None:
-            from sellermargin.operators.ledger import order_ledger
-
-            empty = SimpleNamespace(
-                shop_orders=self.raw("shop_orders", []),
-                order_lines=self.raw("order_lines", []),
-                refunds=self.raw("refunds", []),
-            )
-            return order_ledger(empty, None)
-        newest = parts.groupBy(*ORDER_KEY).agg(F.max("batch").alias("batch"))
-        return parts.join(newest, [*ORDER_KEY, "batch"], "left_semi").select(*LEDGER_COLUMNS)

@@ -1,123 +1,203 @@
 """Structured Streaming jobs that keep all-time reports current as seller rows arrive.
 
-Orders, lines and refunds are read as three file streams with their declared schemas
-and unioned into one stream of tagged rows. Each micro-batch is folded into a stored
-state by ``foreachBatch`` (see ``store``): late rows of any table are simply rows of a
-later batch, and a refund arriving months after its order updates that order's day.
-Nothing is dropped for lateness, so no watermark is needed.
-
-Progress is kept in the stream's checkpoint folder. If a run stops, the next run
-replays the unfinished batch with the same id and the same files; the store skips a
-batch it has already committed, so the result has every row exactly once.
+Orders, lines and refunds are three file streams read with their declared schemas.
+
+* Lines join orders on (order_id, marketplace_code) as a stream-stream inner join: Spark
+  keeps both sides in its state store, keyed by the join key, and emits each
+  (line, order row) pair once, whichever row arrives last. Repeated rows pair again,
+  as in the batch reports; orphan lines simply never pair.
+* Those pairs join refunds on the line key the same way, giving each (refund, line,
+  order row) triple once, however late the refund is; it is booked on the order's day.
+* Pairs carry GMV, fees and units, triples carry refunds. Both are additive, so each
+  micro-batch is folded into a small versioned report table (``store.DeltaStore``) with
+  one union and one aggregation.
+
+No watermark is set, because no row may be dropped for lateness; the state therefore
+grows with the data, as an exact all-time join must. Each batch does work in proportion
+to its own rows and the report table, never to the history. Progress lives in the
+stream's checkpoint; a replayed batch is skipped by the store's commit markers, so a
+restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from sellermargin.functions import money
+from sellermargin.functions.dates import day_of
+from sellermargin.operators.ledger import LEDGER_COLUMNS
 from sellermargin.sources import schemas, storage
+from sellermargin.sources.schemas import LINE_KEY, ORDER_KEY
 from sellermargin.sources.tables import table_path
-from sellermargin.streaming.store import BY_SKU, DAILY, LedgerStore, LineRefundStore, ProfitStore, marketplace_totals
-
-# Every column of the three tables, so one stream can carry rows of any of them. Columns
-# with the same name and type (created_at, tax_amount) are shared; the table tag tells
-# the rows apart.
-_UNION_COLUMNS: dict[str, object] = {}
-for _schema in (schemas.SHOP_ORDERS, schemas.ORDER_LINES, schemas.REFUNDS):
-    for _field in _schema.fields:
-        _UNION_COLUMNS.setdefault(_field.name, _field.dataType)
+from sellermargin.streaming.store import (
+    BY_SKU,
+    DAILY,
+    LINE_REFUNDS,
+    DeltaStore,
+    Grouping,
+    PairLog,
+    line_refund_report,
+    marketplace_totals,
+    profit_report,
+)
 
 
 def table_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
-    """One table as a stream of tagged rows with every union column (absent ones NULL)."""
-    schema: StructType = schemas.TABLE_SCHEMAS[table]
-    reader = spark.readStream.schema(schema)
+    """One seller table below ``source`` as a stream with its declared schema."""
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     path = table_path(source, table)
     if storage.is_dir(spark, path):
-        rows = reader.parquet(path)
-    else:
-        # A table stored as one file: stream its folder, admitting only that file name.
-        rows = reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
-    present = set(schema.fieldNames())
-    return rows.select(
-        F.lit(table).alias("table"),
-        *[
-            (F.col(name) if name in present else F.lit(None).cast(dtype)).alias(name)
-            for name, dtype in _UNION_COLUMNS.items()
-        ],
+        return reader.parquet(path)
+    # A table stored as one file: stream its folder, admitting only that file name.
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def line_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each (line, order row) pair with the same order key, emitted once."""
+    order_side = orders.select(*ORDER_KEY, day_of("created_at").alias("day"))
+    pairs = lines.join(order_side, ORDER_KEY, "inner")
+    return pairs.select(
+        *ORDER_KEY,
+        "line_id",
+        "day",
+        "sku",
+        "qty",
+        money.unit_gross_strict().alias("unit_gross_strict"),
+        money.unit_gross_lenient().alias("unit_gross_lenient"),
+        money.line_fees().alias("fees"),
     )
 
 
-def seller_stream(spark: SparkSession, source: str, tables=("shop_orders", "order_lines", "refunds"), max_files: int | None = None) -> DataFrame:
-    """The given tables below ``source`` as one stream of tagged rows."""
-    streams = [table_stream(spark, source, t, max_files) for t in tables]
-    result = streams[0]
-    for stream in streams[1:]:
-        result = result.unionByName(stream)
-    return result
-
-
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The orders, lines and refunds of one micro-batch, each with its own columns."""
-
-    def part(table: str) -> DataFrame:
-        return batch.where(F.col("table") == table).select(*schemas.TABLE_SCHEMAS[table].fieldNames())
-
-    return part("shop_orders"), part("order_lines"), part("refunds")
+def refund_triples(pairs: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Each (refund, line, order row) triple with the same line key, emitted once."""
+    refund_side = refunds.where(F.col("line_id").isNotNull()).select(*LINE_KEY, money.refund_gross().alias("refund_gross"))
+    return pairs.select(*LINE_KEY, "day", "sku").join(refund_side, LINE_KEY, "inner")
+
+
+def _delta(pairs: int, gmv: Column, gmv_n: Column, units: Column, units_n: Column, refunds: Column, fees: Column) -> list[Column]:
+    return [
+        F.lit(pairs).cast("long").alias("pairs"),
+        gmv.cast(money.AMOUNT).alias("gmv_sum"),
+        gmv_n.cast("long").alias("gmv_n"),
+        units.cast(money.UNITS).alias("units_sum"),
+        units_n.cast("long").alias("units_n"),
+        refunds.cast(money.AMOUNT).alias("refunds"),
+        fees.cast(money.AMOUNT).alias("fees"),
+    ]
+
+
+def profit_deltas(pairs: DataFrame, triples: DataFrame, grouping: Grouping) -> DataFrame:
+    """Additive delta rows of a profitability report from new pairs and new triples."""
+    zero = F.lit(0)
+    gmv = money.line_gmv(F.col("unit_gross_lenient"))
+    from_pairs = pairs.select(
+        *grouping.keys,
+        *_delta(
+            1,
+            F.coalesce(gmv, zero),
+            F.when(gmv.isNotNull(), 1).otherwise(0),
+            F.coalesce(F.col("qty"), zero),
+            F.when(F.col("qty").isNotNull(), 1).otherwise(0),
+            zero,
+            F.col("fees"),
+        ),
+    )
+    from_triples = triples.select(*grouping.keys, *_delta(0, zero, zero, zero, zero, F.col("refund_gross"), zero))
+    return from_pairs.unionByName(from_triples)
 
 
-def run_into_store(stream: DataFrame, store, checkpoint: str, query_name: str | None = None) -> None:
-    """Process every available row of ``stream`` into ``store``, then stop."""
+def run_stream(stream: DataFrame, fold: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+    """Process every available row of ``stream`` with ``fold`` per micro-batch, then stop."""
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store.apply(batch_id, *split_batch(batch))
-        finally:
-            batch.unpersist()
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        fold(batch_id, batch)
 
-    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.start()
+    query = (
+        stream.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _profit_stream(spark: SparkSession, source: str, state_root: str, grouping: Grouping, max_files: int | None) -> DataFrame:
+    orders = table_stream(spark, source, "shop_orders", max_files)
+    lines = table_stream(spark, source, "order_lines", max_files)
+    refunds = table_stream(spark, source, "refunds", max_files)
+    pairs = line_pairs(orders, lines)
+    deltas = profit_deltas(pairs, refund_triples(pairs, refunds), grouping)
+    store = DeltaStore(spark, f"{state_root}/store", grouping)
+    run_stream(deltas, store.apply, f"{state_root}/checkpoint")
+    return profit_report(store.state(), grouping)
+
+
 def streaming_daily_profitability(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> DataFrame:
     """All-time daily profitability per marketplace, kept current from three streams."""
-    store = ProfitStore(spark, f"{state_root}/store", DAILY)
-    run_into_store(seller_stream(spark, source, max_files=max_files), store, f"{state_root}/checkpoint")
-    return store.report().select("marketplace_code", "day", "gmv", "refunds", "fees", "contribution")
+    report = _profit_stream(spark, source, state_root, DAILY, max_files)
+    return report.select("marketplace_code", "day", "gmv", "refunds", "fees", "contribution")
 
 
 def streaming_sku_profitability(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> DataFrame:
     """All-time profitability per marketplace and SKU, kept current from three streams."""
-    store = ProfitStore(spark, f"{state_root}/store", BY_SKU)
-    run_into_store(seller_stream(spark, source, max_files=max_files), store, f"{state_root}/checkpoint")
-    return store.report().select("marketplace_code", "sku", "units", "gmv", "refunds", "fees", "contribution")
+    report = _profit_stream(spark, source, state_root, BY_SKU, max_files)
+    return report.select("marketplace_code", "sku", "units", "gmv", "refunds", "fees", "contribution")
 
 
 def streaming_marketplace_summary(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> DataFrame:
     """All-time totals per marketplace, summed from the maintained daily rows."""
-    daily = streaming_daily_profitability(spark, source, state_root, max_files)
-    return marketplace_totals(daily)
+    return marketplace_totals(streaming_daily_profitability(spark, source, state_root, max_files))
+
+
+def _line_refund_store(spark: SparkSession, source: str, state_root: str, max_files: int | None) -> DeltaStore:
+    refunds = table_stream(spark, source, "refunds", max_files).where(F.col("line_id").isNotNull())
+    deltas = refunds.select(
+        *LINE_KEY,
+        money.refund_gross().cast(money.LINE_REFUNDS).alias("refund_amount"),
+        F.lit(1).cast("long").alias("refund_count"),
+    )
+    store = DeltaStore(spark, f"{state_root}/store", LINE_REFUNDS)
+    run_stream(deltas, store.apply, f"{state_root}/checkpoint")
+    return store
 
 
 def streaming_line_refunds(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> DataFrame:
     """Running refund total and count per line key, from the refund stream alone."""
-    store = LineRefundStore(spark, f"{state_root}/store")
-    run_into_store(seller_stream(spark, source, ("refunds",), max_files), store, f"{state_root}/checkpoint")
-    return store.report()
+    return line_refund_report(_line_refund_store(spark, source, state_root, max_files).state())
 
 
 def streaming_order_ledger(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> DataFrame:
-    """The all-time order-line ledger (all refunds counted), kept current from three streams."""
-    store = LedgerStore(spark, f"{state_root}/store")
-    run_into_store(seller_stream(spark, source, max_files=max_files), store, f"{state_root}/checkpoint")
-    return store.report()
+    """The all-time order-line ledger, kept current from three streams.
+
+    New (line, order row) pairs are appended to a log; refunds are summed per line key
+    in a small table. A ledger row is a pair with its line's refund total, joined when
+    the ledger is read, so a late refund updates every ledger row of its line.
+    """
+    orders = table_stream(spark, source, "shop_orders", max_files)
+    lines = table_stream(spark, source, "order_lines", max_files)
+    pairs = line_pairs(orders, lines).select(
+        "day",
+        "marketplace_code",
+        "order_id",
+        "line_id",
+        "sku",
+        "qty",
+        F.col("unit_gross_strict").alias("unit_gross"),
+        money.line_gmv(F.col("unit_gross_strict")).alias("line_gmv"),
+        "fees",
+    )
+    log = PairLog(spark, f"{state_root}/pairs")
+    run_stream(pairs, log.apply, f"{state_root}/pairs-checkpoint")
+    refunds = _line_refund_store(spark, source, f"{state_root}/refunds", max_files).state()
+    ledger = log.pairs(pairs.schema).join(refunds.select(*LINE_KEY, "refund_amount"), LINE_KEY, "left")
+    return ledger.withColumn("refunds", money.zero_if_null("refund_amount", money.LINE_REFUNDS).cast(money.AMOUNT)).select(
+        *LEDGER_COLUMNS
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from conftest import rows_of, sort_key
 from golden import LINES, ORDERS, REFUNDS, WINDOW, golden_tables
 from sellermargin.operators.filters import Filters
+from sellermargin.operators.ledger import order_ledger
 from sellermargin.plans import dashboard, reports
 from sellermargin.sources import schemas, snapshot, storage
 from sellermargin.streaming import streams
-from sellermargin.operators.ledger import order_ledger
-from sellermargin.streaming.store import BY_SKU, DAILY, LedgerStore, LineRefundStore, ProfitStore
+from sellermargin.streaming.store import LINE_REFUNDS, DeltaStore
 
 
 def same_rows(a, b) -> bool:
@@ -81,59 +82,67 @@ def split(rows, parts):
     return [rows[i::parts] for i in range(parts)]
 
 
-@pytest.mark.parametrize("grouping", [DAILY, BY_SKU])
-def test_store_batches_in_any_order_equal_a_full_run(spark, scratch, grouping):
-    store = ProfitStore(spark, scratch, grouping)
-    # Lines and refunds arrive before their orders in some batches.
-    batches = list(zip(split(ORDERS[::-1], 3), split(LINES, 3), split(REFUNDS, 3)))
-    for batch_id, (o, l, r) in enumerate(batches):
-        t = golden_tables(spark, orders=o, lines=l, refunds=r)
-        assert store.apply(batch_id, t.shop_orders, t.order_lines, t.refunds)
-        if batch_id == 1:
-            assert not store.apply(batch_id, t.shop_orders, t.order_lines, t.refunds)
-    full = golden_tables(spark)
-    expected = reports.daily_all_time(full) if grouping is DAILY else reports.sku_all_time(full)
-    columns = ["marketplace_code", "day"] if grouping is DAILY else ["marketplace_code", "sku", "units"]
-    assert same_rows(store.report().select(*columns, "gmv", "refunds", "fees", "contribution"), expected)
-
-
-def test_line_refund_store(spark, scratch):
-    store = LineRefundStore(spark, scratch)
-    for batch_id, part in enumerate(split(REFUNDS + [REFUNDS[0]], 2)):
-        t = golden_tables(spark, refunds=part)
-        store.apply(batch_id, t.shop_orders.limit(0), t.order_lines.limit(0), t.refunds)
-    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in store.report().collect()}
-    assert got[("O1", "AAA", "L1")][1] == 3
-    assert ("O2", "AAA", None) not in got
-
-
 def write_increment(spark, source: str, orders, lines, refunds) -> None:
     for table, rows in (("shop_orders", orders), ("order_lines", lines), ("refunds", refunds)):
         df = spark.createDataFrame(rows, schemas.TABLE_SCHEMAS[table]).coalesce(1)
         df.write.mode("append").parquet(f"{source}/{table}.parquet")
 
 
+def land(spark, source, increments):
+    for o, l, r in increments:
+        write_increment(spark, source, o, l, r)
+
+
+# Orders arrive last in reverse order; lines and refunds often come before their orders.
+ARRIVALS = list(zip(split(ORDERS[::-1], 3), split(LINES, 3), split(REFUNDS, 3)))
+
+
+@pytest.mark.parametrize("report", ["daily", "sku", "ledger", "line_refunds"])
+def test_streams_in_any_arrival_order_equal_a_full_run(spark, scratch, report):
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    land(spark, source, ARRIVALS)
+    full = golden_tables(spark)
+    if report == "daily":
+        got, expected = streams.streaming_daily_profitability(spark, source, state, 1), reports.daily_all_time(full)
+    elif report == "sku":
+        got, expected = streams.streaming_sku_profitability(spark, source, state, 1), reports.sku_all_time(full)
+    elif report == "ledger":
+        got, expected = streams.streaming_order_ledger(spark, source, state, 1), order_ledger(full, None)
+    else:
+        got = streams.streaming_line_refunds(spark, source, state, 1)
+        expected = (
+            full.refunds.where(F.col("line_id").isNotNull())
+            .groupBy("order_id", "marketplace_code", "line_id")
+            .agg(
+                F.sum(F.coalesce("amount_tax_excl", F.lit(0)) + F.coalesce("tax_amount", F.lit(0))).cast("decimal(38,4)").alias("refund_amount"),
+                F.count(F.lit(1)).alias("refund_count"),
+            )
+        )
+    assert same_rows(got, expected)
+
+
+def test_delta_store_skips_a_replayed_batch(spark, scratch):
+    store = DeltaStore(spark, scratch, LINE_REFUNDS)
+    rows = spark.createDataFrame(
+        [("O1", "AAA", "L1", D("5"), 1)], "order_id string, marketplace_code string, line_id string, refund_amount decimal(38,4), refund_count long"
+    )
+    assert store.apply(0, rows)
+    assert not store.apply(0, rows)
+    assert store.apply(1, rows)
+    assert [(r["refund_amount"], r["refund_count"]) for r in store.state().collect()] == [(D("10"), 2)]
+
+
 def test_stream_stops_and_resumes_without_loss_or_double_counting(spark, scratch):
     source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
     parts = list(zip(split(ORDERS, 3), split(LINES, 3), split(REFUNDS, 3)))
-    write_increment(spark, source, *parts[0])
-    write_increment(spark, source, *parts[1])
+    land(spark, source, parts[:2])
     first = streams.streaming_daily_profitability(spark, source, state, max_files=1)
     assert first.count() > 0
     # The stream stops here; late rows of every table arrive, then it runs again.
-    write_increment(spark, source, *parts[2])
+    land(spark, source, parts[2:])
     again = streams.streaming_daily_profitability(spark, source, state, max_files=1)
     assert same_rows(again, reports.daily_all_time(golden_tables(spark)))
     rerun = streams.streaming_daily_profitability(spark, source, state, max_files=1)
     assert same_rows(rerun, again)
     summary = streams.streaming_marketplace_summary(spark, source, state)
     assert same_rows(summary, reports.marketplace_summary(golden_tables(spark), Filters(dt.date(2000, 1, 1), dt.date(2100, 1, 1))))
-
-
-def test_ledger_store_replaces_touched_orders(spark, scratch):
-    store = LedgerStore(spark, scratch)
-    batches = list(zip(split(ORDERS, 2), split(LINES[::-1], 2), split(REFUNDS, 2)))
-    for batch_id, (o, l, r) in enumerate(batches):
-        t = golden_tables(spark, orders=o, lines=l, refunds=r)
-        store.apply(batch_id, t.shop_orders, t.order_lines, t.refunds)
-    assert same_rows(store.report(), order_ledger(golden_tables(spark), None))
