@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sellermargin.operators import ledger as ledger_ops
 from sellermargin.operators import rollups
@@ -74,9 +73,8 @@ def refresh_dashboard(tables: SellerTables, f: Filters, out_root: str, page_size
     # so the trend is stored with numbered columns and a side table of their codes.
     codes = trend.columns[1:]
     trend.toDF("day", *[f"code_{i}" for i in range(len(codes))]).write.parquet(f"{folder}/contribution_trend")
-    spark.createDataFrame([(i, c) for i, c in enumerate(codes)] or [(0, None)], "position int, marketplace_code string").write.parquet(
-        f"{folder}/contribution_trend_columns"
-    )
+    columns = spark.createDataFrame(list(enumerate(codes)), "position int, marketplace_code string")
+    columns.write.parquet(f"{folder}/contribution_trend_columns")
     reports.sku_profitability(tables, f).write.parquet(f"{folder}/sku_profitability")
     ledger_ops.ledger_page(tables, f, 1, page_size).write.parquet(f"{folder}/ledger_first_page")
     return DashboardRun(folder, daily.orderBy("day", "marketplace_code"))
@@ -100,7 +98,7 @@ def export_ledger(tables: SellerTables, f: Filters, out_root: str) -> DataFrame:
 def stored_trend(run: DashboardRun) -> DataFrame:
     """The stored contribution trend with its marketplace-code column names restored."""
     spark = run.daily.sparkSession
-    columns = spark.read.parquet(f"{run.folder}/contribution_trend_columns").where(F.col("marketplace_code").isNotNull())
+    columns = spark.read.parquet(f"{run.folder}/contribution_trend_columns")
     codes = [row["marketplace_code"] for row in columns.orderBy("position").collect()]
     return run.report("contribution_trend").orderBy("day").toDF("day", *codes)
 
