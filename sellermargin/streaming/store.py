@@ -136,28 +136,6 @@ def line_refund_report(state: DataFrame) -> DataFrame:
     return state.select(*LINE_KEY, "refund_amount", F.col("refund_count").cast("bigint"))
 
 
-class PairLog:
-    """An append-only log of (line, order row) pairs, one committed folder per batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.commits = BatchCommits(spark, root)
-
-    def apply(self, batch_id: int, pairs: DataFrame) -> bool:
-        if self.commits.is_committed(batch_id):
-            return False
-        folder = self.commits.new_attempt(batch_id)
-        pairs.write.mode("errorifexists").parquet(f"{folder}/pairs")
-        self.commits.commit(batch_id, folder)
-        return True
-
-    def pairs(self, schema) -> DataFrame:
-        folders = self.commits.folders()
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{folder}/pairs" for folder in folders])
-
-
 def marketplace_totals(daily: DataFrame) -> DataFrame:
     """Per marketplace, the sum of its daily rows with NULL days counting as 0."""
     from sellermargin.operators.rollups import marketplace_summary

@@ -5,9 +5,11 @@ Orders, lines and refunds are three file streams read with their declared schema
 * Lines join orders on (order_id, marketplace_code) as a stream-stream inner join: Spark
   keeps both sides in its state store, keyed by the join key, and emits each
   (line, order row) pair once, whichever row arrives last. Repeated rows pair again,
-  as in the batch reports; orphan lines simply never pair.
-* Those pairs join refunds on the line key the same way, giving each (refund, line,
-  order row) triple once, however late the refund is; it is booked on the order's day.
+  as in the batch reports; orphan lines simply never pair. The pairs go to a table
+  through Spark's exactly-once file sink.
+* A second query streams that pair table and joins it with refunds on the line key the
+  same way, giving each (refund, line, order row) triple once, however late the refund
+  is; it is booked on the order's day.
 * Pairs carry GMV, fees and units, triples carry refunds. Both are additive, so each
   micro-batch is folded into a small versioned report table (``store.DeltaStore``) with
   one union and one aggregation.
@@ -28,7 +30,6 @@ from pyspark.sql import functions as F
 
 from sellermargin.functions import money
 from sellermargin.functions.dates import day_of
-from sellermargin.operators.ledger import LEDGER_COLUMNS
 from sellermargin.sources import schemas, storage
 from sellermargin.sources.schemas import LINE_KEY, ORDER_KEY
 from sellermargin.sources.tables import table_path
@@ -38,7 +39,6 @@ from sellermargin.streaming.store import (
     LINE_REFUNDS,
     DeltaStore,
     Grouping,
-    PairLog,
     line_refund_report,
     marketplace_totals,
     profit_report,
@@ -129,11 +129,44 @@ def run_stream(stream: DataFrame, fold: Callable[[DataFrame, int], object], chec
         raise query.exception()
 
 
-def _profit_stream(spark: SparkSession, source: str, state_root: str, grouping: Grouping, max_files: int | None) -> DataFrame:
+def pair_table(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> str:
+    """Bring the table of (line, order row) pairs below ``state_root`` up to date.
+
+    Lines join orders as a stream-stream join; new pairs go to a Parquet table through
+    Spark's file sink, which commits each micro-batch exactly once (readers of the
+    table see committed files only). Returns the table's folder.
+    """
     orders = table_stream(spark, source, "shop_orders", max_files)
     lines = table_stream(spark, source, "order_lines", max_files)
+    path = f"{state_root}/pairs"
+    query = (
+        line_pairs(orders, lines)
+        .writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", f"{state_root}/pairs-checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return path
+
+
+def pair_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The pair table as a stream (committed files only)."""
+    schema = line_pairs(
+        spark.createDataFrame([], schemas.SHOP_ORDERS), spark.createDataFrame([], schemas.ORDER_LINES)
+    ).schema
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(path)
+
+
+def _profit_stream(spark: SparkSession, source: str, state_root: str, grouping: Grouping, max_files: int | None) -> DataFrame:
+    pairs = pair_stream(spark, pair_table(spark, source, state_root, max_files), max_files)
     refunds = table_stream(spark, source, "refunds", max_files)
-    pairs = line_pairs(orders, lines)
     deltas = profit_deltas(pairs, refund_triples(pairs, refunds), grouping)
     store = DeltaStore(spark, f"{state_root}/store", grouping)
     run_stream(deltas, store.apply, f"{state_root}/checkpoint")
@@ -177,13 +210,14 @@ def streaming_line_refunds(spark: SparkSession, source: str, state_root: str, ma
 def streaming_order_ledger(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> DataFrame:
     """The all-time order-line ledger, kept current from three streams.
 
-    New (line, order row) pairs are appended to a log; refunds are summed per line key
-    in a small table. A ledger row is a pair with its line's refund total, joined when
-    the ledger is read, so a late refund updates every ledger row of its line.
+    The pair table holds one row per (line, order row) pair; refunds are summed per line
+    key in a small table. A ledger row is a pair with its line's refund total, joined
+    when the ledger is read, so a late refund updates every ledger row of its line.
     """
-    orders = table_stream(spark, source, "shop_orders", max_files)
-    lines = table_stream(spark, source, "order_lines", max_files)
-    pairs = line_pairs(orders, lines).select(
+    pairs = spark.read.parquet(pair_table(spark, source, state_root, max_files))
+    refunds = _line_refund_store(spark, source, f"{state_root}/refunds", max_files).state()
+    ledger = pairs.join(refunds.select(*LINE_KEY, "refund_amount"), LINE_KEY, "left")
+    return ledger.select(
         "day",
         "marketplace_code",
         "order_id",
@@ -192,12 +226,6 @@ def streaming_order_ledger(spark: SparkSession, source: str, state_root: str, ma
         "qty",
         F.col("unit_gross_strict").alias("unit_gross"),
         money.line_gmv(F.col("unit_gross_strict")).alias("line_gmv"),
+        money.zero_if_null("refund_amount", money.LINE_REFUNDS).cast(money.AMOUNT).alias("refunds"),
         "fees",
     )
-    log = PairLog(spark, f"{state_root}/pairs")
-    run_stream(pairs, log.apply, f"{state_root}/pairs-checkpoint")
-    refunds = _line_refund_store(spark, source, f"{state_root}/refunds", max_files).state()
-    ledger = log.pairs(pairs.schema).join(refunds.select(*LINE_KEY, "refund_amount"), LINE_KEY, "left")
-    return ledger.withColumn("refunds", money.zero_if_null("refund_amount", money.LINE_REFUNDS).cast(money.AMOUNT)).select(
-        *LEDGER_COLUMNS
-    )
