@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +39,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number"
         .sortWithinPartitions(*keys)
         .withColumn(pos, F.monotonically_increasing_id())
         .drop(tie)
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Persisting first lets the checkpoint write what was computed once, instead of
+    # computing the rows again; the cache is released as soon as the copy is written.
+    checkpointed = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    ranged = checkpointed
     part = F.shiftrightunsigned(F.col(pos), _INDEX_BITS).alias("_nr_part")
     counts = ranged.groupBy(part).count().collect()
     starts, total = [], 0
