@@ -595,7 +595,7 @@ def streaming_marketplace_summary(spark: SparkSession, tables_dir: str, state_ro
     """All-time marketplace totals kept current from the three tables read as streams."""
     from sellermargin.streaming import streams
 
-    state_root = state_root or _store_root(spark, f"streams/daily-{STREAM_LAYOUT}", tables_dir)
+    state_root = state_root or _store_root(spark, f"streams/summary-{STREAM_LAYOUT}", tables_dir)
     return streams.streaming_marketplace_summary(spark, tables_dir, state_root)
 
 
