@@ -61,7 +61,8 @@ def dashboard_filters(
 
 
 def refresh_dashboard(tables: SellerTables, f: Filters, out_root: str, page_size: int = 100) -> DashboardRun:
-    """Compute and write every report of one filter set below a new version folder."""
+    """Compute and write every report of one filter set below a new version folder,
+    committed in ``<out_root>/catalog`` once every report is written."""
     spark = tables.shop_orders.sparkSession
     folder = f"{out_root.rstrip('/')}/{storage.new_version_name()}"
     reports.daily_profitability(tables, f).write.mode("errorifexists").parquet(f"{folder}/daily_profitability")
@@ -77,6 +78,7 @@ def refresh_dashboard(tables: SellerTables, f: Filters, out_root: str, page_size
     columns.write.parquet(f"{folder}/contribution_trend_columns")
     reports.sku_profitability(tables, f).write.parquet(f"{folder}/sku_profitability")
     ledger_ops.ledger_page(tables, f, 1, page_size).write.parquet(f"{folder}/ledger_first_page")
+    storage.commit_entry(spark, f"{out_root.rstrip('/')}/catalog", 0, folder)
     return DashboardRun(folder, daily.orderBy("day", "marketplace_code"))
 
 
@@ -92,6 +94,7 @@ def export_ledger(tables: SellerTables, f: Filters, out_root: str) -> DataFrame:
         *ledger_ops.LEDGER_COLUMNS, "order_url"
     )
     rows.write.mode("errorifexists").parquet(folder)
+    storage.commit_entry(spark, f"{out_root.rstrip('/')}/catalog", 0, folder)
     return spark.read.parquet(folder).select(*ledger_ops.LEDGER_COLUMNS, "order_url")
 
 

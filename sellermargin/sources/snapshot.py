@@ -2,9 +2,10 @@
 
 A refund counts only inside its window, so a stored result is valid only for the
 exact filters that made it; each filter set gets its own folder. Every build writes a
-new version folder below it, and readers take the newest finished version, so a run
-stopped midway leaves nothing that a later run reuses, and a refresh replaces the
-stored result as a whole. Earlier versions stay on disk for the operator to expire.
+new version folder below it and then commits it in the folder's catalog; readers take
+the newest committed version. A run stopped midway leaves nothing that a later run
+reuses, and a refresh replaces the stored result as a whole. Earlier versions stay on
+disk for the operator to expire.
 """
 
 from __future__ import annotations
@@ -35,10 +36,12 @@ def stored_report(
 ) -> DataFrame:
     """The stored result at ``path``, building a new version first when there is none
     finished or ``refresh`` is set. ``order`` re-sorts the rows read back."""
-    version = None if refresh else storage.latest_complete_version(spark, path)
+    catalog = f"{path.rstrip('/')}/catalog"
+    version = None if refresh else storage.latest_folder(spark, catalog)
     if version is None:
         version = f"{path.rstrip('/')}/{storage.new_version_name()}"
         build().write.mode("errorifexists").parquet(version)
+        storage.commit_entry(spark, catalog, 0, version)
     stored = spark.read.parquet(version)
     return stored.orderBy(*order) if order else stored
 

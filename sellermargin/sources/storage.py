@@ -1,8 +1,10 @@
-"""Small file-system helpers for stored results, on Hadoop's FileSystem API.
+"""Committing stored results with Spark's own writers only.
 
-Stored results are versioned and never overwritten or deleted: a build writes a new
-folder, and Spark's commit protocol puts ``_SUCCESS`` in it only when every task has
-finished. A folder without that marker is an interrupted build and is never read.
+Stored results are never overwritten or deleted. A build writes its data to a new
+folder first; only then is one row naming that folder appended to a small catalog
+table next to it, through Spark's commit protocol. Readers go through the catalog, so
+a folder whose build was interrupted is never read, and a result is replaced by
+appending a newer catalog row.
 """
 
 from __future__ import annotations
@@ -10,72 +12,53 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-SUCCESS = "_SUCCESS"
+CATALOG_SCHEMA = "entry long, folder string, written_ms long"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs(spark, path)
-    return bool(fs.exists(hadoop_path))
+def new_version_name() -> str:
+    """A folder name that sorts after every earlier one: time in milliseconds, then a nonce."""
+    return f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs(spark, path)
-    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+def read_catalog(spark: SparkSession, catalog: str) -> DataFrame:
+    """The committed entries of a catalog table (none when it was never written)."""
+    try:
+        return spark.read.schema(CATALOG_SCHEMA).parquet(catalog)
+    except AnalysisException:
+        return spark.createDataFrame([], CATALOG_SCHEMA)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
+def commit_entry(spark: SparkSession, catalog: str, entry: int, folder: str) -> None:
+    """Append one committed entry (such as a batch id) naming ``folder``."""
+    row = [(int(entry), folder, int(time.time() * 1000))]
+    spark.createDataFrame(row, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(catalog)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below ``path`` (empty when it does not exist)."""
-    fs, hadoop_path = _fs(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+def committed_entries(spark: SparkSession, catalog: str) -> dict[int, str]:
+    """Entry to folder; when an entry was committed twice, the first commit wins."""
+    rows = (
+        read_catalog(spark, catalog)
+        .groupBy("entry")
+        .agg(F.min_by("folder", "written_ms").alias("folder"))
+        .collect()
+    )
+    return {int(row["entry"]): row["folder"] for row in rows}
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file at ``path``; False if it already exists (never replaced)."""
-    fs, hadoop_path = _fs(spark, path)
-    if fs.exists(hadoop_path):
-        return False
-    stream = fs.create(hadoop_path, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-    return True
+def latest_folder(spark: SparkSession, catalog: str) -> str | None:
+    """The most recently committed folder of a catalog, or None."""
+    rows = read_catalog(spark, catalog).orderBy(F.col("written_ms").desc(), F.col("folder").desc()).limit(1).collect()
+    return rows[0]["folder"] if rows else None
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    fs, hadoop_path = _fs(spark, path)
-    stream = fs.open(hadoop_path)
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table at ``path`` is one file rather than a folder of files."""
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
-
-
-def new_version_name() -> str:
-    """A folder name that sorts after every earlier one: time in milliseconds, then a nonce."""
-    return f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-
-def latest_complete_version(spark: SparkSession, root: str) -> str | None:
-    """The newest finished version folder below ``root``, or None."""
-    for name in reversed(list_names(spark, root)):
-        if name.startswith("v=") and is_complete(spark, f"{root.rstrip('/')}/{name}"):
-            return f"{root.rstrip('/')}/{name}"
-    return None
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("://")[-1])

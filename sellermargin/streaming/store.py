@@ -7,9 +7,9 @@ is a set of additive deltas. A ``DeltaStore`` folds them into the previous versi
 its small report table with one union and one aggregation; it never rereads history.
 
 Storage never overwrites or deletes. Each attempt at a batch writes a fresh folder, and
-a marker file named after the batch, created once the folder is complete, commits it.
-A batch that already has a marker is skipped, so replaying a batch after a stop
-neither loses nor double-counts rows.
+a row naming the batch and the folder, appended to a commit catalog once the folder is
+complete, commits it. A batch already in the catalog is skipped, so replaying a batch
+after a stop neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -30,33 +30,29 @@ ATTEMPTS = "attempts"
 
 
 class BatchCommits:
-    """Commit markers below ``root``: batch id to the folder of its committed attempt."""
+    """The commit catalog below ``root``: batch id to the folder of its committed attempt."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog = f"{self.root}/{COMMITS}"
 
-    def batch_ids(self) -> list[int]:
-        return sorted(int(n) for n in storage.list_names(self.spark, f"{self.root}/{COMMITS}") if n.isdigit())
-
-    def folder_of(self, batch_id: int) -> str:
-        return storage.read_marker(self.spark, f"{self.root}/{COMMITS}/{batch_id:012d}")
+    def committed(self) -> dict[int, str]:
+        return storage.committed_entries(self.spark, self.catalog)
 
     def folders(self) -> list[str]:
-        return [self.folder_of(b) for b in self.batch_ids()]
+        return [folder for _, folder in sorted(self.committed().items())]
 
-    def latest_before(self, batch_id: int | None = None) -> str | None:
-        ids = [b for b in self.batch_ids() if batch_id is None or b < batch_id]
-        return self.folder_of(ids[-1]) if ids else None
+    def latest_before(self, batch_id: int | None = None, committed: dict[int, str] | None = None) -> str | None:
+        committed = self.committed() if committed is None else committed
+        ids = [b for b in committed if batch_id is None or b < batch_id]
+        return committed[max(ids)] if ids else None
 
     def new_attempt(self, batch_id: int) -> str:
         return f"{self.root}/{ATTEMPTS}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, batch_id: int, folder: str) -> bool:
-        return storage.write_marker(self.spark, f"{self.root}/{COMMITS}/{batch_id:012d}", folder)
-
-    def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.batch_ids()
+    def commit(self, batch_id: int, folder: str) -> None:
+        storage.commit_entry(self.spark, self.catalog, batch_id, folder)
 
 
 @dataclass(frozen=True)
@@ -98,9 +94,10 @@ class DeltaStore:
 
     def apply(self, batch_id: int, deltas: DataFrame) -> bool:
         """Fold one batch of delta rows into a new version. False when applied before."""
-        if self.commits.is_committed(batch_id):
+        committed = self.commits.committed()
+        if batch_id in committed:
             return False
-        previous = self.commits.latest_before(batch_id)
+        previous = self.commits.latest_before(batch_id, committed)
         g = self.grouping
         prior = self.spark.read.parquet(f"{previous}/state") if previous else g.empty(self.spark)
         merged = prior.unionByName(deltas.select(*g.keys, *[c for c, _ in g.sums]))

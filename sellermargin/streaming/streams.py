@@ -17,7 +17,7 @@ Orders, lines and refunds are three file streams read with their declared schema
 No watermark is set, because no row may be dropped for lateness; the state therefore
 grows with the data, as an exact all-time join must. Each batch does work in proportion
 to its own rows and the report table, never to the history. Progress lives in the
-stream's checkpoint; a replayed batch is skipped by the store's commit markers, so a
+stream's checkpoint; a replayed batch is skipped by the store's commit catalog, so a
 restart neither loses nor double-counts rows.
 """
 
@@ -51,7 +51,7 @@ def table_stream(spark: SparkSession, source: str, table: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     path = table_path(source, table)
-    if storage.is_dir(spark, path):
+    if not storage.is_single_file(spark, path):
         return reader.parquet(path)
     # A table stored as one file: stream its folder, admitting only that file name.
     folder, name = path.rsplit("/", 1)

@@ -41,14 +41,12 @@ def test_interrupted_version_is_never_read(spark, scratch):
     window = Filters(*WINDOW)
     tables = golden_tables(spark)
     folder = f"{scratch}/sku_profitability/{snapshot.filter_folder(window)}"
-    # An unfinished build: data files but no _SUCCESS marker.
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{folder}/v=999999999999999-deadbeef"
-    )
-    assert storage.latest_complete_version(spark, folder) is None
+    # An interrupted build: a version folder with data that was never committed.
+    spark.range(3).write.parquet(f"{folder}/v=999999999999999-deadbeef")
+    assert storage.latest_folder(spark, f"{folder}/catalog") is None
     rows = snapshot.sku_snapshot(tables, window, scratch)
     assert rows.columns[:2] == ["marketplace_code", "sku"]
-    assert storage.latest_complete_version(spark, folder) is not None
+    assert storage.latest_folder(spark, f"{folder}/catalog") != f"{folder}/v=999999999999999-deadbeef"
 
 
 def test_dashboard_refresh_writes_every_report(spark, scratch):
@@ -56,8 +54,9 @@ def test_dashboard_refresh_writes_every_report(spark, scratch):
     f = Filters(*WINDOW, ())
     run = dashboard.refresh_dashboard(tables, f, scratch, page_size=4)
     assert rows_of(run.daily) == rows_of(reports.daily_profitability(tables, f))
+    assert storage.latest_folder(spark, f"{scratch}/catalog") == run.folder
     for name in dashboard.DASHBOARD_REPORTS:
-        assert storage.is_complete(spark, f"{run.folder}/{name}")
+        assert run.report(name).columns
     assert rows_of(run.report("headline_totals")) == rows_of(reports.headline_totals(tables, f))
     assert run.report("ledger_first_page").count() == 4
     assert rows_of(dashboard.stored_trend(run)) == rows_of(reports.contribution_trend(tables, f))
