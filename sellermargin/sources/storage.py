@@ -55,10 +55,13 @@ def latest_folder(spark: SparkSession, catalog: str) -> str | None:
     return rows[0]["folder"] if rows else None
 
 
-def is_single_file(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table at ``path`` is one file rather than a folder of files."""
+def is_single_file(spark: SparkSession, path: str, schema) -> bool:
+    """Whether a Parquet table at ``path`` is one file rather than a folder of files.
+
+    With the table's ``schema`` given, this only lists files; nothing is read.
+    """
     try:
-        files = spark.read.parquet(path).inputFiles()
+        files = spark.read.schema(schema).parquet(path).inputFiles()
     except AnalysisException:
         return False
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("://")[-1])

@@ -51,7 +51,7 @@ def table_stream(spark: SparkSession, source: str, table: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     path = table_path(source, table)
-    if not storage.is_single_file(spark, path):
+    if not storage.is_single_file(spark, path, schemas.TABLE_SCHEMAS[table]):
         return reader.parquet(path)
     # A table stored as one file: stream its folder, admitting only that file name.
     folder, name = path.rsplit("/", 1)
