@@ -20,7 +20,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from sellermargin.functions import money
 from sellermargin.operators.facts import line_facts, pair_lines, select_lines, select_orders

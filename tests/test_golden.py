@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from conftest import rows_of
-from golden import LINES, ORDERS, REFUNDS, WINDOW, golden_tables
+from golden import ORDERS, REFUNDS, WINDOW, golden_tables
 from sellermargin.operators import ledger, links
 from sellermargin.operators.filters import Filters
 from sellermargin.plans import reports
