@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellermargin.functions import money
-from sellermargin.operators.facts import line_facts, pair_lines, select_lines, select_orders
+from sellermargin.operators.facts import line_facts, select_lines, select_orders
 from sellermargin.operators.filters import Filters
 from sellermargin.operators.numbering import number_rows
 from sellermargin.sources.schemas import ORDER_KEY
@@ -76,16 +76,17 @@ def order_ledger(tables, f: Filters | None) -> DataFrame:
     return ledger_from_facts(line_facts(tables, f))
 
 
-def ledger_pairs(tables, f: Filters | None) -> DataFrame:
-    """The (line, order) pairs behind the ledger, without refunds (enough to count)."""
-    orders = select_orders(tables.shop_orders, f).select(*ORDER_KEY)
-    lines = select_lines(tables.order_lines, f).select(*ORDER_KEY)
-    return pair_lines(orders, lines)
-
-
 def ledger_row_count(tables, f: Filters | None) -> DataFrame:
-    """One row: the number of ledger rows before paging. Refunds never change it."""
-    return ledger_pairs(tables, f).agg(F.count(F.lit(1)).alias("total_count"))
+    """One row: the number of ledger rows before paging. Refunds never change it.
+
+    The number of (line, order row) pairs is, per order key, the lines times the order
+    rows. Both are counted per key first (partial aggregation collapses a hot key or a
+    pile of copies in every task), so the join sees one row per key on each side.
+    """
+    orders = select_orders(tables.shop_orders, f).groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("order_rows"))
+    lines = select_lines(tables.order_lines, f).groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("line_rows"))
+    pairs = lines.join(orders, ORDER_KEY).select((F.col("line_rows") * F.col("order_rows")).alias("pairs"))
+    return pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("total_count"))
 
 
 def count_ledger_rows(tables, f: Filters | None) -> int:
