@@ -47,9 +47,10 @@ def test_job_matches_reference_sql(spark, data_dir, job, data_set):
     assert_same(getattr(jobs, job)(spark, folder), jobs.reference_sql(job), folder)
 
 
+@pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("job", sorted(STATEFUL))
-def test_stateful_job_matches_reference_sql(spark, data_dir, scratch, job):
-    folder = tables_dir(data_dir, "sf0.01")
+def test_stateful_job_matches_reference_sql(spark, data_dir, scratch, job, data_set):
+    folder = tables_dir(data_dir, data_set)
     sql_name, location = STATEFUL[job]
     df = getattr(jobs, job)(spark, folder, **{location: f"{scratch}/{job}"})
     assert_same(df, jobs.reference_sql(sql_name), folder)
