@@ -25,7 +25,7 @@ from sellermargin.llm.words import _Powers, as_binary, fingerprints, mix, slices
 
 ROUNDS = 3
 #: Bytes of text that a task handles at once.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 #: Stands for a missing id: a document without one comes after all others.
 LAST = np.iinfo(np.int64).max
 
