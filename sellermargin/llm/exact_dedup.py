@@ -15,10 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellermargin.llm.tables import read, stored
+from sellermargin.llm.tables import mark_keys, read, stored
 
-#: Bits of the bitmap of shared lengths and beginnings: 8 MB, which bounds the broadcast.
-BITMAP_BITS = 1 << 26
 #: Characters of a text that count as its beginning.
 PREFIX_CHARS = 64
 
@@ -32,26 +30,11 @@ def _key(text: Column) -> Column:
     return F.xxhash64(F.length(text), F.substring(text, 1, PREFIX_CHARS))
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(key, F.lit(BITMAP_BITS)) + 1
-
-
 def with_candidates(docs: DataFrame, text_column: str) -> DataFrame:
     """`docs` with `_text`, its normalised text, and `_shared`: other texts may equal it."""
     texts = docs.withColumn("_text", normalised(F.col(text_column)))
     groups = texts.select(_key(F.col("_text")).alias("key")).groupBy("key").count().where("count > 1")
-    bitmap = (
-        groups.select(_slot(F.col("key")).alias("slot"))
-        .groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
-    )
-    marked = texts.withColumn("_slot", _slot(_key(F.col("_text")))).join(
-        F.broadcast(bitmap), F.bitmap_bucket_number("_slot") == F.col("_bucket"), "left"
-    )
-    byte = F.expr("conv(hex(substring(_bits, cast(bitmap_bit_position(_slot) div 8 as int) + 1, 1)), 16, 10)")
-    bit = F.expr("cast(pow(2, bitmap_bit_position(_slot) % 8) as int)")
-    shared = F.coalesce(byte.cast("int").bitwiseAND(bit) > 0, F.lit(False))
-    return marked.withColumn("_shared", shared).drop("_slot", "_bucket", "_bits")
+    return mark_keys(texts, _key(F.col("_text")), groups.select("key"), "_shared")
 
 
 def exact_groups(

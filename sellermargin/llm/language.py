@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,12 @@ class WordScores(dict):
         return total
 
 
+@lru_cache(maxsize=1)
+def worker_scores(model: LanguageModel) -> WordScores:
+    """The word scores of this worker process, which later tasks find filled."""
+    return WordScores(model)
+
+
 def train(labelled: DataFrame, documents: int = 10_000, words: int = 30_000) -> LanguageModel:
     """Learn from text and lang of about `documents` rows; keeps the `words` most frequent words."""
     every = max(1, labelled.count() // documents)
@@ -135,7 +142,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(shared.value)
+        scores = worker_scores(shared.value)
         languages = scores.model.languages
         for batch in batches:
             found, sure = [], []

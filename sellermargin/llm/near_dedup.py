@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellermargin.llm.components import components
-from sellermargin.llm.tables import batchwise, read, stored
+from sellermargin.llm.tables import batchwise, mark_keys, read, stored
 from sellermargin.llm.words import as_binary, fingerprints, mix, sequences, slices, spans
 
 #: Hashes of a signature, trees, hashes that a tree sorts by, and those that neighbours must share.
 HASHES, TREES, DEPTH, SHARED = 128, 24, 16, 3
+#: Leading bytes of a hash that a tree sorts by.
+BYTES = 2
 #: Documents after each in a tree's order that it is compared with.
 NEIGHBOURS = 2
 ROUNDS = 2
@@ -75,12 +77,13 @@ def _signatures(size: int):
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of ids that are close in the order of a tree and share its first hashes."""
-    last_ids, last_marks = np.zeros(0, np.int64), np.zeros((0, 4 * SHARED + 1), np.uint8)
+    width = BYTES * SHARED + 1
+    last_ids, last_marks = np.zeros(0, np.int64), np.zeros((0, width), np.uint8)
     for batch in batches:
         if not batch.num_rows:
             continue
         place = batch.column("place").cast(pa.binary()).to_pylist()
-        marks = np.frombuffer(b"".join(p[: 4 * SHARED + 1] for p in place), np.uint8).reshape(len(place), -1)
+        marks = np.frombuffer(b"".join(p[:width] for p in place), np.uint8).reshape(len(place), -1)
         ids = np.concatenate([last_ids, batch.column("id").to_numpy()])
         marks = np.concatenate([last_marks, marks])
         pairs = []
@@ -132,9 +135,9 @@ def near_duplicates(
     trees = _tree_hashes()
 
     def places(batch: pa.RecordBatch) -> pa.RecordBatch:
-        marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES, 4)
+        marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES, 4)[:, :, :BYTES]
         n = len(marks)
-        keys = np.empty((len(trees), n, 1 + 4 * DEPTH), np.uint8)
+        keys = np.empty((len(trees), n, 1 + BYTES * DEPTH), np.uint8)
         for t, hashes in enumerate(trees):
             keys[t, :, 0] = t
             keys[t, :, 1:] = marks[:, hashes].reshape(n, -1)
@@ -144,7 +147,7 @@ def near_duplicates(
         )
 
     distinct = signed.join(classes, [signed.set_key == classes.set_key, signed.id == classes.class_id]).select("id", "signature")
-    placed = stored(distinct.mapInArrow(batchwise(places), "place binary, id long"))
+    placed = stored(distinct).mapInArrow(batchwise(places), "place binary, id long")
     ordered = placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id")
     candidates = stored(ordered.mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct())
 
@@ -153,9 +156,10 @@ def near_duplicates(
         return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
     compared = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # A row that repeats an id with another text has a class of its own text only by its first row.
+    # Few documents have candidates; only texts of those move.
+    marked = mark_keys(rows, F.xxhash64("id"), compared.select(F.xxhash64("id").alias("key")), "_compared")
     sets = stored(
-        rows.join(compared, "id").mapInArrow(batchwise(shingles), "id long, shingles binary").groupBy("id").agg(F.max("shingles").alias("shingles"))
+        marked.where("_compared").select("id", "text").join(compared, "id").mapInArrow(batchwise(shingles), "id long, shingles binary").groupBy("id").agg(F.max("shingles").alias("shingles"))
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -197,8 +201,11 @@ def _hub_pairs(checked: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` without those that a document of a smaller id stands for."""
-    dropped = near_duplicates(docs, id_column=id_column, **options).where("not kept").select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    groups = stored(near_duplicates(docs, id_column=id_column, **options).where("not kept").select("doc_id").distinct())
+    marked = mark_keys(docs, F.xxhash64(F.col(id_column).cast("long")), groups.select(F.xxhash64("doc_id").alias("key")), "_dropped")
+    dropped = groups.withColumnRenamed("doc_id", id_column)
+    checked = marked.where("_dropped").join(dropped, id_column, "left_anti")
+    return marked.where("not _dropped").select(docs.columns).unionByName(checked.select(docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

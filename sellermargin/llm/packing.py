@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellermargin.llm.tables import read, stored
-from sellermargin.llm.word_ids import WordIds
+from sellermargin.llm.word_ids import worker_word_ids
 from sellermargin.llm.words import as_binary
 
 #: Token step between the lengths that the fit tells apart.
@@ -131,7 +131,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int,
     """Full windows and one shorter piece of every document, with their checksums."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = worker_word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts, first = as_binary(batch.column("text")), 0
             sizes = np.cumsum(pa.compute.binary_length(texts).to_numpy())

@@ -6,11 +6,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellermargin.session import shared_dir
 
 
+#: Bits of a bitmap of keys: 8 MB, which bounds its broadcast.
+BITMAP_BITS = 1 << 26
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
@@ -31,3 +36,24 @@ def batchwise(change: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table]) ->
                 yield from out.to_batches() if isinstance(out, pa.Table) else [out]
 
     return run
+
+
+def mark_keys(rows: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
+    """Add the boolean `name`: `key` (a 64-bit hash) may be among the `keys` (one such column).
+
+    The keys travel as a bitmap of fixed size, so the rows stay where they are. Two keys can share
+    a bit: a row that is not marked is surely not among the keys, a marked one needs a closer look.
+    """
+    column = keys.columns[0]
+    bitmap = (
+        keys.select((F.pmod(F.col(column), F.lit(BITMAP_BITS)) + 1).alias("slot"))
+        .groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    )
+    marked = rows.withColumn("_slot", F.pmod(key, F.lit(BITMAP_BITS)) + 1).join(
+        F.broadcast(bitmap), F.bitmap_bucket_number("_slot") == F.col("_bucket"), "left"
+    )
+    byte = F.expr("conv(hex(substring(_bits, cast(bitmap_bit_position(_slot) div 8 as int) + 1, 1)), 16, 10)")
+    bit = F.expr("cast(pow(2, bitmap_bit_position(_slot) % 8) as int)")
+    found = F.coalesce(byte.cast("int").bitwiseAND(bit) > 0, F.lit(False))
+    return marked.withColumn(name, found).drop("_slot", "_bucket", "_bits")

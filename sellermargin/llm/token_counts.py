@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,12 @@ class PieceCounter(dict):
         return sum(map(self.__getitem__, text.split(b" ")))
 
 
+@lru_cache(maxsize=1)
+def worker_counter(model: str) -> PieceCounter:
+    """The counter of this worker process, which later tasks find filled."""
+    return PieceCounter(model, {})
+
+
 def frequent_parts(docs: DataFrame, text: str, documents: int, parts: int) -> list[str]:
     """The most frequent parts of about `documents` documents, at most `parts` of them."""
     every = max(1, docs.count() // documents)
@@ -89,7 +96,9 @@ def token_counts(
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(model, shared.value)
+        counter = worker_counter(model)
+        counter.known = shared.value
+        counter.update(shared.value)
         for batch in batches:
             texts = as_binary(batch.column("text"))
             tokens = [counter.count(text.as_py()) for text in texts]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,12 @@ class TextRatios(dict):
         return out
 
 
+@lru_cache(maxsize=1)
+def worker_ratios(models: LetterModels) -> TextRatios:
+    """The word ratios of this worker process, which later tasks find filled."""
+    return TextRatios(models)
+
+
 def plain(word: bytes) -> str:
     """A word without punctuation at its ends."""
     return word.decode("utf-8", "replace").strip(".,;:!?\"'()[]*#$%&-").replace("\x02", "").replace("\x03", "")
@@ -195,7 +202,7 @@ def measured(docs: DataFrame, models: LetterModels, keep: list[str]) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = TextRatios(shared.value)
+        ratios = worker_ratios(shared.value)
         with np.errstate(over="ignore"):
             for batch in batches:
                 for first in range(0, batch.num_rows, 256):

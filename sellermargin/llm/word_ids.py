@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ class WordIds(dict):
     token between them. Once `most` words are known the table starts again.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         same = self._ids("a b, C") == self._ids("a") + self._ids("b") + self._ids(",") + self._ids("C")
@@ -61,3 +62,9 @@ class WordIds(dict):
         split = [(t.lower() if self.folds and b"<|" not in t else t).split() for t in texts]
         self._learn(set().union(*split))
         return [b"".join(map(self.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def worker_word_ids(path: str) -> WordIds:
+    """The word table of this worker process, which later tasks find filled."""
+    return WordIds(path)
