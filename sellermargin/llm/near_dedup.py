@@ -22,7 +22,7 @@ from sellermargin.llm.tables import batchwise, mark_keys, read, stored
 from sellermargin.llm.words import as_binary, fingerprints, mix, sequences, slices, spans
 
 #: Hashes of a signature, trees, hashes that a tree sorts by, and those that neighbours must share.
-HASHES, TREES, DEPTH, SHARED = 128, 24, 16, 3
+HASHES, TREES, DEPTH, SHARED = 128, 24, 16, 4
 #: Leading bytes of a hash that a tree sorts by.
 BYTES = 2
 #: Documents after each in a tree's order that it is compared with.
@@ -75,25 +75,35 @@ def _signatures(size: int):
     return batchwise(run)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of ids that are close in the order of a tree and share its first hashes."""
-    width = BYTES * SHARED + 1
-    last_ids, last_marks = np.zeros(0, np.int64), np.zeros((0, width), np.uint8)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        place = batch.column("place").cast(pa.binary()).to_pylist()
-        marks = np.frombuffer(b"".join(p[:width] for p in place), np.uint8).reshape(len(place), -1)
-        ids = np.concatenate([last_ids, batch.column("id").to_numpy()])
-        marks = np.concatenate([last_marks, marks])
-        pairs = []
-        for gap in range(1, NEIGHBOURS + 1):
-            same = (marks[gap:] == marks[:-gap]).all(1)
-            same[: max(0, len(last_ids) - gap)] = False
-            pairs.append(np.column_stack([ids[:-gap][same], ids[gap:][same]]))
-        found = np.concatenate(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(found.min(1)), pa.array(found.max(1))], ["a", "b"])
-        last_ids, last_marks = ids[-NEIGHBOURS:], marks[-NEIGHBOURS:]
+def _neighbours(percent: int):
+    """Pairs of ids that are close in the order of a tree and share its first hashes.
+
+    Sets whose sizes differ too much to overlap by `percent` are no candidates.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = BYTES * SHARED + 1
+        last_ids, last_sizes, last_marks = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, width), np.uint8)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            place = batch.column("place").cast(pa.binary()).to_pylist()
+            marks = np.frombuffer(b"".join(p[:width] for p in place), np.uint8).reshape(len(place), -1)
+            ids = np.concatenate([last_ids, batch.column("id").to_numpy()])
+            sizes = np.concatenate([last_sizes, batch.column("n_shingles").to_numpy()])
+            marks = np.concatenate([last_marks, marks])
+            pairs = []
+            for gap in range(1, NEIGHBOURS + 1):
+                same = (marks[gap:] == marks[:-gap]).all(1)
+                same[: max(0, len(last_ids) - gap)] = False
+                low, high = np.minimum(sizes[gap:], sizes[:-gap]), np.maximum(sizes[gap:], sizes[:-gap])
+                same &= 100 * low >= percent * high
+                pairs.append(np.column_stack([ids[:-gap][same], ids[gap:][same]]))
+            found = np.concatenate(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(found.min(1)), pa.array(found.max(1))], ["a", "b"])
+            last_ids, last_sizes, last_marks = ids[-NEIGHBOURS:], sizes[-NEIGHBOURS:], marks[-NEIGHBOURS:]
+
+    return run
 
 
 def _confirm(percent: int):
@@ -143,13 +153,14 @@ def near_duplicates(
             keys[t, :, 1:] = marks[:, hashes].reshape(n, -1)
         place = pa.Array.from_buffers(pa.binary(keys.shape[2]), len(trees) * n, [None, pa.py_buffer(keys)])
         return pa.RecordBatch.from_arrays(
-            [place.cast(pa.binary()), pa.array(np.tile(batch.column("id").to_numpy(), len(trees)))], ["place", "id"]
+            [place.cast(pa.binary()), *(pa.array(np.tile(batch.column(c).to_numpy(), len(trees))) for c in ("id", "n_shingles"))],
+            ["place", "id", "n_shingles"],
         )
 
-    distinct = signed.join(classes, [signed.set_key == classes.set_key, signed.id == classes.class_id]).select("id", "signature")
-    placed = stored(distinct).mapInArrow(batchwise(places), "place binary, id long")
+    distinct = signed.join(classes, [signed.set_key == classes.set_key, signed.id == classes.class_id]).select("id", "n_shingles", "signature")
+    placed = stored(distinct).mapInArrow(batchwise(places), "place binary, id long, n_shingles long")
     ordered = placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id")
-    candidates = stored(ordered.mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct())
+    candidates = stored(ordered.mapInArrow(_neighbours(percent), "a long, b long").where("a <> b").distinct())
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [s.tobytes() for s in _sets(as_binary(batch.column("text")), shingle_words)]
@@ -158,13 +169,15 @@ def near_duplicates(
     compared = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Few documents have candidates; only texts of those move.
     marked = mark_keys(rows, F.xxhash64("id"), compared.select(F.xxhash64("id").alias("key")), "_compared")
-    sets = stored(
-        marked.where("_compared").select("id", "text").join(compared, "id").mapInArrow(batchwise(shingles), "id long, shingles binary").groupBy("id").agg(F.max("shingles").alias("shingles"))
-    )
+    texts = marked.where("_compared").groupBy("id").agg(F.max("text").alias("text")).join(compared, "id")
+    sets = stored(texts.select("id", "text").mapInArrow(batchwise(shingles), "id long, shingles binary"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        first = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        both = first.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        pairs = stored(pairs)
+        asked = pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key"))
+        needed = mark_keys(sets, F.xxhash64("id"), asked, "_needed").where("_needed")
+        first = pairs.join(needed.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        both = first.join(needed.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
         return stored(both.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long, linked boolean"))
 
     checked = confirmed(candidates)
