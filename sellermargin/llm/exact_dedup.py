@@ -79,15 +79,16 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Only texts that share length and beginning with another move between executors, and of a
     large group of copies each task sends on one row.
     """
-    marked = with_candidates(docs, text_column)
-    order = Window.partitionBy("_hash").orderBy(F.col(id_column).asc_nulls_last())
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    marked = with_candidates(rows, "text")
+    order = Window.partitionBy("_hash").orderBy(F.col("id").asc_nulls_last())
     first = (
         marked.where("_shared")
         .withColumn("_hash", F.sha2("_text", 256))
         .withColumn("_rank", F.row_number().over(order))
         .where("_rank = 1")
     )
-    return marked.where("not _shared").select(docs.columns).unionByName(first.select(docs.columns))
+    return marked.where("not _shared").select("row.*").unionByName(first.select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

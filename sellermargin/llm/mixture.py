@@ -100,15 +100,18 @@ def mix(
 ) -> DataFrame:
     """Choose how often each row of `docs` enters the mix, and into which shards.
 
-    Returns the rows of `docs` with _size, _source_size and _target (of its source), _copies
-    (0 to `limit`) and _shards, one shard per copy. The words taken from a source miss its
+    Returns each row of `docs` as `row`, with size, source_size and target (of its source),
+    copies (0 to `limit`) and shards, one per copy. The words taken from a source miss its
     target by less than half a document of its last block. A NULL source is a source of its
     own; rows without words cost nothing; an empty table gives an empty mix; reruns agree. One
     row per source passes through the driver.
     """
     spark = docs.sparkSession
-    keyed = docs.withColumns({"_size": size, "_order": F.xxhash64(F.lit(seed), F.col(id_column))})
-    light = stored(keyed.select(F.col(source_column).alias("_name"), "_size", "_order"))
+    keyed = docs.select(
+        F.struct("*").alias("row"), F.col(source_column).alias("_name"), size.alias("_size"),
+        F.xxhash64(F.lit(seed), F.col(id_column)).alias("_order"),
+    )
+    light = stored(keyed.select("_name", "_size", "_order"))
     totals = light.groupBy("_name").agg(F.sum("_size").alias("words"), F.count("*").alias("rows")).collect()
     targets = source_targets({t["_name"]: t["words"] for t in totals}, weights, share, limit)
     sources = spark.createDataFrame(
@@ -119,14 +122,14 @@ def mix(
         "_source int, _name string, _source_size long, _target double, _blocks int",
     )
 
-    def placed(rows: DataFrame, name: str) -> DataFrame:
+    def placed(rows: DataFrame) -> DataFrame:
         return (
-            rows.join(F.broadcast(sources.withColumnRenamed("_name", "_key")), F.col(name).eqNullSafe(F.col("_key")))
+            rows.join(F.broadcast(sources.withColumnRenamed("_name", "_key")), F.col("_name").eqNullSafe(F.col("_key")))
             .withColumn("_block", F.pmod("_order", "_blocks").cast("int"))
             .drop("_key")
         )
 
-    by_block = placed(light, "_name").groupBy("_source", "_block", "_source_size", "_target", "_blocks")
+    by_block = placed(light).groupBy("_source", "_block", "_source_size", "_target", "_blocks")
     before = F.sum("words").over(Window.partitionBy("_source").orderBy("_block")) - F.col("words")
     passes = [F.col("_target") - before - i * F.col("_source_size") for i in range(limit)]
     whole = sum((F.when(p >= F.col("words"), 1).otherwise(0) for p in passes), F.lit(0))
@@ -150,28 +153,27 @@ def mix(
     dealt = blocks.select("_source", "_block", "_blocks", "_copies", "_rest").mapInPandas(
         deal, f"{columns}, _shards array<int>"
     )
-    rows = placed(keyed, source_column).join(F.broadcast(dealt.drop("_blocks")), ["_source", "_block"])
+    rows = placed(keyed).join(F.broadcast(dealt.drop("_blocks")), ["_source", "_block"])
     edge = rows.where("_rest is not null")
     chosen = edge.groupBy("_source").applyInPandas(_fit, edge.schema)
     every = rows.where("_rest is null").unionByName(chosen)
     return every.select(
-        *docs.columns, "_size", "_source_size", "_target", "_copies",
-        F.slice("_shards", F.lit(1), F.col("_copies")).alias("_shards"),
+        "row", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
+        F.col("_copies").alias("copies"), F.slice("_shards", F.lit(1), F.col("_copies")).alias("shards"),
     )
 
 
 def mixed_documents(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id", **options) -> DataFrame:
     """The mix itself: a row of `docs` for every copy taken, dealt to shards and shuffled there."""
     chosen = mix(docs, word_count(text_column), id_column=id_column, **options)
-    copies = chosen.select(*docs.columns, F.posexplode("_shards").alias("_copy", "_shard"))
-    placed = copies.withColumn("_place", F.xxhash64("_copy", "_shard", id_column))
-    return placed.repartition("_shard").sortWithinPartitions("_shard", "_place").select(docs.columns)
+    copies = chosen.select("row", F.posexplode("shards").alias("copy", "shard"))
+    placed = copies.withColumn("place", F.xxhash64("copy", "shard", F.col(f"row.{id_column}")))
+    return placed.repartition("shard").sortWithinPartitions("shard", "place").select("row.*")
 
 
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, against its source's target."""
     docs = read(spark, tables, "documents").select("doc_id", "source", word_count("text").alias("size"))
     return mix(stored(docs), F.col("size")).select(
-        "doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-        (F.col("_copies") * F.col("size")).alias("taken"), F.col("_shards").alias("shards"),
+        "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "shards"
     )

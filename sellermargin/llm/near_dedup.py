@@ -215,10 +215,10 @@ def _hub_pairs(checked: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` without those that a document of a smaller id stands for."""
     groups = stored(near_duplicates(docs, id_column=id_column, **options).where("not kept").select("doc_id").distinct())
-    marked = mark_keys(docs, F.xxhash64(F.col(id_column).cast("long")), groups.select(F.xxhash64("doc_id").alias("key")), "_dropped")
-    dropped = groups.withColumnRenamed("doc_id", id_column)
-    checked = marked.where("_dropped").join(dropped, id_column, "left_anti")
-    return marked.where("not _dropped").select(docs.columns).unionByName(checked.select(docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("doc_id"))
+    marked = mark_keys(rows, F.xxhash64("doc_id"), groups.select(F.xxhash64("doc_id").alias("key")), "_dropped")
+    checked = marked.where("_dropped").join(groups, "doc_id", "left_anti")
+    return marked.where("not _dropped").select("row.*").unionByName(checked.select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -39,7 +39,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     """Render every conversation of `turns` (conv_id, turn, role, text) once for each speaker.
 
     Returns conv_id, speaker, part, n_turns, text and train_spans (start, end) in characters of
-    text. Turns go by number, those without a number last, equal numbers by role and text; a
+    text. Turns go by number, those without a number at the end of the first part, equal numbers by role and text; a
     row that repeats in full counts once. A NULL role speaks as "unknown" and has no view of
     its own; a NULL text is an empty turn. A conversation with only narrators has no view. A
     conversation of more than `part_turns` turn numbers continues in further parts, so no task
@@ -47,7 +47,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     speak. Rows without conv_id belong to no conversation and are left out.
     """
     rows = turns.select("conv_id", "turn", "role", "text").where("conv_id is not null").distinct()
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long")
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long")
     order = F.struct(F.isnull("turn").alias("last"), "turn", "role", "text")
     dialogues = (
         rows.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_list(order)).alias("turns"))

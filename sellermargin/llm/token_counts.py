@@ -53,6 +53,7 @@ class PieceCounter(dict):
         if len(self) > len(self.known) + self.most:
             self.clear()
             self.update(self.known)
+        text = text.replace(SPACE_MARK.encode(), b" ")  # the model takes one for the other
         if b"  " in text or text[0] == 32:
             return sum(self[part[1:]] for part in _PARTS.findall(b" " + text))
         return sum(map(self.__getitem__, text.split(b" ")))
