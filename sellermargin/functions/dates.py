@@ -17,7 +17,7 @@ def to_date(value: dt.date | str) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value).strip()[:10])
+    return dt.datetime.fromisoformat(str(value).strip()).date()
 
 
 def wall_clock(value: dt.date | dt.datetime) -> Column:

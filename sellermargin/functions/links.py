@@ -17,6 +17,7 @@ def order_url(base_url: Column | str, order_id: Column | str, path: str = ORDER_
     """
     base = F.col(base_url) if isinstance(base_url, str) else base_url
     oid = F.col(order_id) if isinstance(order_id, str) else order_id
+    oid = oid.cast("string")
     usable = base.isNotNull() & (base != "") & oid.isNotNull() & (oid != "")
     return F.when(usable, F.concat(base, F.lit(path), oid))
 

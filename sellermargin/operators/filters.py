@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -65,8 +66,7 @@ class Filters:
 
     def key(self) -> str:
         """A readable, stable name for this filter set, used to name stored results."""
-        codes = ",".join(self.marketplaces) if self.marketplaces else "*"
-        return f"{self.start}_{self.end}|{codes}|{self.sku if self.sku is not None else '*'}"
+        return json.dumps([str(self.start), str(self.end), list(self.marketplaces), self.sku])
 
 
 def where_all(df, *predicates: Column | None):

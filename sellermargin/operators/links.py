@@ -2,7 +2,7 @@
 
 The portal of a marketplace is the portals row whose code equals the upper-cased
 marketplace code, so a lower-case code on an order still finds its portal. The
-portal table is small and checked before it is broadcast; the join keeps every row
+small portal table is left for Spark to broadcast by its size; the join keeps every row
 of the other side (a miss gives a NULL link).
 """
 
@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellermargin.functions.links import ORDER_PATH, order_url, portal_code
-from sellermargin.operators.sizing import broadcast_if_small
 
 
 def with_order_links(df: DataFrame, portals: DataFrame, path: str = ORDER_PATH) -> DataFrame:
     """Add ``order_url`` to rows carrying ``marketplace_code`` and ``order_id``."""
-    lookup = broadcast_if_small(portals.select(F.col("code").alias("_portal_code"), F.col("base_url").alias("_base_url")))
+    lookup = portals.select(F.col("code").alias("_portal_code"), F.col("base_url").alias("_base_url"))
     joined = df.join(lookup, portal_code("marketplace_code") == F.col("_portal_code"), "left")
     return joined.withColumn("order_url", order_url(F.col("_base_url"), F.col("order_id"), path)).drop(
         "_portal_code", "_base_url"
@@ -37,7 +36,7 @@ def missing_portal_marketplaces(orders: DataFrame, portals: DataFrame) -> DataFr
     code meets the portal table.
     """
     per_code = orders.groupBy("marketplace_code").agg(F.count(F.lit(1)).alias("order_rows"))
-    lookup = broadcast_if_small(portals.select(F.col("code").alias("_portal_code"), "base_url"))
+    lookup = portals.select(F.col("code").alias("_portal_code"), "base_url")
     joined = per_code.join(lookup, portal_code("marketplace_code") == F.col("_portal_code"), "left")
     reason = (
         F.when(F.col("_portal_code").isNull(), F.lit("no_portal"))

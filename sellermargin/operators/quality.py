@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellermargin.functions import money
-from sellermargin.operators.sizing import broadcast_if_small
 from sellermargin.sources.schemas import LINE_KEY, ORDER_KEY
 
 
@@ -86,7 +85,7 @@ def unknown_marketplace_orders(orders: DataFrame, marketplaces: DataFrame) -> Da
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
     )
-    listed = broadcast_if_small(marketplaces.select(F.col("code").alias("marketplace_code")))
+    listed = marketplaces.select(F.col("code").alias("marketplace_code"))
     return per_code.join(listed, "marketplace_code", "left_anti")
 
 
@@ -175,7 +174,7 @@ def data_quality_summary(orders: DataFrame, lines: DataFrame, refunds: DataFrame
     order_keys = orders.select(*ORDER_KEY).distinct()
     line_keys = lines.select(*LINE_KEY).distinct()
     strict = money.unit_gross_strict()
-    listed = broadcast_if_small(marketplaces.select(F.col("code").alias("marketplace_code")))
+    listed = marketplaces.select(F.col("code").alias("marketplace_code"))
     checks = [
         count_of("orphan_lines", lines.join(order_keys, ORDER_KEY, "left_anti")),
         count_of("orders_without_lines", order_keys.join(_order_keys(lines), ORDER_KEY, "left_anti")),

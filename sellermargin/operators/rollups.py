@@ -18,9 +18,6 @@ from sellermargin.functions.labels import currency_label
 
 METRICS = ["gmv", "refunds", "fees", "contribution"]
 
-# Pivots refuse more distinct marketplace codes than this, like Spark's own pivot.
-MAX_PIVOT_COLUMNS = 10_000
-
 
 def lenient_line_gmv() -> Column:
     return money.line_gmv(F.col("unit_gross_lenient"))
@@ -86,16 +83,13 @@ def headline_totals(daily_rows: DataFrame) -> DataFrame:
 
 
 def present_codes(daily_rows: DataFrame) -> list[str]:
-    """Distinct marketplace codes of a daily result, in binary order (a small, bounded list)."""
+    """Distinct marketplace codes of a daily result, in binary order: the columns of a pivot."""
     rows = (
         daily_rows.select("marketplace_code")
         .distinct()
         .orderBy("marketplace_code")
-        .limit(MAX_PIVOT_COLUMNS + 1)
         .collect()
     )
-    if len(rows) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} marketplace codes to pivot")
     return [row[0] for row in rows]
 
 

@@ -16,6 +16,7 @@ from sellermargin.operators import rollups
 from sellermargin.operators.filters import Filters
 from sellermargin.operators.links import with_order_links
 from sellermargin.plans import reports
+from sellermargin.session import case_sensitive
 from sellermargin.sources import storage
 from sellermargin.sources.tables import SellerTables
 
@@ -44,19 +45,17 @@ def dashboard_filters(
     tables: SellerTables,
     start=None,
     end=None,
-    marketplaces: tuple[str, ...] | None = None,
+    marketplaces: tuple[str, ...] = (),
     sku: str | None = None,
 ) -> Filters | None:
-    """The dashboard's filters with its defaults: the opening window and every listed
-    marketplace. An empty tuple of marketplaces means no filter. None without orders."""
+    """The dashboard's filters, by default over its opening window. No marketplaces means no
+    filter (see `reports.only_listed` for the listed ones). None without orders."""
     if start is None or end is None:
         window = reports.resolve_default_window(tables)
         if window is None:
             return None
         start = window[0] if start is None else start
         end = window[1] if end is None else end
-    if marketplaces is None:
-        marketplaces = reports.listed_codes(tables)
     return Filters(start, end, tuple(marketplaces), sku)
 
 
@@ -69,13 +68,10 @@ def refresh_dashboard(tables: SellerTables, f: Filters, out_root: str, page_size
     daily = spark.read.parquet(f"{folder}/daily_profitability")
     rollups.marketplace_summary(daily).write.parquet(f"{folder}/marketplace_summary")
     rollups.headline_totals(daily).write.parquet(f"{folder}/headline_totals")
-    trend = rollups.contribution_trend(daily)
-    # Spark's writer rejects column names that differ only in case (such as HBX and hbx),
-    # so the trend is stored with numbered columns and a side table of their codes.
-    codes = trend.columns[1:]
-    trend.toDF("day", *[f"code_{i}" for i in range(len(codes))]).write.parquet(f"{folder}/contribution_trend")
-    columns = spark.createDataFrame(list(enumerate(codes)), "position int, marketplace_code string")
-    columns.write.parquet(f"{folder}/contribution_trend_columns")
+    # Marketplace codes that differ only in case are columns of their own.
+    exact = case_sensitive(spark)
+    trend = rollups.contribution_trend(exact.read.parquet(f"{folder}/daily_profitability"))
+    trend.write.parquet(f"{folder}/contribution_trend")
     reports.sku_profitability(tables, f).write.parquet(f"{folder}/sku_profitability")
     ledger_ops.ledger_page(tables, f, 1, page_size).write.parquet(f"{folder}/ledger_first_page")
     storage.commit_entry(spark, f"{out_root.rstrip('/')}/catalog", 0, folder)
@@ -99,11 +95,8 @@ def export_ledger(tables: SellerTables, f: Filters, out_root: str) -> DataFrame:
 
 
 def stored_trend(run: DashboardRun) -> DataFrame:
-    """The stored contribution trend with its marketplace-code column names restored."""
-    spark = run.daily.sparkSession
-    columns = spark.read.parquet(f"{run.folder}/contribution_trend_columns")
-    codes = [row["marketplace_code"] for row in columns.orderBy("position").collect()]
-    return run.report("contribution_trend").orderBy("day").toDF("day", *codes)
+    """The stored contribution trend, a column for each marketplace code."""
+    return case_sensitive(run.daily.sparkSession).read.parquet(f"{run.folder}/contribution_trend").orderBy("day")
 
 
 def ledger_export(tables: SellerTables, f: Filters, page: int = 1, page_size: int = 100) -> DataFrame:

@@ -1,7 +1,7 @@
 """Forecast each marketplace's daily contribution for the coming weeks.
 
 The model is deliberately simple and fully distributed: per marketplace, a straight
-line fitted by least squares to the last ``history_days`` of daily contribution, plus
+line fitted by least squares to daily contribution (all of it, or the last ``history_days``), plus
 a day-of-week offset (the mean residual of each weekday), with a band of
 ``z`` residual standard deviations. The fit is closed-form, so it is a handful of
 grouped sums (count, sum of x, y, xy and x squared), not an iterative solver, and a
@@ -50,7 +50,7 @@ def daily_contribution_series(daily: DataFrame, last_day: dt.date | None = None)
 def forecast_series(
     series: DataFrame,
     horizon_days: int = 28,
-    history_days: int = 182,
+    history_days: int | None = None,
     settle_days: int = 0,
     z: float = 1.96,
 ) -> DataFrame:
@@ -59,7 +59,8 @@ def forecast_series(
     fit_end = F.date_sub(F.col("last_day"), settle_days)
     recent = (
         series.join(last, "marketplace_code")
-        .where((F.col("day") <= fit_end) & (F.col("day") > F.date_sub(fit_end, history_days)))
+        .where(F.col("day") <= fit_end)
+        .where(F.lit(True) if history_days is None else F.col("day") > F.date_sub(fit_end, history_days))
         .withColumn("x", F.datediff("day", "last_day").cast("double"))
         .withColumn("dow", F.dayofweek("day"))
     )
@@ -120,7 +121,7 @@ def forecast_series(
 def contribution_forecast(
     tables: SellerTables,
     horizon_days: int = 28,
-    history_days: int = 182,
+    history_days: int | None = None,
     settle_days: int = 0,
 ) -> DataFrame:
     """Forecast daily contribution per marketplace from its whole history."""

@@ -18,8 +18,10 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellermargin.functions.links import ORDER_PATH
 from sellermargin.operators.filters import Filters
 from sellermargin.plans import reports
+from sellermargin.session import case_sensitive
 from sellermargin.sources.tables import SellerTables, read_parquet_tables
 
 # Default parameters of the scheduled jobs: the 2024 reporting year, two marketplaces
@@ -106,7 +108,7 @@ def daily_empty_selection(spark: SparkSession, tables_dir: str, start=REPORT_STA
 def daily_all_listed_marketplaces(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Daily profitability with every listed marketplace selected (unlisted codes drop)."""
     tables = _tables(spark, tables_dir, lookups=True)
-    return reports.daily_profitability(tables, _filters(start, end, reports.listed_codes(tables)))
+    return reports.daily_profitability(reports.only_listed(tables), _window(start, end))
 
 
 def default_window_daily_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def default_window_daily_profitability(spark: SparkSession, tables_dir: str) ->
     window = reports.resolve_default_window(tables)
     if window is None:
         return reports.daily_profitability(tables, _filters(REPORT_START, REPORT_START)).limit(0)
-    return reports.daily_profitability(tables, _filters(*window, reports.listed_codes(tables)))
+    return reports.daily_profitability(reports.only_listed(tables), _window(*window))
 
 
 def daily_profitability_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,6 +182,7 @@ def contribution_trend(
     spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), sku=None
 ) -> DataFrame:
     """Contribution by day, one column per marketplace present."""
+    spark = case_sensitive(spark)
     return reports.contribution_trend(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku))
 
 
@@ -187,6 +190,7 @@ def contribution_trend_fixed_codes(
     spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, codes=TREND_CODES
 ) -> DataFrame:
     """Contribution by day over a given list of marketplace codes."""
+    spark = case_sensitive(spark)
     return reports.contribution_trend(_tables(spark, tables_dir), _window(start, end), list(codes))
 
 
@@ -295,12 +299,12 @@ def ledger_keyset_page(
     return ledger.ledger_keyset_page(_tables(spark, tables_dir), _filters(start, end, marketplaces, sku), page_size, position)
 
 
-def order_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seller-portal link of every distinct order."""
+def order_links(spark: SparkSession, tables_dir: str, path: str = ORDER_PATH) -> DataFrame:
+    """The seller-portal link of every distinct order; `path` leads from a portal to an order."""
     from sellermargin.operators import links
 
     tables = _tables(spark, tables_dir, lookups=True)
-    return links.order_links(tables.shop_orders, tables.portals)
+    return links.order_links(tables.shop_orders, tables.portals, path)
 
 
 def missing_portal_marketplaces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -568,9 +572,11 @@ def profitability_dashboard_refresh(
     from sellermargin.plans import dashboard
 
     tables = _tables(spark, tables_dir, lookups=True)
-    f = dashboard.dashboard_filters(tables, start, end, marketplaces, sku)
+    f = dashboard.dashboard_filters(tables, start, end, marketplaces or (), sku)
     if f is None:
         return reports.daily_profitability(tables, _window(REPORT_START, REPORT_START)).limit(0)
+    if marketplaces is None:
+        tables = reports.only_listed(tables)
     out = out or _store_root(spark, "dashboards", tables_dir)
     return dashboard.refresh_dashboard(tables, f, out).daily
 
@@ -607,11 +613,16 @@ def streaming_line_refunds(spark: SparkSession, tables_dir: str, state_root: str
     return streams.streaming_line_refunds(spark, tables_dir, state_root)
 
 
-def contribution_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 28, history_days: int = 182) -> DataFrame:
-    """Daily contribution per marketplace forecast for the coming weeks."""
+def contribution_forecast(
+    spark: SparkSession, tables_dir: str, horizon_days: int = 28, history_days: int | None = None, settle_days: int = 60
+) -> DataFrame:
+    """Daily contribution per marketplace forecast for the coming weeks.
+
+    The last `settle_days` still lack refunds and stay out of the fit.
+    """
     from sellermargin.plans import forecast
 
-    return forecast.contribution_forecast(_tables(spark, tables_dir), horizon_days, history_days)
+    return forecast.contribution_forecast(_tables(spark, tables_dir), horizon_days, history_days, settle_days)
 
 
 def streaming_order_ledger(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:

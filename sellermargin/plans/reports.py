@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +53,13 @@ def resolve_default_window(tables: SellerTables, days: int = 30) -> tuple[dt.dat
     return to_date(rows[0]["start_date"]), to_date(rows[0]["end_date"])
 
 
-def listed_codes(tables: SellerTables) -> tuple[str, ...]:
-    """Every code of the marketplace list: the dashboard's default selection."""
-    rows = tables.marketplaces.select("code").orderBy("code").limit(rollups.MAX_PIVOT_COLUMNS + 1).collect()
-    if len(rows) > rollups.MAX_PIVOT_COLUMNS:
-        raise ValueError("marketplace list too long to use as a selection")
-    return tuple(row[0] for row in rows)
+def only_listed(tables: SellerTables) -> SellerTables:
+    """The tables with orders of listed marketplaces alone: the dashboard's default selection.
+
+    An empty marketplace list leaves no orders.
+    """
+    listed = tables.marketplaces.select(F.col("code").alias("marketplace_code"))
+    return replace(tables, shop_orders=tables.shop_orders.join(listed, "marketplace_code", "left_semi"))
 
 
 def daily_profitability(tables: SellerTables, f: Filters) -> DataFrame:

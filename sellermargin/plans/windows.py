@@ -24,9 +24,6 @@ from sellermargin.operators.filters import Filters, where_all
 from sellermargin.sources.schemas import ORDER_KEY
 from sellermargin.sources.tables import SellerTables
 
-# Most windows one multi-window run accepts; each is a row of a broadcast table.
-MAX_WINDOWS = 1_000
-
 
 def monthly_profitability(tables: SellerTables) -> DataFrame:
     """Per marketplace and calendar month, each month its own window.
@@ -74,9 +71,7 @@ def window_comparison(tables: SellerTables, f: Filters) -> DataFrame:
 def _window_table(spark, rows: list[tuple], schema: str) -> DataFrame:
     if not rows:
         raise ValueError("at least one window is needed")
-    if len(rows) > MAX_WINDOWS:
-        raise ValueError(f"at most {MAX_WINDOWS} windows per run, got {len(rows)}")
-    return F.broadcast(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, schema)
 
 
 def refund_window_sensitivity(tables: SellerTables, start: dt.date | str, ends: Sequence[dt.date | str]) -> DataFrame:

@@ -64,3 +64,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/sellermargin/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session beside `spark` with its settings in which column names may differ in case alone."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session

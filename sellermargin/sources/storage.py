@@ -28,7 +28,9 @@ def read_catalog(spark: SparkSession, catalog: str) -> DataFrame:
     """The committed entries of a catalog table (none when it was never written)."""
     try:
         return spark.read.schema(CATALOG_SCHEMA).parquet(catalog)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], CATALOG_SCHEMA)
 
 
@@ -62,6 +64,8 @@ def is_single_file(spark: SparkSession, path: str, schema) -> bool:
     """
     try:
         files = spark.read.schema(schema).parquet(path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("://")[-1])

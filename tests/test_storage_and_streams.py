@@ -65,7 +65,7 @@ def test_dashboard_refresh_writes_every_report(spark, scratch):
 def test_dashboard_defaults(spark):
     tables = golden_tables(spark)
     f = dashboard.dashboard_filters(tables)
-    assert (f.start, f.end, f.marketplaces) == (dt.date(2024, 2, 4), dt.date(2024, 3, 5), ("AAA", "BBB", "CCC"))
+    assert (f.start, f.end, f.marketplaces) == (dt.date(2024, 2, 4), dt.date(2024, 3, 5), ())
     with pytest.raises(ValueError):
         dashboard.dashboard_filters(tables, start=dt.date(2024, 3, 5), end=dt.date(2024, 3, 1))
 
