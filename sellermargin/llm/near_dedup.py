@@ -199,8 +199,16 @@ def near_duplicates(
 
 def _hub_pairs(checked: DataFrame) -> DataFrame:
     """Pairs of each document and the best-linked neighbour of one that it resembles."""
-    both = checked.unionByName(checked.select(F.col("b").alias("a"), F.col("a").alias("b"), "linked"))
-    links = both.where("linked")
+    def turned(pairs: DataFrame) -> DataFrame:
+        return pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+    links = turned(checked.where("linked"))
+    groups = components(checked.where("linked").select("a", "b"))
+    # Documents that links join already need no further comparison.
+    apart = checked.where("not linked").select("a", "b")
+    for end in ("a", "b"):
+        apart = apart.join(groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+    both = turned(apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")))
     degrees = links.groupBy("a").agg(F.count("*").alias("degree"))
     hubs = (
         links.join(degrees.select(F.col("a").alias("b"), "degree"), "b")
