@@ -15,15 +15,26 @@ from sellermargin.session import shared_dir
 #: Bits of a bitmap of keys: 8 MB, which bounds its broadcast.
 BITMAP_BITS = 1 << 26
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The rows of `df`, computed once and kept in the folder that all executors share."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """The rows of `df`, computed once and kept in the folder that all executors share.
+
+    Nothing reads the shuffle files behind stored rows again, so Spark removes them at once.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
 
 
 def batchwise(change: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table]) -> Callable:
