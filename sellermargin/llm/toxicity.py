@@ -4,8 +4,9 @@ Both are interpolated Kneser-Ney models of the letters of words. Each class has
 of long contexts; below them both share one set of backoff counts, so an expression too rare to
 judge is about as likely under either. A word's log-likelihood ratio comes from its letters,
 which also covers new forms of a known stem. Ratios are normalised by length over passages of
-the text: a few toxic sentences stay visible in a long document. A logistic curve, fitted on
-labelled documents that the counts have not seen, turns the passages' ratios into a score.
+the text and over its strongest words: a few toxic sentences stay visible in a long document, and
+so do toxic words that lie apart. A logistic curve turns these ratios into a score. It is fitted on
+labelled documents that the counts have not seen; the counts are then completed with those.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ from sellermargin.llm.words import as_binary, mix
 ORDER, DISCOUNT = 6, 0.75
 #: Words of the passages whose ratios a document is judged by.
 PASSAGES = (1, 4, 16)
+#: Numbers of strongest distinct words whose mean ratio counts too, wherever they stand.
+STRONGEST = (2, 4, 8)
+#: Measures of a text: those, the mean over the whole, and the length.
+MEASURES = len(PASSAGES) + len(STRONGEST) + 2
 
 
 def _windows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,19 +115,22 @@ class TextRatios(dict):
         self.models, self.most = models, most
 
     def measures(self, texts: list[bytes]) -> np.ndarray:
-        """For each text the largest mean ratio over passages of each length, and over the whole."""
+        """For each text the largest mean ratios over passages and distinct words, and over the whole."""
         split = [text.lower().split() for text in texts]
         if len(self) > self.most:
             self.clear()
         new = list(set().union(*split) - self.keys())
         self.update(zip(new, self.models.words([plain(w) for w in new]).tolist(), strict=True))
-        out = np.zeros((len(texts), len(PASSAGES) + 2))
+        out = np.zeros((len(texts), MEASURES))
         for row, words in zip(out, split, strict=True):
             if words:
                 sums = np.concatenate([[0], np.cumsum(np.fromiter(map(self.__getitem__, words), float, len(words)))])
                 for i, n in enumerate(PASSAGES):
                     n = min(n, len(words))
                     row[i] = (sums[n:] - sums[:-n]).max() / n
+                different = set(words)
+                strongest = np.sort(np.fromiter(map(self.__getitem__, different), float, len(different)))[::-1]
+                row[len(PASSAGES) : -2] = [np.maximum(strongest[:n], 0).sum() / n for n in STRONGEST]
                 row[-2] = sums[-1] / len(words)
                 row[-1] = np.log(len(words))
         return out
@@ -166,35 +175,45 @@ class ToxicityModel:
 def train(labelled: DataFrame, documents: int = 2_000) -> ToxicityModel:
     """Learn from text and toxic (0 or 1) of about `documents` rows of each class.
 
-    Three quarters give the letter counts, the rest the curve. Without rows of both classes
-    every text scores 0.
+    The curve is fitted on a quarter of them, with letter counts of the others; the model then
+    gets the counts of all. Without rows of both classes every text scores 0.
     """
     size = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     if not size.get(0) or not size.get(1):
-        return ToxicityModel(LetterModels([], np.zeros(0), np.zeros(0)), np.zeros(len(PASSAGES) + 2), np.append(np.zeros(len(PASSAGES) + 2), -30.0))
+        return ToxicityModel(LetterModels([], np.zeros(0), np.zeros(0)), np.zeros(MEASURES), np.append(np.zeros(MEASURES), -30.0))
     every = F.when(F.col("toxic") == 1, max(1, size[1] // documents)).otherwise(max(1, size[0] // documents))
     mark = F.xxhash64("text")
     sample = labelled.where(F.pmod(mark, every) == 0).withColumn("part", F.pmod(F.xxhash64(mark), F.lit(4)))
 
+    kinds = ["ordinary", "toxic", "late_ordinary", "late_toxic"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: tuple[Counter, Counter] = Counter(), Counter()
-            for toxic, text in zip(batch.column("toxic").to_pylist(), as_binary(batch.column("text")), strict=True):
-                counts[toxic].update(plain(w) for w in text.as_py().lower().split())
-            words = list(counts[0].keys() | counts[1].keys())
+            counts = [Counter() for _ in kinds]
+            for kind, text in zip(batch.column("kind").to_pylist(), as_binary(batch.column("text")), strict=True):
+                counts[kind].update(plain(w) for w in text.as_py().lower().split())
+            words = list(set().union(*counts))
             columns = [pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "ordinary", "toxic"])
+            yield pa.RecordBatch.from_arrays(columns, ["word", *kinds])
 
+    kind = F.col("toxic").cast("int") + F.when(F.col("part") == 0, 2).otherwise(0)
     counted = (
-        sample.where("part > 0").select(F.col("toxic").cast("int").alias("toxic"), "text")
-        .mapInArrow(count, "word string, ordinary long, toxic long")
-        .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).orderBy("word").toPandas()
+        sample.select(kind.alias("kind"), "text")
+        .mapInArrow(count, "word string, " + ", ".join(f"{k} long" for k in kinds))
+        .groupBy("word").agg(*(F.sum(k).alias(k) for k in kinds)).orderBy("word").toPandas()
     )
-    with np.errstate(over="ignore"):
-        models = LetterModels(counted["word"].tolist(), counted["toxic"].to_numpy(), counted["ordinary"].to_numpy())
-    rest = measured(sample.where("part = 0"), models, ["toxic"]).toPandas()
-    x, y = np.array(rest["_measures"].tolist()).reshape(len(rest), -1), rest["toxic"].to_numpy(float)
-    return ToxicityModel(models, *fit_curve(x, y)) if len(rest) else ToxicityModel(models, np.zeros(len(PASSAGES) + 2), np.append(np.eye(len(PASSAGES) + 2)[1], 0.0))
+
+    def models(words: pd.DataFrame, toxic: pd.Series, ordinary: pd.Series) -> LetterModels:
+        with np.errstate(over="ignore"):
+            return LetterModels(words["word"].tolist(), toxic.to_numpy(), ordinary.to_numpy())
+
+    first = counted[counted["toxic"] + counted["ordinary"] > 0]
+    rest = measured(sample.where("part = 0"), models(first, first["toxic"], first["ordinary"]), ["toxic"]).toPandas()
+    curve = np.zeros(MEASURES), np.append(np.eye(MEASURES)[1], 0.0)
+    if len(rest):
+        curve = fit_curve(np.array(rest["_measures"].tolist()), rest["toxic"].to_numpy(float))
+    every_word = models(counted, counted["toxic"] + counted["late_toxic"], counted["ordinary"] + counted["late_ordinary"])
+    return ToxicityModel(every_word, *curve)
 
 
 def measured(docs: DataFrame, models: LetterModels, keep: list[str]) -> DataFrame:
