@@ -34,23 +34,26 @@ STRONGEST = (2, 4, 8)
 MEASURES = len(PASSAGES) + len(STRONGEST) + 2
 
 
-def _windows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each letter of the words (and an end mark): fingerprints of it with its last n - 1
-    letters for n up to ORDER, of those letters alone, and the number of its word."""
+def _windows(words: list[str]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """The word number of each letter of the words (and an end mark), and for n from 1 to ORDER
+    the fingerprints of each letter with its last n - 1 letters, and of those letters alone."""
     text = np.frombuffer("".join(f"\x02{w}\x03" for w in words).encode("utf-32-le", "replace"), np.uint32)
-    word = np.cumsum(text == 2) - 1
-    start = np.flatnonzero(text == 2)[word]
     at = np.flatnonzero(text != 2)
-    codes = text.astype(np.uint64)
-    grams = np.zeros((ORDER + 1, len(at)), np.uint64)
-    contexts = np.zeros((ORDER + 1, len(at)), np.uint64)
-    for n in range(1, ORDER + 1):
-        # Before the start of the word there is nothing more to know: the context stays as it is.
-        reach = at - n + 1 >= start[at]
-        letter = codes[np.maximum(at - n + 1, 0)] * np.uint64(0x9E3779B97F4A7C15)
-        grams[n] = np.where(reach, mix(grams[n - 1] + letter), grams[n - 1])
-        contexts[n] = contexts[n - 1] if n == 1 else np.where(reach, mix(contexts[n - 1] + letter), contexts[n - 1])
-    return grams, contexts, word[at]
+    word = np.cumsum(text == 2, dtype=np.int32)[at] - 1
+    before = at - np.flatnonzero(text == 2)[word]
+
+    def levels() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        gram, context = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+        for n in range(1, ORDER + 1):
+            # Before the start of the word there is nothing more to know: the context stays as it is.
+            reach = before >= n - 1
+            letter = text[np.maximum(at - n + 1, 0)].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            gram = np.where(reach, mix(gram + letter), gram)
+            if n > 1:
+                context = np.where(reach, mix(context + letter), context)
+            yield gram, context
+
+    return word, levels()
 
 
 def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,25 +66,27 @@ class LetterModels:
 
     def __init__(self, words: list[str], toxic: np.ndarray, ordinary: np.ndarray):
         """Counts of each word in the texts of the two classes."""
-        grams, contexts, word = _windows(words)
-        shared = np.full(grams.shape[1], 1 / max(1, len(np.unique(grams[1]))))
-        for n in range(1, ORDER):
+        word, levels = _windows(words)
+        shared = np.full(len(word), 1 / (1 + len(set().union(*words))))
+        grams, contexts = next(levels)
+        for longer, longer_contexts in levels:
             # Backoff counts: in how many longer sequences a sequence ends, over both classes.
-            longer, first = np.unique(grams[n + 1], return_index=True)
-            _, gram, kinds = _sums(grams[n], np.isin(np.arange(len(word)), first).astype(float))
-            once = np.zeros(len(word))
-            once[np.unique(grams[n], return_index=True)[1]] = 1
-            _, context, total = _sums(contexts[n], np.isin(np.arange(len(word)), first).astype(float))
+            ends, once = np.zeros(len(word)), np.zeros(len(word))
+            ends[np.unique(longer, return_index=True)[1]] = 1
+            once[np.unique(grams, return_index=True)[1]] = 1
+            _, gram, kinds = _sums(grams, ends)
+            _, context, total = _sums(contexts, ends)
             follow = np.bincount(context, once, len(total))
             kept = np.maximum(kinds[gram] - DISCOUNT, 0) + DISCOUNT * follow[context] * shared
             shared = np.where(total[context] > 0, kept / np.maximum(total[context], 1), shared)
-        self.grams, first = np.unique(grams[ORDER], return_index=True)
-        self.contexts, first_context = np.unique(contexts[ORDER], return_index=True)
+            grams, contexts = longer, longer_contexts
+        self.grams, first = np.unique(grams, return_index=True)
+        self.contexts = np.unique(contexts)
         likely, rest = [], []
         for counts in (toxic, ordinary):
             weights = counts[word].astype(float)
-            _, gram, n = _sums(grams[ORDER], weights)
-            _, context, total = _sums(contexts[ORDER], weights)
+            _, gram, n = _sums(grams, weights)
+            _, context, total = _sums(contexts, weights)
             seen = np.zeros(len(word))
             seen[first] = n > 0
             follow = np.bincount(context, seen, len(total))
@@ -96,13 +101,14 @@ class LetterModels:
         """The log-likelihood ratio of each word."""
         if not len(self.grams) or not words:
             return np.zeros(len(words), np.float32)
-        grams, contexts, word = _windows(words)
+        word, levels = _windows(words)
+        *_, (grams, contexts) = levels
         values = np.zeros(len(word), np.float32)
-        at = np.minimum(np.searchsorted(self.contexts, contexts[ORDER]), len(self.contexts) - 1)
-        known = self.contexts[at] == contexts[ORDER]
+        at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
+        known = self.contexts[at] == contexts
         values[known] = self.back[at[known]]
-        at = np.minimum(np.searchsorted(self.grams, grams[ORDER]), len(self.grams) - 1)
-        known = self.grams[at] == grams[ORDER]
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        known = self.grams[at] == grams
         values[known] = self.ratio[at[known]]
         return np.bincount(word, values, len(words)).astype(np.float32)
 
@@ -200,7 +206,7 @@ def train(labelled: DataFrame, documents: int = 2_000) -> ToxicityModel:
     counted = (
         sample.select(kind.alias("kind"), "text")
         .mapInArrow(count, "word string, " + ", ".join(f"{k} long" for k in kinds))
-        .groupBy("word").agg(*(F.sum(k).alias(k) for k in kinds)).orderBy("word").toPandas()
+        .groupBy("word").agg(*(F.sum(k).alias(k) for k in kinds)).orderBy("word").toArrow().to_pandas()
     )
 
     def models(words: pd.DataFrame, toxic: pd.Series, ordinary: pd.Series) -> LetterModels:
