@@ -16,18 +16,20 @@ def components(links: DataFrame) -> DataFrame:
     smallest ids in a number of rounds that grows with the logarithm of a component's size.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct())
-    known = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        large = large.where("u <> v")
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
         edges = stored(small.where("u <> v").distinct())
-        state = edges.agg(F.count("*"), F.sum("v"), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
-        if state == known:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
-            )
-        known = state
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    )
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every id has one smaller neighbour and no larger one, or larger ones alone."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("up")).unionByName(edges.select(F.col("v").alias("id"), F.lit(0).alias("up")))
+    open_ids = ends.groupBy("id").agg(F.sum("up").alias("up"), F.count("*").alias("links")).where("up > 0 and links > 1")
+    return open_ids.count() == 0

@@ -181,10 +181,13 @@ def near_duplicates(
         return stored(both.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long, linked boolean"))
 
     checked = confirmed(candidates)
-    for _ in range(ROUNDS):
-        more = _hub_pairs(checked)
-        checked = checked.unionByName(confirmed(more.join(checked, ["a", "b"], "left_anti")))
     found = components(checked.where("linked").select("a", "b"))
+    for _ in range(ROUNDS):
+        more = confirmed(_hub_pairs(checked, found).join(checked, ["a", "b"], "left_anti"))
+        checked = checked.unionByName(more)
+        # Groups found so far are stars already; only new links have to be worked in.
+        links = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        found = components(links.unionByName(more.where("linked").select("a", "b")))
     grouped = members.join(found.withColumnRenamed("id", "class_id"), "class_id", "left").groupBy("id").agg(
         F.min(F.coalesce("component", "class_id")).alias("component_id")
     )
@@ -197,13 +200,12 @@ def near_duplicates(
     )
 
 
-def _hub_pairs(checked: DataFrame) -> DataFrame:
+def _hub_pairs(checked: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of each document and the best-linked neighbour of one that it resembles."""
     def turned(pairs: DataFrame) -> DataFrame:
         return pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
     links = turned(checked.where("linked"))
-    groups = components(checked.where("linked").select("a", "b"))
     # Documents that links join already need no further comparison.
     apart = checked.where("not linked").select("a", "b")
     for end in ("a", "b"):

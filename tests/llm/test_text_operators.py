@@ -105,6 +105,21 @@ def test_near_copies(docs, size):
     assert near_dedup.drop_near_copies(docs, shingle_words=size).columns == docs.columns
 
 
+def test_components_of_chains_and_stars(spark):
+    from sellermargin.llm.components import components
+
+    draw = random.Random(3)
+    links = [(i, i + 1) for i in range(100, 140)] + [(200 + i, 200) for i in range(30)] + [(7, 7), (3, 9), (9, 3)]
+    links += [(draw.randrange(300, 400), draw.randrange(300, 400)) for _ in range(60)]
+    least = {i: i for link in links for i in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    linked = {i for a, b in links if a != b for i in (a, b)}
+    assert sorted(map(tuple, found)) == [(i, least[i]) for i in sorted(linked)]
+
+
 def test_token_counts(docs):
     from sentencepiece import SentencePieceProcessor
 
