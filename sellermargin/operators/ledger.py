@@ -5,23 +5,26 @@ tax), so its rows need not add up to the reports. It is sorted newest first: day
 order id and line id descending with NULLs first, then marketplace ascending; the
 remaining columns break what ties are left, so pages are stable.
 
-Paging strategies by depth:
+Ways to page:
 
-* shallow pages: ``orderBy().offset().limit()``, which Spark runs as a per-task top-k
-  merged in one task (cheap while offset + size is small);
-* deep pages and full numbering: distributed row numbers (``number_rows``);
+* a page by number: rows are counted per day first, without refunds, and only the days that
+  the page covers are joined and numbered, so every depth costs about the same;
+* full numbering: distributed row numbers (``number_rows``);
 * reading onward from a position: keyset paging, a filter plus a top-k.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellermargin.functions import money
+from sellermargin.functions.dates import day_of, in_days, to_date, wall_clock
 from sellermargin.operators.facts import line_facts, select_lines, select_orders
 from sellermargin.operators.filters import Filters
 from sellermargin.operators.numbering import number_rows
@@ -40,10 +43,6 @@ LEDGER_COLUMNS = [
     "fees",
 ]
 
-# Above this offset + page size, a page is cut from distributed row numbers instead
-# of a top-k that would hold offset + size rows in every task.
-TOP_K_ROWS = 100_000
-
 
 def ledger_order() -> list[Column]:
     """Newest first on the four ledger keys, then the other columns as tie-breakers."""
@@ -76,21 +75,28 @@ def order_ledger(tables, f: Filters | None) -> DataFrame:
     return ledger_from_facts(line_facts(tables, f))
 
 
-def ledger_row_count(tables, f: Filters | None) -> DataFrame:
-    """One row: the number of ledger rows before paging. Refunds never change it.
+def ledger_day_counts(tables, f: Filters | None) -> DataFrame:
+    """Ledger rows per day before paging. Refunds never change them.
 
     The number of (line, order row) pairs is, per order key, the lines times the order
     rows. Both are counted per key first (partial aggregation collapses a hot key or a
-    pile of copies in every task), so the join sees one row per key on each side.
+    pile of copies in every task), so the join sees one row per key and day.
     """
-    orders = select_orders(tables.shop_orders, f).groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("order_rows"))
+    orders = select_orders(tables.shop_orders, f).groupBy(*ORDER_KEY, day_of("created_at").alias("day"))
     lines = select_lines(tables.order_lines, f).groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("line_rows"))
-    pairs = lines.join(orders, ORDER_KEY).select((F.col("line_rows") * F.col("order_rows")).alias("pairs"))
-    return pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("total_count"))
+    pairs = lines.join(orders.agg(F.count(F.lit(1)).alias("order_rows")), ORDER_KEY)
+    return pairs.groupBy("day").agg(F.sum(F.col("line_rows") * F.col("order_rows")).alias("row_count"))
+
+
+def ledger_row_count(tables, f: Filters | None) -> DataFrame:
+    """One row: the number of ledger rows before paging."""
+    return ledger_day_counts(tables, f).agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("total_count"))
 
 
-def count_ledger_rows(tables, f: Filters | None) -> int:
-    return int(ledger_row_count(tables, f).collect()[0]["total_count"])
+def rows_by_day(tables, f: Filters | None) -> list[tuple[dt.date | None, int]]:
+    """Days and their ledger rows in ledger order; one entry per calendar day at most."""
+    counts = ledger_day_counts(tables, f).orderBy(F.col("day").desc_nulls_first()).collect()
+    return [(row["day"], row["row_count"]) for row in counts]
 
 
 def check_page_size(page_size: int) -> int:
@@ -123,32 +129,48 @@ def number_ledger(ledger: DataFrame, page_size: int | None = None) -> DataFrame:
     return numbered
 
 
-def slice_ledger(ledger: DataFrame, offset: int, size: int) -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + size`` of the ledger order."""
-    if offset + size <= TOP_K_ROWS:
-        return ledger.orderBy(*ledger_order()).offset(offset).limit(size)
-    numbered = number_rows(ledger, ledger_order())
+def slice_ledger(tables, f: Filters | None, days: list[tuple[dt.date | None, int]], offset: int, size: int) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + size`` of the ledger order.
+
+    ``days`` are the rows by day. Orders of other days than those of the slice are left
+    out by the scan; refunds keep the whole window.
+    """
+    covered, first, before = [], 0, 0
+    for day, rows in days:
+        if before < offset + size and before + rows > offset:
+            first = first if covered else before
+            covered.append(day)
+        before += rows
+    if not covered:
+        return order_ledger(tables, f).limit(0)
+    dated = [day for day in covered if day is not None]
+    created = F.col("created_at")
+    within = in_days(created, min(dated), max(dated)) if dated else F.lit(False)
+    if None in covered:
+        within = within | created.isNull()
+    ledger = order_ledger(replace(tables, shop_orders=tables.shop_orders.where(within)), f)
+    number = F.col("row_number")
     return (
-        numbered.where((F.col("row_number") > offset) & (F.col("row_number") <= offset + size))
+        number_rows(ledger, ledger_order())
+        .where((number > offset - first) & (number <= offset - first + size))
         .orderBy("row_number")
         .drop("row_number")
     )
 
 
-def ledger_page(tables, f: Filters | None, page: int = 1, page_size: int = 100, total: int | None = None) -> DataFrame:
+def ledger_page(
+    tables, f: Filters | None, page: int = 1, page_size: int = 100, days: list[tuple[dt.date | None, int]] | None = None
+) -> DataFrame:
     """One page of the ledger, newest first, each row carrying the unpaged row count.
 
-    A page below 1 becomes 1; a page past the end has no rows. The count is taken first
-    with a join-only query, so the page itself is a plain top-k.
+    A page below 1 becomes 1; a page past the end has no rows. ``days`` are the rows by
+    day where the caller has them already.
     """
     size = check_page_size(page_size)
     page = max(1, int(page))
-    if total is None:
-        total = count_ledger_rows(tables, f)
-    ledger = order_ledger(tables, f)
-    offset = (page - 1) * size
-    rows = ledger.limit(0) if offset >= total else slice_ledger(ledger, offset, size)
-    return rows.withColumn("total_count", F.lit(total).cast("bigint"))
+    days = rows_by_day(tables, f) if days is None else days
+    rows = slice_ledger(tables, f, days, (page - 1) * size, size)
+    return rows.withColumn("total_count", F.lit(sum(n for _, n in days)).cast("bigint"))
 
 
 def ledger_page_clamped(tables, f: Filters | None, page: int = 1, page_size: int = 100) -> DataFrame:
@@ -159,12 +181,13 @@ def ledger_page_clamped(tables, f: Filters | None, page: int = 1, page_size: int
     """
     size = check_page_size(page_size)
     page = max(1, int(page))
-    total = count_ledger_rows(tables, f)
+    days = rows_by_day(tables, f)
+    total = sum(n for _, n in days)
     if (page - 1) * size < total:
         pages = max(1, -(-total // size))
     else:
         page, pages = 1, 1
-    rows = ledger_page(tables, f, page, size, total=total)
+    rows = ledger_page(tables, f, page, size, days)
     return rows.withColumn("page", F.lit(page).cast("bigint")).withColumn("max_page", F.lit(pages).cast("bigint"))
 
 
@@ -216,6 +239,10 @@ def ledger_keyset_page(
     ledger, so reading deep never costs more than reading the first page.
     """
     size = check_page_size(page_size)
+    if position is not None and position[0] is not None:
+        # No later day can follow the position, so the scan leaves those orders out.
+        until = F.col("created_at") < wall_clock(to_date(position[0]) + dt.timedelta(days=1))
+        tables = replace(tables, shop_orders=tables.shop_orders.where(until))
     ledger = order_ledger(tables, f)
     if position is not None:
         ledger = ledger.where(after_position(position))

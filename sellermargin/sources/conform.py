@@ -25,6 +25,10 @@ from pyspark.sql.types import (
 from pyspark.errors import AnalysisException
 
 
+# Text of a time that a zone or an offset follows.
+ZONED_TEXT = r"\d[T ]\s*\d{1,2}(:\d{1,2}){0,2}(\.\d*)?\s*[A-Za-z+-]"
+
+
 class SchemaError(ValueError):
     """A source does not match the declared schema of its table."""
 
@@ -40,6 +44,9 @@ def _checked_cast(source: Column, source_type: DataType, target: DataType, label
     elif isinstance(target, TimestampNTZType) and isinstance(source_type, TimestampType):
         # A zoned instant becomes wall-clock time in the session's zone.
         return source.cast(target)
+    elif isinstance(target, TimestampNTZType) and isinstance(source_type, StringType):
+        # The cast would drop the zone and keep another time than the text means.
+        lost = source.isNotNull() & (cast.isNull() | source.rlike(ZONED_TEXT))
     else:
         lost = source.isNotNull() & cast.isNull()
     message = F.lit(f"{label}: value not representable as {target.simpleString()}: ")

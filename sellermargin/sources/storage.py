@@ -15,6 +15,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sellermargin.sources.conform import SchemaError
 
 CATALOG_SCHEMA = "entry long, folder string, written_ms long"
 
@@ -69,3 +72,16 @@ def is_single_file(spark: SparkSession, path: str, schema) -> bool:
             raise
         return False
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("://")[-1])
+
+
+def check_columns(spark: SparkSession, path: str, schema: StructType, table: str) -> None:
+    """Fail when the Parquet files at ``path``, if there are any, lack a column of ``schema``."""
+    try:
+        present = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return
+    missing = [name for name in schema.names if name not in present]
+    if missing:
+        raise SchemaError(f"{table}: missing columns {', '.join(missing)}")

@@ -46,11 +46,15 @@ from sellermargin.streaming.store import (
 
 
 def table_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
-    """One seller table below ``source`` as a stream with its declared schema."""
+    """One seller table below ``source`` as a stream with its declared schema.
+
+    Files already there must have its columns; a missing one would read as NULL.
+    """
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     path = table_path(source, table)
+    storage.check_columns(spark, path, schemas.TABLE_SCHEMAS[table], table)
     if not storage.is_single_file(spark, path, schemas.TABLE_SCHEMAS[table]):
         return reader.parquet(path)
     # A table stored as one file: stream its folder, admitting only that file name.

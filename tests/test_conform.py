@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sellermargin.sources import schemas
 from sellermargin.sources.conform import SchemaError, check_unique, conform
 from sellermargin.sources.tables import read_lookups, read_table
+from sellermargin.streaming.streams import table_stream
 
 
 def test_declared_types_pass_and_extra_columns_drop(spark):
@@ -58,6 +59,22 @@ def test_lossy_values_fail_when_read(spark):
         text.collect()
 
 
+@pytest.mark.parametrize("text", ["2024-01-01 00:00:00+05:00", "2024-01-01T10:00Z", "2024-01-01 10:00:00.5 Europe/London"])
+def test_zoned_text_is_no_wall_clock_time(spark, text):
+    columns = "order_id string, marketplace_code string, created_at string"
+    out = conform(spark.createDataFrame([("O1", "AAA", text)], columns), schemas.SHOP_ORDERS, "shop_orders")
+    with pytest.raises(Exception, match="shop_orders.created_at"):
+        out.collect()
+    plain = conform(spark.createDataFrame([("O1", "AAA", text[:10])], columns), schemas.SHOP_ORDERS, "shop_orders")
+    assert plain.collect()[0]["created_at"] == dt.datetime(2024, 1, 1)
+
+
+def test_stream_of_files_without_a_column_fails(spark, tmp_path):
+    spark.createDataFrame([("O1", "AAA")], "order_id string, marketplace_code string").write.parquet(f"{tmp_path}/shop_orders.parquet")
+    with pytest.raises(SchemaError, match="created_at"):
+        table_stream(spark, str(tmp_path), "shop_orders")
+
+
 def test_integral_ids_stay_integral(spark):
     raw = spark.createDataFrame(
         [(12, "AAA", dt.datetime(2024, 1, 1))], "order_id bigint, marketplace_code string, created_at timestamp_ntz"

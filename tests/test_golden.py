@@ -212,8 +212,9 @@ def test_split_refund_changes_nothing(spark, window):
     assert rows_of(reports.daily_profitability(golden_tables(spark, refunds=split), window)) == base
 
 
-def test_deep_pages_use_row_numbers_and_agree(tables, window, monkeypatch):
-    shallow = [rows_of(ledger.ledger_page(tables, window, page=p, page_size=4)) for p in (1, 2, 3)]
-    monkeypatch.setattr(ledger, "TOP_K_ROWS", 0)
-    deep = [rows_of(ledger.ledger_page(tables, window, page=p, page_size=4)) for p in (1, 2, 3)]
-    assert deep == shallow
+def test_pages_are_slices_of_the_sorted_ledger(tables, window):
+    whole = rows_of(ledger.order_ledger(tables, window).orderBy(*ledger.ledger_order()))
+    for page, size in ((1, 3), (2, 3), (3, 3), (2, 5), (1, 100)):
+        rows = rows_of(ledger.ledger_page(tables, window, page=page, page_size=size))
+        assert [r[:-1] for r in rows] == whole[(page - 1) * size : page * size]
+        assert {r[-1] for r in rows} <= {len(whole)}
