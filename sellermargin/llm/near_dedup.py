@@ -5,7 +5,12 @@ sequence of hashes. In such an order the documents next to each other share the
 prefix, however deep that is where they stand: crowded regions are told apart by deeper
 prefixes, sparse ones by short ones. Neighbours become candidates, and every link is confirmed
 on the full sets. In groups of many copies a document can resemble the original alone; further
-rounds compare each document with the best-linked neighbours of its neighbours.
+rounds compare each document with the best-linked neighbours of its neighbours, until a round
+finds no link.
+
+That joins nearly all groups cheaply. An exact join then finds the links between groups that are
+left: two sets that overlap enough have one of their rarest shingles in common, so documents of
+different groups are compared whenever they share one of those.
 """
 
 from __future__ import annotations
@@ -27,7 +32,10 @@ HASHES, TREES, DEPTH, SHARED = 128, 24, 16, 4
 BYTES = 2
 #: Documents after each in a tree's order that it is compared with.
 NEIGHBOURS = 2
-ROUNDS = 2
+#: Counters that tell rare shingles from common ones, in chunks; several shingles may share one.
+COUNTERS, CHUNK = 1 << 22, 1 << 16
+#: Documents with the same rare shingle that one task compares others with.
+BLOCK = 1_000
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -106,6 +114,94 @@ def _neighbours(percent: int):
     return run
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _shingle_counts(rows: DataFrame, size: int) -> np.ndarray:
+    """How many texts have the shingles of each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                for shingles in _sets(as_binary(batch.column("text")), size):
+                    np.add.at(counts, _counter(shingles), 1)
+        for chunk, part in enumerate(counts.reshape(-1, CHUNK)):
+            used = np.flatnonzero(part)
+            if len(used):
+                columns = [[chunk], [used.astype(np.uint16).tobytes()], [part[used].tobytes()]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "used", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, used, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums.setdefault(chunk, np.zeros(CHUNK, np.int64))[np.frombuffer(used, np.uint16)] += np.frombuffer(counts, np.int64)
+        for chunk, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()])], ["chunk", "counts"])
+
+    parts = rows.select("text").mapInArrow(count, "chunk long, used binary, counts binary")
+    totals = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint32)
+    for row in parts.repartition("chunk").mapInArrow(add, "chunk long, counts binary").collect():
+        totals[row["chunk"]] = np.frombuffer(row["counts"], np.uint32)
+    return totals.ravel()
+
+
+def _rarest(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """id, n_shingles and the rarest shingles of each text.
+
+    They are so many that two sets that overlap by `percent` have one of them in common. That holds
+    for any order of the shingles that is the same for all texts; rare ones first makes few pairs.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(_shingle_counts(rows, size))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes, rarest = [], []
+        for shingles in _sets(as_binary(batch.column("text")), size):
+            n = len(shingles)
+            order = np.argsort(shared.value[_counter(shingles)], kind="stable")
+            sizes.append(n)
+            rarest.append(shingles[order[: n + 1 + -percent * n // 100]].view(np.int64) if n else [])
+        return pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))], ["id", "n_shingles", "rarest"]
+        )
+
+    return rows.mapInArrow(batchwise(run), "id long, n_shingles long, rarest array<long>")
+
+
+def _pairs_apart(rarest: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ids of different groups that share one of their rarest shingles."""
+    grouped = stored(
+        rarest.join(groups, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"), "rarest")
+    )
+    held = grouped.select("id", "n_shingles", "component", F.posexplode("rarest").alias("place", "shingle"))
+    between = stored(
+        held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+    )
+    held = mark_keys(held, F.col("shingle"), between, "_between").where("_between").drop("_between")
+    held = stored(held.join(between, "shingle"))
+    # Of two documents of different groups, one at least is outside the shingle's largest group.
+    sizes = held.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"), F.ceil(F.sum("size") / BLOCK).alias("blocks")
+    )
+    held = held.join(sizes, "shingle")
+    # A common shingle's documents are split into blocks, each compared in its own task.
+    outside = held.where("component <> largest").select(
+        "shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        F.col("id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("group_a"), F.col("place").alias("place_a"),
+    )
+    others = held.select(
+        "shingle", F.pmod(F.xxhash64("id"), "blocks").alias("block"),
+        F.col("id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("group_b"), F.col("place").alias("place_b"),
+    )
+    # The first shingle that two sets share must leave enough others after it in both.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    near = (F.col("group_a") != F.col("group_b")) & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b")))
+    pairs = outside.join(others, ["shingle", "block"]).where(near)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _confirm(percent: int):
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         linked = []
@@ -166,13 +262,14 @@ def near_duplicates(
         found = [s.tobytes() for s in _sets(as_binary(batch.column("text")), shingle_words)]
         return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    compared = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Few documents have candidates; only texts of those move.
-    marked = mark_keys(rows, F.xxhash64("id"), compared.select(F.xxhash64("id").alias("key")), "_compared")
-    texts = marked.where("_compared").groupBy("id").agg(F.max("text").alias("text")).join(compared, "id")
-    sets = stored(texts.select("id", "text").mapInArrow(batchwise(shingles), "id long, shingles binary"))
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # Few documents have candidates; only texts of those move.
+        marked = mark_keys(rows, F.xxhash64("id"), compared.select(F.xxhash64("id").alias("key")), "_compared")
+        texts = marked.where("_compared").groupBy("id").agg(F.max("text").alias("text")).join(compared, "id")
+        return stored(texts.select("id", "text").mapInArrow(batchwise(shingles), "id long, shingles binary"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = stored(pairs)
         asked = pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key"))
         needed = mark_keys(sets, F.xxhash64("id"), asked, "_needed").where("_needed")
@@ -180,14 +277,23 @@ def near_duplicates(
         both = first.join(needed.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
         return stored(both.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long, linked boolean"))
 
-    checked = confirmed(candidates)
-    found = components(checked.where("linked").select("a", "b"))
-    for _ in range(ROUNDS):
-        more = confirmed(_hub_pairs(checked, found).join(checked, ["a", "b"], "left_anti"))
-        checked = checked.unionByName(more)
+    def joined(found: DataFrame, more: DataFrame) -> DataFrame:
         # Groups found so far are stars already; only new links have to be worked in.
         links = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        found = components(links.unionByName(more.where("linked").select("a", "b")))
+        return components(links.unionByName(more.where("linked").select("a", "b")))
+
+    sets = sets_of(candidates)
+    checked = confirmed(candidates, sets)
+    found = components(checked.where("linked").select("a", "b"))
+    while True:
+        more = confirmed(_hub_pairs(checked, found).join(checked, ["a", "b"], "left_anti"), sets)
+        if more.where("linked").isEmpty():
+            break
+        checked = checked.unionByName(more)
+        found = joined(found, more)
+    single = _rarest(rows.where("id is not null"), shingle_words, percent).join(classes.select(F.col("class_id").alias("id")), "id")
+    left = stored(_pairs_apart(single, found, percent).join(checked, ["a", "b"], "left_anti"))
+    found = joined(found, confirmed(left, sets_of(left)))
     grouped = members.join(found.withColumnRenamed("id", "class_id"), "class_id", "left").groupBy("id").agg(
         F.min(F.coalesce("component", "class_id")).alias("component_id")
     )

@@ -105,6 +105,20 @@ def test_near_copies(docs, size):
     assert near_dedup.drop_near_copies(docs, shingle_words=size).columns == docs.columns
 
 
+def test_copies_that_resemble_their_original_alone(spark, monkeypatch):
+    # With a single tree and no hubs the search misses most links; none may be lost for that.
+    monkeypatch.setattr(near_dedup, "TREES", 1)
+    monkeypatch.setattr(near_dedup, "_hub_pairs", lambda checked, groups: checked.select("a", "b").limit(0))
+    monkeypatch.setattr(near_dedup, "BLOCK", 50, raising=False)
+    draw, original = random.Random(4), [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 400):
+        changed = set(draw.sample(range(200), 20))
+        rows.append((i, " ".join(f"c{i}x{n}" if n in changed else w for n, w in enumerate(original))))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1).collect()
+    assert len(found) == 400 and {r.component_id for r in found} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     from sellermargin.llm.components import components
 
