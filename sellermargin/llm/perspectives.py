@@ -43,8 +43,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     row that repeats in full counts once. A NULL role speaks as "unknown" and has no view of
     its own; a NULL text is an empty turn. A conversation with only narrators has no view. A
     conversation of more than `part_turns` turn numbers continues in further parts, so no task
-    ever holds a conversation without bound; a speaker has a row for each part in which they
-    speak. Rows without conv_id belong to no conversation and are left out.
+    ever holds a conversation without bound; every speaker of the conversation has a row for each
+    part, without train_spans where they are silent. Rows without conv_id belong to no conversation and are left out.
     """
     rows = turns.select("conv_id", "turn", "role", "text").where("conv_id is not null").distinct()
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long")
@@ -53,15 +53,18 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         rows.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_list(order)).alias("turns"))
         .select("conv_id", "part", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
     )
+    speakers = rows.where(F.col("role").isNotNull() & ~F.col("role").isin(*NARRATORS)).select("conv_id", F.col("role").alias("speaker")).distinct()
+    # Only the numbers of the parts meet the speakers here, so a long conversation's texts stay spread.
+    asked = rows.select("conv_id", part.alias("part")).distinct().join(speakers, "conv_id")
+    dialogues = dialogues.join(asked, ["conv_id", "part"]).select("conv_id", "part", "speaker", "roles", "texts")
 
     def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for conv, number, roles, texts in batch.itertuples(index=False):
-                for speaker in sorted({r for r in roles if r is not None and r not in NARRATORS}):
-                    text, spans = render(list(zip(roles, texts, strict=True)), speaker)
-                    spans = [{"start": a, "end": b} for a, b in spans]
-                    out.append((conv, speaker, number, len(roles), text, spans))
+            for conv, number, speaker, roles, texts in batch.itertuples(index=False):
+                text, spans = render(list(zip(roles, texts, strict=True)), speaker)
+                spans = [{"start": a, "end": b} for a, b in spans]
+                out.append((conv, speaker, number, len(roles), text, spans))
             yield pd.DataFrame(out, columns=["conv_id", "speaker", "part", "n_turns", "text", "train_spans"])
 
     kind = rows.schema["conv_id"].dataType.simpleString()

@@ -195,6 +195,15 @@ def test_perspectives(spark):
     assert "user name=bob\nHello" in ann.text and ann.text.endswith("user name=unknown\nlate<|im_end|>\n") and ann.n_turns == 5
 
 
+def test_long_conversations_keep_every_part_for_every_speaker(spark):
+    # A made-up talk in which ann speaks first, bob later, and nobody in the last part.
+    talk = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "bob", "Bye"), (1, 4, None, "noise")]
+    turns = spark.createDataFrame(talk, "conv_id long, turn long, role string, text string")
+    rows = {(r.speaker, r.part): r for r in perspectives.rotate_perspectives(turns, part_turns=2).collect()}
+    assert sorted(rows) == [(s, p) for s in ("ann", "bob") for p in range(3)]
+    assert "Be kind." in rows["bob", 0].text and rows["bob", 0].train_spans == [] and len(rows["bob", 1].train_spans) == 2
+
+
 def test_nearest_neighbours_match_all_pairs(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(1500, 16)).round(3)
