@@ -9,7 +9,8 @@ marketplace with most of the orders is just one more group.
 
 Days without lines count as zero contribution. Recent days still miss refunds that
 have not arrived yet, so ``settle_days`` of the newest history can be left out of
-the fit.
+the fit. A marketplace too young to have older days is fitted on the days it has, with a
+band at least as wide as its daily values, since refunds may still take those back.
 """
 
 from __future__ import annotations
@@ -55,8 +56,10 @@ def forecast_series(
     z: float = 1.96,
 ) -> DataFrame:
     """Forecast ``horizon_days`` past each marketplace's last day from its series."""
-    last = series.groupBy("marketplace_code").agg(F.max("day").alias("last_day"))
-    fit_end = F.date_sub(F.col("last_day"), settle_days)
+    last = series.groupBy("marketplace_code").agg(
+        F.max("day").alias("last_day"), (F.min("day") <= F.date_sub(F.max("day"), settle_days)).alias("settled")
+    )
+    fit_end = F.when(F.col("settled"), F.date_sub(F.col("last_day"), settle_days)).otherwise(F.col("last_day"))
     recent = (
         series.join(last, "marketplace_code")
         .where(F.col("day") <= fit_end)
@@ -64,12 +67,13 @@ def forecast_series(
         .withColumn("x", F.datediff("day", "last_day").cast("double"))
         .withColumn("dow", F.dayofweek("day"))
     )
-    sums = recent.groupBy("marketplace_code", "last_day").agg(
+    sums = recent.groupBy("marketplace_code", "last_day", "settled").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("x").alias("sx"),
         F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"),
     )
     denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denominator != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator).otherwise(0.0)
@@ -79,6 +83,7 @@ def forecast_series(
         F.col("n").cast("long").alias("history_days"),
         slope.alias("slope"),
         ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("intercept"),
+        F.when(F.col("settled"), 0.0).otherwise(F.sqrt(F.col("syy") / F.col("n"))).alias("least_sigma"),
     )
     fitted = recent.join(line.drop("last_day"), "marketplace_code").withColumn(
         "residual", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
@@ -95,6 +100,7 @@ def forecast_series(
             "history_days",
             "slope",
             "intercept",
+            "least_sigma",
             F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead"),
             "last_day",
         )
@@ -102,7 +108,7 @@ def forecast_series(
         .withColumn("dow", F.dayofweek("day"))
     )
     point = F.col("intercept") + F.col("slope") * F.col("ahead").cast("double") + F.coalesce("offset", F.lit(0.0))
-    band = F.lit(z) * F.coalesce("sigma", F.lit(0.0))
+    band = F.lit(z) * F.greatest(F.coalesce("sigma", F.lit(0.0)), "least_sigma")
     return (
         future.join(weekday, ["marketplace_code", "dow"], "left")
         .join(spread, "marketplace_code", "left")

@@ -618,7 +618,8 @@ def contribution_forecast(
 ) -> DataFrame:
     """Daily contribution per marketplace forecast for the coming weeks.
 
-    The last `settle_days` still lack refunds and stay out of the fit.
+    The last `settle_days` still lack refunds and stay out of the fit, except for marketplaces
+    that have no older days.
     """
     from sellermargin.plans import forecast
 

@@ -36,6 +36,15 @@ def test_weekday_pattern_is_followed(spark):
     assert max(errors) < 3
 
 
+def test_young_marketplaces_are_forecast_too(spark):
+    young = spark.createDataFrame([("NEW", START + dt.timedelta(days=199 - i), 10.0) for i in range(20)], "marketplace_code string, day date, y double")
+    series = series_of(spark, [100 + 2 * i for i in range(200)]).unionByName(young)
+    got = forecast.forecast_series(series, horizon_days=14, settle_days=60).collect()
+    assert [r["marketplace_code"] for r in got] == ["AAA"] * 14 + ["NEW"] * 14
+    assert {r["history_days"] for r in got} == {140, 20}
+    assert all(r["forecast"] == pytest.approx(10) and r["lower"] < 0 for r in got[14:])
+
+
 def test_gaps_are_zero_days(spark):
     daily = spark.createDataFrame(
         [("AAA", START, 5.0), ("AAA", START + dt.timedelta(days=3), 7.0)],
