@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellermargin.llm.tables import read
@@ -111,10 +111,15 @@ def worker_scores(model: LanguageModel) -> WordScores:
     return WordScores(model)
 
 
-def train(labelled: DataFrame, documents: int = 10_000, words: int = 30_000) -> LanguageModel:
-    """Learn from text and lang of about `documents` rows; keeps the `words` most frequent words."""
-    every = max(1, labelled.count() // documents)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+def train(labelled: DataFrame, documents: int = 2_500, words: int = 10_000) -> LanguageModel:
+    """Learn from text and lang of about `documents` different texts of each language.
+
+    Keeps the `words` most frequent words of each, so that a rare language is learnt like any other.
+    """
+    mark = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(mark).alias("texts"))
+    every = sizes.select("lang", F.greatest(F.lit(1), F.floor(F.col("texts") / documents)).alias("every"))
+    sample = labelled.select("lang", "text").join(F.broadcast(every), "lang").where(F.pmod(mark, "every") == 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +132,10 @@ def train(labelled: DataFrame, documents: int = 10_000, words: int = 30_000) ->
 
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, word string, n long")
     totals = counted.groupBy("word", "lang").agg(F.sum("n").alias("n"))
-    by_word = totals.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("langs"))
-    top = by_word.orderBy(F.desc("n"), "word").limit(words).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    frequent = totals.withColumn("place", place).where(F.col("place") <= words).select("word").distinct()
+    by_word = totals.join(frequent, "word").groupBy("word").agg(F.collect_list(F.struct("lang", "n")).alias("langs"))
+    top = by_word.orderBy("word").collect()
     return LanguageModel({row["word"]: {x["lang"]: x["n"] for x in row["langs"]} for row in top})
 
 

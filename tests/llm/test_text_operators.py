@@ -242,6 +242,13 @@ def test_languages_and_toxicity(spark):
     assert all(0 <= r.score <= 1 for r in scores.values()) and len(scores) == 103
 
 
+def test_rare_languages_are_learnt(spark):
+    # Made-up languages; the rare one has a few texts among many of the other.
+    rows = [(f"kamo tika{i} moti", "a") for i in range(3000)] + [(f"schuer loer{i}", "b") for i in range(3)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), 20, 30)
+    assert model.languages == ["a", "b"] and "schuer" in model.rows[0]
+
+
 def test_empty_tables(docs):
     none, tokenizers = docs.limit(0), os.environ["TOKENIZER_DIR"]
     assert exact_dedup.exact_groups(none).count() == near_dedup.near_duplicates(none).count() == 0
