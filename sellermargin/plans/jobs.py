@@ -666,3 +666,84 @@ def refund_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sellermargin.plans import insights
 
     return insights.refund_lag_profile(_tables(spark, tables_dir))
+
+
+# Default parameters of the checks on fees and margins: the least overcharge worth claiming, the
+# window that the reporting year is compared with, the fall in contribution per unit and the
+# distance from normal, in standard deviations, that count.
+FEE_TOLERANCE = 0.01
+BASE_START = dt.date(2023, 1, 1)
+BASE_END = dt.date(2023, 12, 31)
+MARGIN_FALL = 1
+ANOMALY_SCORE = 5.0
+
+
+def clean_seller_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write orders, lines and refunds with unique keys and whole references; return what was left out."""
+    from sellermargin.plans import cleaning
+
+    out = out or _store_root(spark, "clean_tables", tables_dir)
+    return cleaning.clean_seller_tables(_tables(spark, tables_dir), out).quarantined
+
+
+def fee_overcharges(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, threshold: float = FEE_TOLERANCE
+) -> DataFrame:
+    """Lines whose fee lies above the SKU's usual fee on the marketplace."""
+    from sellermargin.plans import fee_checks
+
+    return fee_checks.fee_overcharges(_tables(spark, tables_dir), _window(start, end), threshold)
+
+
+def refund_reserve(spark: SparkSession, tables_dir: str, last: dt.date | str | None = None) -> DataFrame:
+    """Refunds still to come per marketplace and order month."""
+    from sellermargin.plans import refund_timing
+
+    return refund_timing.refund_reserve(_tables(spark, tables_dir), last)
+
+
+def refund_survival(spark: SparkSession, tables_dir: str, last: dt.date | str | None = None) -> DataFrame:
+    """Share of order lines refunded by each age in days."""
+    from sellermargin.plans import refund_timing
+
+    return refund_timing.refund_survival(_tables(spark, tables_dir), last)
+
+
+def sku_basket_value(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """What each SKU's orders earn on the SKU and on their other lines."""
+    from sellermargin.plans import baskets
+
+    return baskets.sku_basket_value(_tables(spark, tables_dir), _window(start, end))
+
+
+def contribution_anomalies(spark: SparkSession, tables_dir: str, threshold: float = ANOMALY_SCORE) -> DataFrame:
+    """Every marketplace-day with its expected contribution and whether it is out of line."""
+    from sellermargin.plans import anomalies
+
+    return anomalies.contribution_anomalies(_tables(spark, tables_dir), threshold)
+
+
+def sku_margin_drift(
+    spark: SparkSession, tables_dir: str, base_start=BASE_START, base_end=BASE_END, start=REPORT_START, end=REPORT_END,
+    threshold: float = MARGIN_FALL,
+) -> DataFrame:
+    """SKUs whose contribution per unit fell between two windows."""
+    from sellermargin.plans import window_changes
+
+    return window_changes.sku_margin_drift(_tables(spark, tables_dir), _window(base_start, base_end), _window(start, end), threshold)
+
+
+def contribution_bridge(
+    spark: SparkSession, tables_dir: str, base_start=BASE_START, base_end=BASE_END, start=REPORT_START, end=REPORT_END
+) -> DataFrame:
+    """Why each marketplace's contribution changed between two windows."""
+    from sellermargin.plans import window_changes
+
+    return window_changes.contribution_bridge(_tables(spark, tables_dir), _window(base_start, base_end), _window(start, end))
+
+
+def sku_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When every price of a SKU applied and how much sold at it."""
+    from sellermargin.plans import price_periods
+
+    return price_periods.sku_price_periods(_tables(spark, tables_dir))

@@ -29,8 +29,11 @@ DATA_SETS = ["sf0.01", "odd"]
 def assert_same(df, sql: str, tables_dir: str) -> None:
     columns, expected = run_duckdb(sql, tables_dir)
     assert df.columns == columns
-    got = rows_of(df)
-    assert sorted(got, key=sort_key) == sorted(expected, key=sort_key)
+    got = sorted(rows_of(df), key=sort_key)
+    assert len(got) == len(expected)
+    for row, wanted in zip(got, sorted(expected, key=sort_key), strict=True):
+        # Sums of doubles depend on their order in the last digits.
+        assert all(a == b or (isinstance(a, float) and a == pytest.approx(b, rel=1e-9, abs=1e-9)) for a, b in zip(row, wanted, strict=True)), (row, wanted)
 
 
 def tables_dir(data_dir: str, name: str) -> str:
