@@ -515,7 +515,7 @@ def approx_top_skus_by_units(spark: SparkSession, tables_dir: str, start=REPORT_
 
 # Layout version of the stream state folders: a stream's checkpoint only fits the query
 # shape that wrote it, so a new shape starts in a new folder.
-STREAM_LAYOUT = "v4"
+STREAM_LAYOUT = "v5"
 
 
 def _store_root(spark: SparkSession, kind: str, tables_dir: str) -> str:
@@ -676,6 +676,8 @@ BASE_START = dt.date(2023, 1, 1)
 BASE_END = dt.date(2023, 12, 31)
 MARGIN_FALL = 1
 ANOMALY_SCORE = 5.0
+# Orders that two SKUs must share to be offered together.
+SHARED_ORDERS = 2
 
 
 def clean_seller_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -747,3 +749,19 @@ def sku_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sellermargin.plans import price_periods
 
     return price_periods.sku_price_periods(_tables(spark, tables_dir))
+
+
+def skus_bought_together(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=(), min_orders: int = SHARED_ORDERS
+) -> DataFrame:
+    """SKUs that customers buy in the same order, and how far that exceeds chance."""
+    from sellermargin.plans import baskets
+
+    return baskets.skus_bought_together(_tables(spark, tables_dir), _filters(start, end, marketplaces), min_orders)
+
+
+def sku_near_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs one typing mistake apart."""
+    from sellermargin.operators import near_skus
+
+    return near_skus.sku_near_variants(_tables(spark, tables_dir).order_lines)

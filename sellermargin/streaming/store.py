@@ -3,13 +3,17 @@
 Every profitability figure is a sum over (line, order row) pairs and over (refund,
 line, order row) triples. Structured Streaming produces each pair and each triple
 exactly once, whichever of its rows arrives last (see ``streams``), so a micro-batch
-is a set of additive deltas. A ``DeltaStore`` folds them into the previous version of
-its small report table with one union and one aggregation; it never rereads history.
+is a set of additive deltas. A ``DeltaStore`` folds them into its report table with one
+union and one aggregation; it never rereads history.
 
-Storage never overwrites or deletes. Each attempt at a batch writes a fresh folder, and
-a row naming the batch and the folder, appended to a commit catalog once the folder is
-complete, commits it. A batch already in the catalog is skipped, so replaying a batch
-after a stop neither loses nor double-counts rows.
+A report table is kept in buckets: days by their month, other keys by their hash. A batch
+reads and rewrites only the buckets that its rows fall into. A manifest, one row per bucket,
+tells where the newest rows of each bucket are; the files of all others stay as they are.
+
+Storage never overwrites or deletes. Each attempt at a batch writes a fresh folder with
+the new buckets and the new manifest, and a row naming the batch and the folder, appended
+to a commit catalog once the folder is complete, commits it. A batch already in the catalog
+is skipped, so replaying a batch after a stop neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType
 
@@ -55,6 +60,10 @@ class BatchCommits:
         storage.commit_entry(self.spark, self.catalog, batch_id, folder)
 
 
+#: Buckets of a report table whose keys have no day.
+BUCKETS = 256
+
+
 @dataclass(frozen=True)
 class Grouping:
     """Group columns of a report table and the types of its additive columns."""
@@ -63,9 +72,19 @@ class Grouping:
     key_types: tuple[str, ...]
     sums: tuple[tuple[str, DataType], ...]
 
-    def empty(self, spark: SparkSession) -> DataFrame:
+    @property
+    def schema(self) -> str:
         ddl = [f"{k} {t}" for k, t in zip(self.keys, self.key_types)] + [f"{c} {t.simpleString()}" for c, t in self.sums]
-        return spark.createDataFrame([], ", ".join(ddl))
+        return ", ".join(ddl)
+
+    def bucket(self) -> Column:
+        """The bucket of a row. New orders are mostly of recent days, so days lie together by month."""
+        if "day" in self.keys:
+            return (F.year("day") * 12 + F.month("day")).cast("long")
+        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS))
+
+    def summed(self, rows: DataFrame, *also: str) -> DataFrame:
+        return rows.groupBy(*also, *self.keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in self.sums])
 
 
 PROFIT_SUMS = (
@@ -93,23 +112,41 @@ class DeltaStore:
         self.grouping = grouping
 
     def apply(self, batch_id: int, deltas: DataFrame) -> bool:
-        """Fold one batch of delta rows into a new version. False when applied before."""
+        """Fold one batch of delta rows into the buckets they belong to. False when applied before."""
         committed = self.commits.committed()
         if batch_id in committed:
             return False
-        previous = self.commits.latest_before(batch_id, committed)
         g = self.grouping
-        prior = self.spark.read.parquet(f"{previous}/state") if previous else g.empty(self.spark)
-        merged = prior.unionByName(deltas.select(*g.keys, *[c for c, _ in g.sums]))
-        state = merged.groupBy(*g.keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in g.sums])
+        buckets = self.buckets(self.commits.latest_before(batch_id, committed))
         folder = self.commits.new_attempt(batch_id)
-        state.write.mode("errorifexists").parquet(f"{folder}/state")
+        # Kept for two uses: running a stream's batch twice would join its rows twice.
+        new = g.summed(deltas).withColumn("bucket", g.bucket()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = [row["bucket"] for row in new.select("bucket").distinct().collect()]
+            prior = self.read([buckets[b] for b in touched if b in buckets]).withColumn("bucket", g.bucket())
+            rows = g.summed(prior.unionByName(new), "bucket")
+            rows.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{folder}/state")
+        finally:
+            new.unpersist()
+        buckets |= {b: f"{folder}/state/bucket={b}" for b in touched}
+        manifest = self.spark.createDataFrame(sorted(buckets.items()), "bucket long, folder string")
+        manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/manifest")
         self.commits.commit(batch_id, folder)
         return True
 
+    def buckets(self, version: str | None) -> dict[int, str]:
+        """Where each bucket's rows are in a committed version."""
+        if version is None:
+            return {}
+        return {row["bucket"]: row["folder"] for row in self.spark.read.parquet(f"{version}/manifest").collect()}
+
+    def read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.grouping.schema)
+        return self.spark.read.schema(self.grouping.schema).parquet(*folders)
+
     def state(self) -> DataFrame:
-        latest = self.commits.latest_before()
-        return self.spark.read.parquet(f"{latest}/state") if latest else self.grouping.empty(self.spark)
+        return self.read(list(self.buckets(self.commits.latest_before()).values()))
 
 
 def profit_report(state: DataFrame, grouping: Grouping) -> DataFrame:

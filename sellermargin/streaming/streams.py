@@ -11,12 +11,12 @@ Orders, lines and refunds are three file streams read with their declared schema
   same way, giving each (refund, line, order row) triple once, however late the refund
   is; it is booked on the order's day.
 * Pairs carry GMV, fees and units, triples carry refunds. Both are additive, so each
-  micro-batch is folded into a small versioned report table (``store.DeltaStore``) with
-  one union and one aggregation.
+  micro-batch is folded into the buckets of a report table that it touches
+  (``store.DeltaStore``) with one union and one aggregation.
 
 No watermark is set, because no row may be dropped for lateness; the state therefore
 grows with the data, as an exact all-time join must. Each batch does work in proportion
-to its own rows and the report table, never to the history. Progress lives in the
+to its own rows and the buckets they touch, never to the history. Progress lives in the
 stream's checkpoint; a replayed batch is skipped by the store's commit catalog, so a
 restart neither loses nor double-counts rows.
 """

@@ -11,7 +11,9 @@ import pytest
 
 from golden import _line, _refund, golden_tables
 from sellermargin.operators.filters import Filters
-from sellermargin.plans import baskets, price_periods, window_changes
+from sellermargin.operators.near_skus import sku_near_variants
+from sellermargin.plans import baskets as baskets_module
+from sellermargin.plans import price_periods, window_changes
 
 T = dt.datetime(2024, 3, 1, 9)
 MARCH = Filters("2024-03-01", "2024-03-31")
@@ -26,7 +28,7 @@ def test_basket_value(spark):
         _line("old", "M", "1", "S", 1, 0, 99, 0, 0, 0),
     ]
     refunds = [_refund("A", "M", "4", T, 3, 0), _refund("B", "M", "1", T.replace(month=4), 99, 0)]
-    rows = baskets.sku_basket_value(golden_tables(spark, orders, lines, refunds), MARCH).collect()
+    rows = baskets_module.sku_basket_value(golden_tables(spark, orders, lines, refunds), MARCH).collect()
     assert sorted(map(tuple, rows)) == [
         ("M", "S", 2, D(28), D(0)),  # others in A: T costs 2, the line without SKU earns 2
         ("M", "T", 1, None, D(20)),
@@ -79,3 +81,51 @@ def test_overlapping_windows_share_orders(spark):
     lines = [_line("A", "M", "1", "S", 1, 0, 10, 0, 0, 0)]
     [row] = window_changes.contribution_bridge(golden_tables(spark, [("A", "M", T)], lines, []), MARCH, Filters("2024-02-01", "2024-03-01")).collect()
     assert tuple(row) == ("M", D(10), 0.0, 0.0, 0.0, 0.0, 0.0, D(10))
+
+
+@pytest.mark.parametrize("min_orders", [1, 3])
+def test_bought_together_equals_all_pairs(spark, min_orders):
+    draw = random.Random(9)
+    orders = [(f"O{i}", "M", T) for i in range(40)] + [("O1", "M", T), ("old", "M", T.replace(year=2023))]
+    skus = ["S", "s", "S ", "é", None, *map(str, range(8))]
+    lines = [_line(o, "M", str(n), draw.choice(skus), 1, 0, 1, 0, 0, 0) for o, _, _ in orders for n in range(4)]
+    lines += [_line("O0", "M", f"x{i}", f"many{i}", 1, 0, 1, 0, 0, 0) for i in range(50)]
+    baskets = {o: {line[3] for line in lines if line[0] == o and line[3] is not None} for o, _, _ in orders if o != "old"}
+    baskets = [basket for basket in baskets.values() if basket]
+    expected = []
+    for a, b in itertools.combinations(sorted(set().union(*baskets)), 2):
+        both, with_a, with_b = (sum(skus <= basket for basket in baskets) for skus in ({a, b}, {a}, {b}))
+        if both >= min_orders:
+            expected.append((a, b, both, with_a, with_b, pytest.approx(both * len(baskets) / (with_a * with_b))))
+    found = baskets_module.skus_bought_together(golden_tables(spark, orders, lines), MARCH, min_orders).collect()
+    assert sorted(map(tuple, found)) == expected and expected
+
+
+def test_a_huge_basket_costs_only_pairs_that_sell(spark):
+    orders = [("huge", "M", T), ("O", "M", T)]
+    lines = [_line("huge", "M", str(i), f"s{i}", 1, 0, 1, 0, 0, 0) for i in range(10_000)] + [_line("O", "M", str(i), f"s{i}", 1, 0, 1, 0, 0, 0) for i in (5, 6)]
+    [row] = baskets_module.skus_bought_together(golden_tables(spark, orders, lines), MARCH, 2).collect()
+    assert tuple(row) == ("s5", "s6", 2, 2, 2, 1.0)
+
+
+def one_mistake(a: str, b: str) -> bool:
+    swaps = {a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a) - 1)}
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) == 1 or b in swaps
+    return len(b) - len(a) == 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def test_near_variants_equal_all_pairs(spark):
+    draw = random.Random(2)
+    skus = ["".join(draw.choices("abé-1", k=draw.randint(0, 5))) for _ in range(150)] + ["x" * 300, "x" * 150 + "y" + "x" * 149, "AB", " ab\t", "ba", "😀a", "a"]
+    lines = [_line("O", "M", str(i), draw.choice([sku, sku.upper(), f" {sku} "]), 1, 0, 1, 0, 0, 0) for i, sku in enumerate(skus)]
+    lines.append(_line("O", "M", "none", None, 1, 0, 1, 0, 0, 0))
+    counts: dict[str, int] = {}
+    for line in lines:
+        form = (line[3] or "").strip().lower()
+        counts[form] = counts.get(form, 0) + 1
+    forms = sorted(form for form in counts if form)
+    expected = [(a, b, counts[a], counts[b]) for a, b in itertools.combinations(forms, 2) if one_mistake(a, b)]
+    assert sorted(map(tuple, sku_near_variants(golden_tables(spark, lines=lines).order_lines).collect())) == expected

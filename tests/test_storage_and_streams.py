@@ -16,7 +16,7 @@ from sellermargin.operators.ledger import order_ledger
 from sellermargin.plans import dashboard, reports
 from sellermargin.sources import schemas, snapshot, storage
 from sellermargin.streaming import streams
-from sellermargin.streaming.store import LINE_REFUNDS, DeltaStore
+from sellermargin.streaming.store import DAILY, LINE_REFUNDS, DeltaStore
 
 
 def same_rows(a, b) -> bool:
@@ -131,6 +131,23 @@ def test_delta_store_skips_a_replayed_batch(spark, scratch):
     assert [(r["refund_amount"], r["refund_count"]) for r in store.state().collect()] == [(D("10"), 2)]
 
 
+def test_a_batch_leaves_untouched_buckets_as_they_are(spark, scratch):
+    store = DeltaStore(spark, scratch, DAILY)
+
+    def batch(number: int, *days: str) -> dict[int, str]:
+        rows = [("AAA", dt.date.fromisoformat(day), 1, D(1), 1, D(1), 1, D(0), D(0)) for day in days]
+        store.apply(number, spark.createDataFrame(rows, DAILY.schema))
+        return store.buckets(store.commits.latest_before())
+
+    first = batch(0, "2024-01-05", "2024-02-05", "2024-02-06")
+    second = batch(1, "2024-02-06", "2024-03-01", "2024-03-01")
+    january, february, march = (2024 * 12 + month for month in (1, 2, 3))
+    assert first.keys() == {january, february} and second.keys() == {january, february, march}
+    assert second[january] == first[january] and second[february] != first[february]
+    assert {str(r.day): r.pairs for r in store.state().collect()} == {"2024-01-05": 1, "2024-02-05": 1, "2024-02-06": 2, "2024-03-01": 2}
+    assert batch(2) == second
+
+
 def test_stream_stops_and_resumes_without_loss_or_double_counting(spark, scratch):
     source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
     parts = list(zip(split(ORDERS, 3), split(LINES, 3), split(REFUNDS, 3)))
