@@ -11,17 +11,17 @@ labelled documents that the counts have not seen; the counts are then completed
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellermargin.llm.tables import read
+from sellermargin.llm.tables import read, stored
 from sellermargin.llm.words import as_binary, mix
 
 #: Letters of a model's longest context and one; the share of a count that goes to backoff.
@@ -178,20 +178,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip((measures - self.centre) @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def train(labelled: DataFrame, documents: int = 2_000) -> ToxicityModel:
-    """Learn from text and toxic (0 or 1) of about `documents` rows of each class.
+def train(labelled: DataFrame) -> ToxicityModel:
+    """Learn from text and toxic (0 or 1) of rows whose number is bounded, as `training_rows` gives.
 
     The curve is fitted on a quarter of them, with letter counts of the others; the model then
-    gets the counts of all. Without rows of both classes every text scores 0.
+    gets the counts of all. Without rows of both classes every text scores 0; without both in that
+    quarter the ratio of short passages decides, and a text without words counts as ordinary.
     """
-    size = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    if not size.get(0) or not size.get(1):
-        return ToxicityModel(LetterModels([], np.zeros(0), np.zeros(0)), np.zeros(MEASURES), np.append(np.zeros(MEASURES), -30.0))
-    every = F.when(F.col("toxic") == 1, max(1, size[1] // documents)).otherwise(max(1, size[0] // documents))
-    mark = F.xxhash64("text")
-    sample = labelled.where(F.pmod(mark, every) == 0).withColumn("part", F.pmod(F.xxhash64(mark), F.lit(4)))
-
     kinds = ["ordinary", "toxic", "late_ordinary", "late_toxic"]
+    late = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) == 0
+    rows = stored(labelled.select("text", F.col("toxic").cast("int").alias("toxic"), late.alias("late")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,28 +198,33 @@ def train(labelled: DataFrame, documents: int = 2_000) -> ToxicityModel:
             columns = [pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in counts)]
             yield pa.RecordBatch.from_arrays(columns, ["word", *kinds])
 
-    kind = F.col("toxic").cast("int") + F.when(F.col("part") == 0, 2).otherwise(0)
-    counted = (
-        sample.select(kind.alias("kind"), "text")
-        .mapInArrow(count, "word string, " + ", ".join(f"{k} long" for k in kinds))
-        .groupBy("word").agg(*(F.sum(k).alias(k) for k in kinds)).orderBy("word").toArrow().to_pandas()
-    )
-
-    def models(words: pd.DataFrame, toxic: pd.Series, ordinary: pd.Series) -> LetterModels:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("word", pa.string()), *((k, pa.int64()) for k in kinds)])).sort_by("word")
+        ordinary, toxic, late_ordinary, late_toxic = (table[k].to_numpy() for k in kinds)
+        early, made = np.flatnonzero(ordinary + toxic), []
         with np.errstate(over="ignore"):
-            return LetterModels(words["word"].tolist(), toxic.to_numpy(), ordinary.to_numpy())
-
-    first = counted[counted["toxic"] + counted["ordinary"] > 0]
-    rest = measured(sample.where("part = 0"), models(first, first["toxic"], first["ordinary"]), ["toxic"]).toPandas()
-    curve = np.zeros(MEASURES), np.append(np.eye(MEASURES)[1], 0.0)
-    if len(rest):
-        curve = fit_curve(np.array(rest["_measures"].tolist()), rest["toxic"].to_numpy(float))
-    every_word = models(counted, counted["toxic"] + counted["late_toxic"], counted["ordinary"] + counted["late_ordinary"])
-    return ToxicityModel(every_word, *curve)
+            made.append(LetterModels(table["word"].take(early).to_pylist(), toxic[early], ordinary[early]))
+            made.append(LetterModels(table["word"].to_pylist(), toxic + late_toxic, ordinary + late_ordinary))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(m) for m in made], pa.binary())], ["model"])
 
-
-def measured(docs: DataFrame, models: LetterModels, keep: list[str]) -> DataFrame:
-    """The columns `keep` of `docs` and the measures of each text."""
+    sizes = {(row["toxic"], row["late"]): row["count"] for row in rows.groupBy("toxic", "late").count().collect()}
+    if not all(any(sizes.get((toxic, late)) for late in (False, True)) for toxic in (0, 1)):
+        return ToxicityModel(LetterModels([], np.zeros(0), np.zeros(0)), np.zeros(MEASURES), np.append(np.zeros(MEASURES), -30.0))
+    counted = rows.select((F.col("toxic") + F.when(F.col("late"), 2).otherwise(0)).alias("kind"), "text").mapInArrow(
+        count, "word string, " + ", ".join(f"{k} long" for k in kinds)
+    )
+    # The words of a bounded number of texts fit one task, which hands back finished models only.
+    summed = counted.groupBy("word").agg(*(F.sum(k).alias(k) for k in kinds)).repartition(1)
+    first, whole = (pickle.loads(row["model"]) for row in summed.mapInArrow(build, "model binary").collect())
+    curve = np.zeros(MEASURES), np.append(np.eye(MEASURES)[1], -1.0)
+    if all(sizes.get((toxic, late)) for toxic in (0, 1) for late in (False, True)):
+        rest = measured(rows.where("late"), first, ["toxic"]).toArrow()
+        curve = fit_curve(np.array(rest["_measures"].to_pylist()), rest["toxic"].to_numpy().astype(float))
+    return ToxicityModel(whole, *curve)
+
+
+def measured(docs: DataFrame, models: LetterModels, keep: list[str], name: str = "_measures") -> DataFrame:
+    """The columns `keep` of `docs` and, as `name`, the measures of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,11 +235,11 @@ def measured(docs: DataFrame, models: LetterModels, keep: list[str]) -> DataFram
                     part = batch.slice(first, 256)
                     values = ratios.measures(as_binary(part.column("text")).to_pylist())
                     columns = [part.column(c) for c in keep]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(values.tolist(), pa.list_(pa.float64()))], [*keep, "_measures"])
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(values.tolist(), pa.list_(pa.float64()))], [*keep, name])
 
     rows = docs.select(*dict.fromkeys([*keep, "text"]))
     kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(run, f"{kinds}, _measures array<double>")
+    return rows.mapInArrow(run, f"{kinds}, `{name}` array<double>")
 
 
 def _score(measures: Column, model: ToxicityModel) -> Column:
@@ -261,8 +262,11 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id"
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of `docs` (with a column text) that score below 0.5, with all their columns."""
-    scored = measured(docs, model.models, docs.columns)
-    return scored.where(_score(F.col("_measures"), model) < 0.5).select(docs.columns)
+    free = "_measures"
+    while free in map(str.lower, docs.columns):
+        free = f"_{free}"
+    scored = measured(docs, model.models, docs.columns, free)
+    return scored.where(_score(F.col(free), model) < 0.5).select(docs.columns)
 
 
 def is_held_out(doc_id: str) -> Column:
@@ -270,10 +274,16 @@ def is_held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and label of the documents that may be learnt from."""
-    marks = labels.where(~is_held_out("doc_id") & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    return docs.select("doc_id", "text").where("text is not null").join(marks, "doc_id").select("text", "toxic")
+def training_rows(docs: DataFrame, labels: DataFrame, documents: int = 2_000) -> DataFrame:
+    """Text and label of up to `documents` documents of each class, of those that may be learnt from.
+
+    They are chosen by a hash of their id, from the ids alone; only their own texts then move.
+    """
+    marks = labels.where(~is_held_out("doc_id") & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    known = marks.join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= documents).drop("n")
+    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:

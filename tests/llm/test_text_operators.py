@@ -242,6 +242,21 @@ def test_languages_and_toxicity(spark):
     assert all(0 <= r.score <= 1 for r in scores.values()) and len(scores) == 103
 
 
+def test_toxicity_with_few_labels(spark):
+    # Made-up texts: each class is one much-copied text, or has no row for the curve.
+    asked = spark.createDataFrame([(1, "zugwarz plim", "a"), (2, "kamo tika", "b"), (3, "", "c"), (4, None, "d")], "doc_id long, text string, _Measures string")
+    for copies in (1, 2, 300):
+        labels = spark.createDataFrame([(i, i % 2) for i in range(10, 10 + 2 * copies)], "doc_id long, toxic int")
+        docs = labels.select("doc_id", F.when(F.col("toxic") == 1, "zugwarz plim").otherwise("kamo tika").alias("text"))
+        learnt = toxicity.training_rows(docs, labels, 20)
+        assert learnt.groupBy("toxic").count().where("count > 20").count() == 0
+        found = {r.doc_id: r.score for r in toxicity.score_texts(asked, toxicity.train(docs.join(labels, "doc_id"))).collect()}
+        assert found[1] > found[2] and found[3] == found[4] < 0.5
+        kept = toxicity.drop_toxic(asked, toxicity.train(docs.join(labels, "doc_id")))
+        assert kept.columns == asked.columns and {2, 3, 4} <= {r.doc_id for r in kept.collect()}
+    assert toxicity.drop_toxic(asked.limit(0), toxicity.train(docs.join(labels, "doc_id"))).count() == 0
+
+
 def test_rare_languages_are_learnt(spark):
     # Made-up languages; the rare one has a few texts among many of the other.
     rows = [(f"kamo tika{i} moti", "a") for i in range(3000)] + [(f"schuer loer{i}", "b") for i in range(3)]
