@@ -2,7 +2,7 @@
 
 Long documents are cut into full windows; what remains of each document is one piece shorter
 than a window. The global histogram of piece lengths is small, so a non-negative least-squares
-fit over all ways to fill a window with up to three lengths tells how often to use each way.
+fit over many ways to fill a window, each with up to three lengths, tells how often to use each.
 Pieces take their places by their rank among those of their length. Pieces that the rounded
 counts leave over are packed greedily in independent groups, longest fitting piece first, and
 only there is a piece cut to close a gap.
@@ -25,11 +25,13 @@ from sellermargin.llm.word_ids import worker_word_ids
 from sellermargin.llm.words import as_binary
 
 #: Token step between the lengths that the fit tells apart.
-STEP = 16
+STEP = 8
+#: How often a filling may repeat a length.
+REPEATS = 12
 #: Left-over pieces are cut at multiples of so many tokens; a checksum is kept for each such part.
 PART = 256
 #: Left-over pieces that one task packs.
-GROUP_PIECES = 50_000
+GROUP_PIECES = 5_000
 #: Bytes of text that are tokenized at once.
 SLICE_BYTES = 1 << 20
 
@@ -57,44 +59,59 @@ def joined_crc(first: int, second: int, second_bytes: int) -> int:
 
 
 def window_fillings(units: int) -> np.ndarray:
-    """All ways to write `units` as a sum of up to three numbers, largest first, padded with 0."""
-    ways = [(units, 0, 0)]
-    ways += [(a, units - a, 0) for a in range((units + 1) // 2, units)]
-    ways += [(a, b, units - a - b) for a in range(units) for b in range((units - a + 1) // 2, min(a, units - a - 1) + 1)]
-    return np.array(ways)
+    """Ways to write `units` as a sum, as up to three (number, repeats), padded with zeros.
+
+    One or two numbers may repeat up to REPEATS times; three different ones stand once each.
+    """
+    ways = [(units // n, n, 0, 0, 0, 0) for n in range(1, REPEATS + 1) if units % n == 0]
+    for n in range(1, REPEATS + 1):
+        for m in range(1, REPEATS + 1):
+            # The larger number n times, the smaller one m times.
+            ways += [(a, n, (units - n * a) // m, m, 0, 0) for a in range(1, (units - 1) // n + 1) if (units - n * a) % m == 0 and (units - n * a) // m < a]
+    ways += [(a, 1, b, 1, units - a - b, 1) for a in range(1, units) for b in range((units - a) // 2 + 1, min(a, units - a))]
+    return np.array(ways).reshape(-1, 3, 2)
 
 
-def fit_fillings(counts: np.ndarray, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """How often to use each filling so that it takes `counts[n]` pieces of n units, rounded.
+def fit_fillings(counts: np.ndarray, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """The fillings to use and how often, so that they take `counts[n]` pieces of n units.
 
-    Accelerated projected gradients solve the non-negative least-squares problem. Rounding
-    never asks for more pieces of a length than there are.
+    Accelerated projected gradients solve the non-negative least-squares problem, in which every
+    filling is scaled to length one. Results are rounded up as far as there are pieces.
     """
     ways = window_fillings(len(counts) - 1)
-    use = np.zeros((len(ways), len(counts)), np.float32)
-    for slot in range(3):
-        np.add.at(use, (np.arange(len(ways)), ways[:, slot]), 1)
-    use[:, 0] = 0
-    scale = max(1.0, float(counts[1:].max()))
-    goal = (counts / scale).astype(np.float32)
+    numbers, repeats = ways[:, :, 0], ways[:, :, 1]
+    size = 1 / np.sqrt((repeats**2).sum(1))
+    share, goal = repeats * size[:, None], counts.astype(float)
     goal[0] = 0
-    vector = np.ones(len(counts), np.float32)
-    for _ in range(20):
-        vector = (vector @ use.T) @ use
+
+    def pieces(x: np.ndarray) -> np.ndarray:
+        return np.bincount(numbers.ravel(), (x[:, None] * share).ravel(), len(counts))
+
+    def fillings(y: np.ndarray) -> np.ndarray:
+        return (y[numbers] * share).sum(1)
+
+    vector = np.ones(len(counts))
+    for _ in range(30):
+        vector = pieces(fillings(vector))
         vector /= np.linalg.norm(vector)
-    rate = 1 / float(np.linalg.norm((vector @ use.T) @ use) * 1.05)
-    x = ahead = np.zeros(len(ways), np.float32)
+    rate = 1 / (np.linalg.norm(pieces(fillings(vector))) * 1.05)
+    x = ahead = np.zeros(len(ways))
     t = 1.0
     for _ in range(steps):
-        new = np.maximum(0, ahead - rate * (use @ (ahead @ use - goal)))
+        slope = fillings(pieces(ahead) - goal)
+        new = np.maximum(0, ahead - rate * slope)
+        if ((new - x) * slope).sum() > 0:
+            t = 1.0
         t, last = (1 + (1 + 4 * t * t) ** 0.5) / 2, t
         ahead, x = new + (last - 1) / t * (new - x), new
+    x *= size
     times, left = np.zeros(len(ways), np.int64), counts.astype(np.int64).copy()
-    for i in np.argsort(-x):
-        need = use[i].astype(np.int64)
-        used = need > 0
-        times[i] = min(int(x[i] * scale + 0.5), int((left[used] // need[used]).min()))
-        left -= times[i] * need
+    for i in np.argsort(-x, kind="stable"):
+        if x[i] < 0.02:
+            break
+        used = repeats[i] > 0
+        times[i] = min(int(np.ceil(x[i])), int((left[numbers[i, used]] // repeats[i, used]).min()))
+        left[numbers[i, used]] -= times[i] * repeats[i, used]
     return ways[times > 0], times[times > 0]
 
 
@@ -138,7 +155,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int,
             while first < len(texts):
                 last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + SLICE_BYTES)))
                 rows = []
-                for i, ids in enumerate(words.encode(texts.slice(first, last - first).to_pylist()), first):
+                for i, ids in enumerate(words.encode(texts.slice(first, last - first)), first):
                     ids, n = memoryview(ids + end), len(ids) // 4 + 1
                     for start in range(0, n, window):
                         piece = ids[4 * start : 4 * (start + window)]
@@ -199,12 +216,15 @@ def pack(
     ways, times = fit_fillings(counts)
     first = np.concatenate([[0], np.cumsum(times)])
 
-    # Places for pieces of each length, in runs: (units, first rank, first sequence, slot).
-    runs, used = [(-1, 0, 0, 0)], np.zeros(len(counts), np.int64)
+    # Places for pieces of each length, in runs: (units, first rank, first sequence, first slot, repeats).
+    runs, used = [(-1, 0, 0, 0, 1)], np.zeros(len(counts), np.int64)
     for way, n, sequence in zip(ways.tolist(), times.tolist(), first.tolist(), strict=False):
-        for slot, units in enumerate(u for u in way if u):
-            runs.append((units, int(used[units]), sequence, slot))
-            used[units] += n
+        slot = 0
+        for units, repeats in way:
+            if repeats:
+                runs.append((units, int(used[units]), sequence, slot, repeats))
+                used[units] += n * repeats
+                slot += repeats
     runs = np.array(sorted(runs), np.int64)
     run_keys = runs[:, 0] * (1 << 40) + runs[:, 1]
 
@@ -212,10 +232,10 @@ def pack(
         for batch in batches:
             units, rank = (batch.column(c).to_numpy().astype(np.int64) for c in ("_units", "_rank"))
             run = runs[np.searchsorted(run_keys, units * (1 << 40) + rank, "right") - 1]
-            fits = rank < used[units]
-            sequence = np.where(fits, run[:, 2] + rank - run[:, 1], -1)
+            within, repeats = rank - run[:, 1], run[:, 4]
+            sequence = np.where(rank < used[units], run[:, 2] + within // repeats, -1)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(sequence), pa.array(run[:, 3])], [*batch.schema.names, "_sequence", "_slot"]
+                [*batch.columns, pa.array(sequence), pa.array(run[:, 3] + within % repeats)], [*batch.schema.names, "_sequence", "_slot"]
             )
 
     kept = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "parts", "_row"]

@@ -169,6 +169,16 @@ def test_packing_places_every_token_once(docs):
     assert len(sequences) <= sum(len(whole[i]) for i in covered) / 1024 + 2
 
 
+def test_fillings_take_most_pieces():
+    draw = np.random.default_rng(3)
+    ways = packing.window_fillings(128)
+    assert ((ways[:, :, 0] * ways[:, :, 1]).sum(1) == 128).all() and len(np.unique(ways, axis=0)) == len(ways)
+    counts = np.bincount(np.clip(draw.lognormal(2.8, 0.8, 5000), 1, 127).astype(int), minlength=129)
+    ways, times = packing.fit_fillings(counts)
+    taken = np.bincount(ways[:, :, 0].ravel(), (ways[:, :, 1] * times[:, None]).ravel(), 129)
+    assert (taken[1:] <= counts[1:]).all() and taken[1:].sum() >= 0.8 * counts.sum()
+
+
 def test_mixture_meets_its_targets(docs):
     assert mixture.source_targets({"b": 10, "a": 10, None: 100}, (5, 2, 1), 1.5, 2) == {"a": 20, "b": 20, None: 140}
     docs = docs.where("doc_id is null or doc_id <> 405")
