@@ -47,11 +47,9 @@ class WordIds(dict):
         self[word] = ids
         return ids
 
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self) > self.most:
-            self.clear()
-        stems = {w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalpha() else w for w in words - self.keys()}
-        new = [w for w in stems - self.keys() if b"<|" not in w]
+    def _learn(self, words: list[bytes]) -> None:
+        stems = {w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalpha() else w for w in words}
+        new = [w for w in stems if w not in self and b"<|" not in w]
         texts = [w.decode("utf-8", "replace") for w in new]
         letters = [i for i, text in enumerate(texts) if text.isalpha()] if len(self.ends) else []
         rest = set(range(len(new))).difference(letters)
@@ -90,9 +88,9 @@ class WordIds(dict):
         known = pc.binary_join(different, " ")[0].as_py().encode().split(b" ")
         if not coded.dictionary:
             return [b""] * len(texts)
-        missing = set(known).difference(self, [b""])
-        if missing:
-            self._learn(missing)
+        if len(self) > self.most:
+            self.clear()
+        self._learn([word for word in known if word and word not in self])
         ids = [self[word] if word else b"" for word in known]
         # Python sees each different word once; Arrow puts their ids in the order of the texts.
         ends = np.cumsum([0, *map(len, ids)])
