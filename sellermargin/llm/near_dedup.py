@@ -202,6 +202,27 @@ def _pairs_apart(rarest: DataFrame, groups: DataFrame, percent: int) -> DataFram
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _counts(shingles: np.ndarray) -> bytes | None:
+    """How many shingles start with each byte, or None when a count needs more than a byte."""
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def _may_overlap(percent: int):
+    """Whether two sets can overlap by `percent`: they share at most the lesser count of each byte."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        possible = np.ones(batch.num_rows, bool)
+        known = np.flatnonzero(np.logical_and(*(c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns[2:])))
+        if len(known):
+            first, second = (np.frombuffer(b"".join(c.take(known).to_pylist()), np.uint8).reshape(-1, 256) for c in batch.columns[2:])
+            both = np.minimum(first, second).sum(1, dtype=np.int64)
+            possible[known] = 100 * both >= percent * (first.sum(1, dtype=np.int64) + second.sum(1, dtype=np.int64) - both)
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(possible)], ["a", "b", "possible"])
+
+    return batchwise(run)
+
+
 def _confirm(percent: int):
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         linked = []
@@ -259,23 +280,29 @@ def near_duplicates(
     candidates = stored(ordered.mapInArrow(_neighbours(percent), "a long, b long").where("a <> b").distinct())
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [s.tobytes() for s in _sets(as_binary(batch.column("text")), shingle_words)]
-        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
+        found = [(s.tobytes(), _counts(s)) for s in _sets(as_binary(batch.column("text")), shingle_words)]
+        return pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array([f[i] for f in found], pa.binary()) for i in (0, 1))], ["id", "shingles", "counts"])
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         # Few documents have candidates; only texts of those move.
         marked = mark_keys(rows, F.xxhash64("id"), compared.select(F.xxhash64("id").alias("key")), "_compared")
         texts = marked.where("_compared").groupBy("id").agg(F.max("text").alias("text")).join(compared, "id")
-        return stored(texts.select("id", "text").mapInArrow(batchwise(shingles), "id long, shingles binary"))
+        return stored(texts.select("id", "text").mapInArrow(batchwise(shingles), "id long, shingles binary, counts binary"))
 
-    def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        pairs = stored(pairs)
+    def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
         asked = pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key"))
         needed = mark_keys(sets, F.xxhash64("id"), asked, "_needed").where("_needed")
-        first = pairs.join(needed.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        both = first.join(needed.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        return stored(both.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long, linked boolean"))
+        for end in ("a", "b"):
+            pairs = pairs.join(needed.select(F.col("id").alias(end), F.col(column).alias(f"set_{end}")), end)
+        return pairs.select("a", "b", "set_a", "set_b")
+
+    def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        # Small counts rule most pairs out, so few whole sets have to move.
+        bounded = stored(with_both(stored(pairs), sets, "counts").mapInArrow(_may_overlap(percent), "a long, b long, possible boolean"))
+        close = with_both(bounded.where("possible").select("a", "b"), sets, "shingles")
+        linked = close.mapInArrow(_confirm(percent), "a long, b long, linked boolean")
+        return stored(linked.unionByName(bounded.where("not possible").select("a", "b", F.lit(False).alias("linked"))))
 
     def joined(found: DataFrame, more: DataFrame) -> DataFrame:
         # Groups found so far are stars already; only new links have to be worked in.

@@ -105,6 +105,23 @@ def test_near_copies(docs, size):
     assert near_dedup.drop_near_copies(docs, shingle_words=size).columns == docs.columns
 
 
+def test_counts_never_rule_out_a_link():
+    import pyarrow as pa
+
+    draw, rows = np.random.default_rng(7), []
+    for n in [1, 2, 5, 40, 300, 3000, 90_000] * 12:
+        first = np.unique(draw.integers(0, 2**64, n, np.uint64))
+        kept = first[draw.random(len(first)) < draw.choice([0.5, 0.8, 0.9, 1])]
+        second = np.union1d(kept, draw.integers(0, 2**64, int(draw.choice([0, 1, n // 9 + 1])), np.uint64))
+        both = len(np.intersect1d(first, second))
+        rows.append((near_dedup._counts(first), near_dedup._counts(second), 100 * both >= 80 * (len(first) + len(second) - both)))
+    ids = pa.array(range(len(rows)))
+    batch = pa.RecordBatch.from_arrays([ids, ids, *(pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1))], ["a", "b", "set_a", "set_b"])
+    [out] = near_dedup._may_overlap(80)(iter([batch]))
+    possible = out.column("possible").to_pylist()
+    assert all(p for p, (*_, linked) in zip(possible, rows, strict=True) if linked) and not all(possible)
+
+
 def test_copies_that_resemble_their_original_alone(spark, monkeypatch):
     # With a single tree and no hubs the search misses most links; none may be lost for that.
     monkeypatch.setattr(near_dedup, "TREES", 1)
