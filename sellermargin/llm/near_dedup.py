@@ -291,17 +291,17 @@ def near_duplicates(
         return stored(texts.select("id", "text").mapInArrow(batchwise(shingles), "id long, shingles binary, counts binary"))
 
     def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-        asked = pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key"))
-        needed = mark_keys(sets, F.xxhash64("id"), asked, "_needed").where("_needed")
         for end in ("a", "b"):
-            pairs = pairs.join(needed.select(F.col("id").alias(end), F.col(column).alias(f"set_{end}")), end)
+            pairs = pairs.join(sets.select(F.col("id").alias(end), F.col(column).alias(f"set_{end}")), end)
         return pairs.select("a", "b", "set_a", "set_b")
 
     def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         # Small counts rule most pairs out, so few whole sets have to move.
-        bounded = stored(with_both(stored(pairs), sets, "counts").mapInArrow(_may_overlap(percent), "a long, b long, possible boolean"))
-        close = with_both(bounded.where("possible").select("a", "b"), sets, "shingles")
-        linked = close.mapInArrow(_confirm(percent), "a long, b long, linked boolean")
+        bounded = stored(with_both(pairs, sets, "counts").mapInArrow(_may_overlap(percent), "a long, b long, possible boolean"))
+        close = bounded.where("possible").select("a", "b")
+        asked = close.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key"))
+        needed = mark_keys(sets, F.xxhash64("id"), asked, "_needed").where("_needed")
+        linked = with_both(close, needed, "shingles").mapInArrow(_confirm(percent), "a long, b long, linked boolean")
         return stored(linked.unionByName(bounded.where("not possible").select("a", "b", F.lit(False).alias("linked"))))
 
     def joined(found: DataFrame, more: DataFrame) -> DataFrame:
