@@ -14,18 +14,18 @@ ORDERS = [
     ("A", "M", T), ("A", "M", T),  # an exact repeat: one row stays
     ("B", "M", T), ("B", "M", T.replace(hour=10)), ("B", "M", T),  # one key at two times: all leave
     ("b", "M", T), ("B", "N", T),  # other keys: case and marketplace tell them apart
-]
+]
 LINES = [
     _line("A", "M", "1", "S", 1, 1, 1, 1, 0, 0), _line("A", "M", "1", "S", 1, 1, 1, 1, 0, 0),
     _line("A", "M", "2", None, 1, 1, None, 1, 0, 0), _line("A", "M", "2", None, 2, 1, None, 1, 0, 0),  # conflict
     _line("B", "M", "1", "S", 1, 1, 1, 1, 0, 0),  # its order left
     _line("B", "N", "1", "S", 1, 1, 1, 1, 0, 0), _line("C", "M", "1", "S", 1, 1, 1, 1, 0, 0),  # one with, one without an order
-]
+]
 REFUNDS = [
     _refund("A", "M", "1", T, 5, 1), _refund("A", "M", "1", T, 5, 1), _refund("A", "M", "1", T, 6, 1),  # both stay
     _refund("A", "M", "2", T, 5, 1), _refund("B", "M", "1", T, 5, 1),  # their lines left
     _refund("A", "M", None, T, 5, 1), _refund("A", "M", None, T, 5, 1),
-]
+]
 LEFT_OUT = [
     ("order_lines", "A", "M", "2", "line_conflict", 1),
     ("order_lines", "A", "M", "2", "line_conflict", 1),

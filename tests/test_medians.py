@@ -34,7 +34,7 @@ def test_hand_worked_overcharges(spark):
         _line("O", "M", "4", "S", 1, None, None, 1, 0, 99), _line("O", "M", "5", "S", -1, 0, 100, 0, 0, 99),  # no GMV to compare
         _line("O", "M", "6", None, 1, 0, 100, 0, 0, 99), _line("O", "M", "7", "S", 1, 0, 100, 0, 0, None),
         _line("P", "N", "1", "S", 1, 0, 100, 0, 0, 50),  # usual on its own marketplace
-    ]
+    ]
     found = fee_overcharges(golden_tables(spark, orders, lines), Filters("2024-03-01", "2024-03-02"), 4.5).collect()
     assert sorted((r.line_id, r.day.day, r.usual_rate, r.overcharge) for r in found) == [("3", 1, 0.1, 5.0), ("3", 2, 0.1, 5.0)]
     with pytest.raises(ValueError):

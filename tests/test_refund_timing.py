@@ -23,7 +23,7 @@ def test_four_months_of_refunds(spark):
         _refund("O2", "M", "1", at(2), 20, 0), _refund("O2", "M", "1", at(3), 10, 0), _refund("O2", "M", "1", at(4), 6, 0),
         _refund("O3", "M", "1", at(3), 10, 0), _refund("O3", "M", "1", at(4), 10, 0),
         _refund("O4", "M", "1", at(4), 7, 0), _refund("O4", "M", "1", at(5), 99, 0), _refund("O4", "M", None, at(4), 99, 0),
-    ]
+    ]
     # Totals by age: 10 20 24 30 / 20 30 36 / 10 20 / 7. Growth: 70/40, 60/50, 30/24.
     rows = refund_reserve(golden_tables(spark, orders, lines, refunds), "2024-04-15").collect()
     got = {(r.marketplace_code, r.month.month): (float(r.refunded), r.expected, r.outstanding) for r in rows}
@@ -42,7 +42,7 @@ def test_recent_orders_count_while_they_are_watched(spark):
         _refund("A", "M", "0", at(2, 1), None, None),  # before the order: age 0
         _refund("A", "M", "1", at(3, 9), 1, 0), _refund("A", "M", "1", at(3, 6), 1, 0),  # the first one counts: age 5
         _refund("A", "M", "2", at(3, 12), 1, 0), _refund("B", "M", None, at(3, 9), 1, 0),  # too late, and without a line
-    ]
+    ]
     rows = refund_survival(golden_tables(spark, orders, lines, refunds), "2024-03-11").collect()
     # At age 5 the line of 9 March, watched for two days, is no longer at risk.
     got = sorted((r.age, r.at_risk, r.refunded, r.refunded_share) for r in rows)

@@ -26,7 +26,7 @@ def test_basket_value(spark):
         _line("A", "M", "3", "T", None, 0, 10, 0, 0, 2), _line("A", "M", "4", None, 1, 0, 5, 0, 0, None),
         _line("B", "M", "1", "S", 1, 0, 10, 0, 0, 0), _line("A", "N", "1", "S", 1, 0, 7, 0, 0, 0),
         _line("old", "M", "1", "S", 1, 0, 99, 0, 0, 0),
-    ]
+    ]
     refunds = [_refund("A", "M", "4", T, 3, 0), _refund("B", "M", "1", T.replace(month=4), 99, 0)]
     rows = baskets_module.sku_basket_value(golden_tables(spark, orders, lines, refunds), MARCH).collect()
     assert sorted(map(tuple, rows)) == [
@@ -65,7 +65,7 @@ def test_margin_drift_and_bridge(spark):
     lines = [
         _line("A", "M", "1", "S", 2, 0, 10, 0, 0, 4), _line("B", "M", "1", "S", 3, 0, 9, 0, 0, 6),
         _line("A", "M", "2", "gone", 1, 0, 5, 0, 0, 0), _line("B", "M", "2", "new", 1, 0, 8, 0, 0, 1), _line("B", "M", "3", None, None, 0, 8, 0, 0, 1),
-    ]
+    ]
     refunds = [_refund("B", "M", "1", T, 3, 0), _refund("A", "M", "1", T, 50, 0)]  # the second is in no window of its order
     tables = golden_tables(spark, orders, lines, refunds)
     [row] = window_changes.sku_margin_drift(tables, base, current, 1).collect()
