@@ -34,6 +34,8 @@ BYTES = 2
 NEIGHBOURS = 2
 #: Counters that tell rare shingles from common ones, in chunks; several shingles may share one.
 COUNTERS, CHUNK = 1 << 22, 1 << 16
+#: Bits of a bitmap of document ids: 2 MB, as several are broadcast in a run.
+ID_BITS = 1 << 24
 #: Documents with the same rare shingle that one task compares others with.
 BLOCK = 1_000
 
@@ -118,8 +120,8 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def _shingle_counts(rows: DataFrame, size: int) -> np.ndarray:
-    """How many texts have the shingles of each counter."""
+def _frequencies(rows: DataFrame, size: int) -> np.ndarray:
+    """How common the shingles of each counter are: a byte each, 8 steps for every doubling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
@@ -139,13 +141,14 @@ def _shingle_counts(rows: DataFrame, size: int) -> np.ndarray:
             for chunk, used, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 sums.setdefault(chunk, np.zeros(CHUNK, np.int64))[np.frombuffer(used, np.uint16)] += np.frombuffer(counts, np.int64)
         for chunk, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()])], ["chunk", "counts"])
+            steps = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([steps.tobytes()])], ["chunk", "steps"])
 
     parts = rows.select("text").mapInArrow(count, "chunk long, used binary, counts binary")
-    totals = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint32)
-    for row in parts.repartition("chunk").mapInArrow(add, "chunk long, counts binary").collect():
-        totals[row["chunk"]] = np.frombuffer(row["counts"], np.uint32)
-    return totals.ravel()
+    found = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint8)
+    for row in parts.repartition("chunk").mapInArrow(add, "chunk long, steps binary").collect():
+        found[row["chunk"]] = np.frombuffer(row["steps"], np.uint8)
+    return found.ravel()
 
 
 def _rarest(rows: DataFrame, size: int, percent: int) -> DataFrame:
@@ -154,7 +157,7 @@ def _rarest(rows: DataFrame, size: int, percent: int) -> DataFrame:
     They are so many that two sets that overlap by `percent` have one of them in common. That holds
     for any order of the shingles that is the same for all texts; rare ones first makes few pairs.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_shingle_counts(rows, size))
+    shared = rows.sparkSession.sparkContext.broadcast(_frequencies(rows, size))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, rarest = [], []
@@ -286,7 +289,7 @@ def near_duplicates(
     def sets_of(pairs: DataFrame) -> DataFrame:
         compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         # Few documents have candidates; only texts of those move.
-        marked = mark_keys(rows, F.xxhash64("id"), compared.select(F.xxhash64("id").alias("key")), "_compared")
+        marked = mark_keys(rows, F.xxhash64("id"), compared.select(F.xxhash64("id").alias("key")), "_compared", ID_BITS)
         texts = marked.where("_compared").groupBy("id").agg(F.max("text").alias("text")).join(compared, "id")
         return stored(texts.select("id", "text").mapInArrow(batchwise(shingles), "id long, shingles binary, counts binary"))
 
@@ -300,7 +303,7 @@ def near_duplicates(
         bounded = stored(with_both(pairs, sets, "counts").mapInArrow(_may_overlap(percent), "a long, b long, possible boolean"))
         close = bounded.where("possible").select("a", "b")
         asked = close.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key"))
-        needed = mark_keys(sets, F.xxhash64("id"), asked, "_needed").where("_needed")
+        needed = mark_keys(sets, F.xxhash64("id"), asked, "_needed", ID_BITS).where("_needed")
         linked = with_both(close, needed, "shingles").mapInArrow(_confirm(percent), "a long, b long, linked boolean")
         return stored(linked.unionByName(bounded.where("not possible").select("a", "b", F.lit(False).alias("linked"))))
 
@@ -359,7 +362,7 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> D
     """The rows of `docs` without those that a document of a smaller id stands for."""
     groups = stored(near_duplicates(docs, id_column=id_column, **options).where("not kept").select("doc_id").distinct())
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("doc_id"))
-    marked = mark_keys(rows, F.xxhash64("doc_id"), groups.select(F.xxhash64("doc_id").alias("key")), "_dropped")
+    marked = mark_keys(rows, F.xxhash64("doc_id"), groups.select(F.xxhash64("doc_id").alias("key")), "_dropped", ID_BITS)
     checked = marked.where("_dropped").join(groups, "doc_id", "left_anti")
     return marked.where("not _dropped").select("row.*").unionByName(checked.select("row.*"))
 

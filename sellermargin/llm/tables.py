@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sellermargin.session import shared_dir
 
 
-#: Bits of a bitmap of keys: 8 MB, which bounds its broadcast.
+#: Usual bits of a bitmap of keys: 8 MB, which bounds its broadcast.
 BITMAP_BITS = 1 << 26
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -49,7 +49,7 @@ def batchwise(change: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table]) ->
     return run
 
 
-def mark_keys(rows: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
+def mark_keys(rows: DataFrame, key: Column, keys: DataFrame, name: str, bits: int = BITMAP_BITS) -> DataFrame:
     """Add the boolean `name`: `key` (a 64-bit hash) may be among the `keys` (one such column).
 
     The keys travel as a bitmap of fixed size, so the rows stay where they are. Two keys can share
@@ -57,11 +57,11 @@ def mark_keys(rows: DataFrame, key: Column, keys: DataFrame, name: str) -> DataF
     """
     column = keys.columns[0]
     bitmap = (
-        keys.select((F.pmod(F.col(column), F.lit(BITMAP_BITS)) + 1).alias("slot"))
+        keys.select((F.pmod(F.col(column), F.lit(bits)) + 1).alias("slot"))
         .groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
     )
-    marked = rows.withColumn("_slot", F.pmod(key, F.lit(BITMAP_BITS)) + 1).join(
+    marked = rows.withColumn("_slot", F.pmod(key, F.lit(bits)) + 1).join(
         F.broadcast(bitmap), F.bitmap_bucket_number("_slot") == F.col("_bucket"), "left"
     )
     byte = F.expr("conv(hex(substring(_bits, cast(bitmap_bit_position(_slot) div 8 as int) + 1, 1)), 16, 10)")
