@@ -765,3 +765,21 @@ def sku_near_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sellermargin.operators import near_skus
 
     return near_skus.sku_near_variants(_tables(spark, tables_dir).order_lines)
+
+
+def monthly_close(
+    spark: SparkSession, tables_dir: str, month: dt.date | str | None = None, store: str | None = None
+) -> DataFrame:
+    """Close every open month up to `month` and return all closed months."""
+    from sellermargin.plans import monthly_close as closing
+
+    return closing.monthly_close(_tables(spark, tables_dir), store or _store_root(spark, "monthly_close", tables_dir), month)
+
+
+def refund_prone_skus(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, marketplaces=()
+) -> DataFrame:
+    """SKUs tested for being refunded more often than is usual on their marketplace."""
+    from sellermargin.plans import refund_prone
+
+    return refund_prone.refund_prone_skus(_tables(spark, tables_dir), _filters(start, end, marketplaces))

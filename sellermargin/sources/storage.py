@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,13 @@ def read_catalog(spark: SparkSession, catalog: str) -> DataFrame:
 
 def commit_entry(spark: SparkSession, catalog: str, entry: int, folder: str) -> None:
     """Append one committed entry (such as a batch id) naming ``folder``."""
-    row = [(int(entry), folder, int(time.time() * 1000))]
-    spark.createDataFrame(row, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(catalog)
+    commit_entries(spark, catalog, [entry], folder)
+
+
+def commit_entries(spark: SparkSession, catalog: str, entries: Iterable[int], folder: str) -> None:
+    """Append entries that all lie in ``folder``, in one file: all of them count or none."""
+    now = int(time.time() * 1000)
+    spark.createDataFrame([(int(entry), folder, now) for entry in entries], CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(catalog)
 
 
 def committed_entries(spark: SparkSession, catalog: str) -> dict[int, str]:
