@@ -8,7 +8,8 @@ remaining columns break what ties are left, so pages are stable.
 Ways to page:
 
 * a page by number: rows are counted per day first, without refunds, and only the days that
-  the page covers are joined and numbered, so every depth costs about the same;
+  the page covers are joined, so every depth costs about the same. Each task keeps the top rows
+  of those days; only a page deep within very large days has them numbered;
 * full numbering: distributed row numbers (``number_rows``);
 * reading onward from a position: keyset paging, a filter plus a top-k.
 """
@@ -43,6 +44,9 @@ LEDGER_COLUMNS = [
     "fees",
 ]
 
+#: Rows that each task may keep in order to find a page without numbering whole days.
+TOP_ROWS = 10_000
+
 
 def ledger_order() -> list[Column]:
     """Newest first on the four ledger keys, then the other columns as tie-breakers."""
@@ -149,10 +153,13 @@ def slice_ledger(tables, f: Filters | None, days: list[tuple[dt.date | None, int
     if None in covered:
         within = within | created.isNull()
     ledger = order_ledger(replace(tables, shop_orders=tables.shop_orders.where(within)), f)
+    skip = offset - first
+    if skip + size <= TOP_ROWS:
+        return ledger.orderBy(*ledger_order()).offset(skip).limit(size)
     number = F.col("row_number")
     return (
         number_rows(ledger, ledger_order())
-        .where((number > offset - first) & (number <= offset - first + size))
+        .where((number > skip) & (number <= skip + size))
         .orderBy("row_number")
         .drop("row_number")
     )

@@ -11,7 +11,7 @@ from conftest import rows_of
 from golden import ORDERS, REFUNDS, WINDOW, golden_tables
 from sellermargin.operators import ledger, links
 from sellermargin.operators.filters import Filters
-from sellermargin.plans import reports
+from sellermargin.plans import dashboard, reports
 
 d = dt.date
 N = None
@@ -171,6 +171,21 @@ def test_order_links(spark, tables):
     assert got[("ZZZ", "O6")] is None and got[("AAA", "")] is None and got[("AAA", None)] is None
 
 
+def test_exported_page_has_headings_links_and_order(tables, window):
+    page = dashboard.ledger_export(tables, window, page=2, page_size=6)
+    assert page.columns == [
+        "Day", "Marketplace", "Order #", "line_id", "SKU", "Qty", "Unit (inc VAT)", "Line GMV", "Refunds", "Fees", "Order URL", "Open",
+    ]
+    own, other = "https://a.example/mmp/shop/order/O1", "https://b.example//mmp/shop/order/O1"
+    assert rows_of(page) == [
+        (d(2024, 3, 1), "AAA", "O1", "L2", "S2", *dec(1, 24, 24, 0, 0), own, own),
+        (d(2024, 3, 1), "AAA", "O1", "L1", "S1", *dec(2, 12, 24, 8, 3), own, own),
+        (d(2024, 3, 1), "BBB", "O1", "L1", "S1", *dec(1, 13, 13, 1, 1), other, other),
+    ]
+    # A marketplace without a portal has no link.
+    assert rows_of(dashboard.ledger_export(tables, window, page=2, page_size=1))[0][-2:] == (None, None)
+
+
 def test_labels_round_half_up(spark):
     from sellermargin.functions.labels import currency_label
 
@@ -212,7 +227,9 @@ def test_split_refund_changes_nothing(spark, window):
     assert rows_of(reports.daily_profitability(golden_tables(spark, refunds=split), window)) == base
 
 
-def test_pages_are_slices_of_the_sorted_ledger(tables, window):
+@pytest.mark.parametrize("top_rows", [ledger.TOP_ROWS, 4])
+def test_pages_are_slices_of_the_sorted_ledger(tables, window, monkeypatch, top_rows):
+    monkeypatch.setattr(ledger, "TOP_ROWS", top_rows)
     whole = rows_of(ledger.order_ledger(tables, window).orderBy(*ledger.ledger_order()))
     for page, size in ((1, 3), (2, 3), (3, 3), (2, 5), (1, 100)):
         rows = rows_of(ledger.ledger_page(tables, window, page=page, page_size=size))

@@ -59,3 +59,9 @@ def test_no_python_and_no_single_partition_window(spark, folder, job):
 def test_top_k_per_marketplace_is_limited_before_the_shuffle(spark, folder):
     df = jobs.top_skus_per_marketplace(spark, folder)
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", ["ledger_page", "ledger_page_clamped"])
+def test_a_page_is_found_without_sorting_whole_days(spark, folder, job):
+    text = getattr(jobs, job)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text and "ExistingRDD" not in text
