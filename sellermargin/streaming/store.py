@@ -1,10 +1,10 @@
 """Versioned report tables kept current from additive deltas, one micro-batch at a time.
 
 Every profitability figure is a sum over (line, order row) pairs and over (refund,
-line, order row) triples. Structured Streaming produces each pair and each triple
-exactly once, whichever of its rows arrives last (see ``streams``), so a micro-batch
-is a set of additive deltas. A ``DeltaStore`` folds them into its report table with one
-union and one aggregation; it never rereads history.
+line, order row) triples. Each pair and each triple counts in one micro-batch, that of
+its last row to arrive (see ``streams``), so a micro-batch is a set of additive deltas.
+``BatchRows`` keeps the rows that arrived, for later rows to find. A ``DeltaStore`` folds
+the deltas into its report table with one union and one aggregation.
 
 A report table is kept in buckets: days by their month, other keys by their hash. A batch
 reads and rewrites only the buckets that its rows fall into. A manifest, one row per bucket,
@@ -19,6 +19,7 @@ is skipped, so replaying a batch after a stop neither loses nor double-counts ro
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -60,6 +61,46 @@ class BatchCommits:
         storage.commit_entry(self.spark, self.catalog, batch_id, folder)
 
 
+#: Up to so many new rows, their keys are sent to the tasks that read the older rows.
+FEW_ROWS = 200_000
+
+
+class BatchRows:
+    """A table below ``root`` to which each micro-batch adds its rows once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.commits = BatchCommits(spark, root)
+
+    def add(self, batch_id: int, rows: DataFrame) -> bool:
+        """Append the rows of one batch. False when they were added before."""
+        if batch_id in self.commits.committed():
+            return False
+        folder = self.commits.new_attempt(batch_id)
+        rows.write.mode("errorifexists").parquet(folder)
+        self.commits.commit(batch_id, folder)
+        return True
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(*self.commits.folders())
+
+    def touched_by(self, batch_id: int, key: Sequence[str], few: int = FEW_ROWS) -> DataFrame:
+        """The rows of a batch, marked ``is_new``, and earlier rows, with all that share a ``key`` with it.
+
+        Earlier rows with other keys are left out only if the batch has few rows.
+        """
+        committed = self.commits.committed()
+        new = self.spark.read.parquet(committed[batch_id])
+        marked = new.withColumn("is_new", F.lit(True))
+        earlier = [folder for batch, folder in committed.items() if batch < batch_id]
+        if not earlier:
+            return marked
+        old = self.spark.read.schema(new.schema).parquet(*earlier)
+        if new.count() <= few:
+            old = old.join(F.broadcast(new.select(*key).distinct()), list(key), "left_semi").select(new.columns)
+        return old.withColumn("is_new", F.lit(False)).unionByName(marked)
+
+
 #: Buckets of a report table whose keys have no day.
 BUCKETS = 256
 

@@ -1,29 +1,30 @@
 """Structured Streaming jobs that keep all-time reports current as seller rows arrive.
 
-Orders, lines and refunds are three file streams read with their declared schemas.
-
-* Lines join orders on (order_id, marketplace_code) as a stream-stream inner join: Spark
-  keeps both sides in its state store, keyed by the join key, and emits each
-  (line, order row) pair once, whichever row arrives last. Repeated rows pair again,
-  as in the batch reports; orphan lines simply never pair. The pairs go to a table
-  through Spark's exactly-once file sink.
-* A second query streams that pair table and joins it with refunds on the line key the
-  same way, giving each (refund, line, order row) triple once, however late the refund
-  is; it is booked on the order's day.
-* Pairs carry GMV, fees and units, triples carry refunds. Both are additive, so each
-  micro-batch is folded into the buckets of a report table that it touches
+Orders, lines and refunds are three file streams read with their declared schemas and
+united into one stream, so each micro-batch brings the new rows of every table.
+
+* A micro-batch is first stored as it came (``store.BatchRows``). Stored rows are the
+  memory of the stream: a later order finds the lines that came before it, and a later
+  refund its line, however late it is.
+* Then ordinary joins pair lines with order rows on (order_id, marketplace_code) over all
+  rows stored so far. A pair is new when either of its rows is; each pair is new in one
+  batch only, whichever row arrives last. Repeated rows pair again, as in the batch
+  reports; orphan lines simply never pair.
+* A new pair brings its GMV, fees, units and all refunds of its line so far; an older pair
+  brings only the new refunds of its line, booked on the order's day. All are additive, so
+  each micro-batch is folded into the buckets of a report table that it touches
   (``store.DeltaStore``) with one union and one aggregation.
 
-No watermark is set, because no row may be dropped for lateness; the state therefore
-grows with the data, as an exact all-time join must. Each batch does work in proportion
-to its own rows and the buckets they touch, never to the history. Progress lives in the
-stream's checkpoint; a replayed batch is skipped by the store's commit catalog, so a
+No row is dropped for lateness. A batch reads the stored rows once; if it is small, only
+rows of its own orders go on from that scan into the joins. Progress lives in the
+stream's checkpoint; a replayed batch is skipped by the stores' commit catalogs, so a
 restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from sellermargin.streaming.store import (
     BY_SKU,
     DAILY,
     LINE_REFUNDS,
+    BatchRows,
     DeltaStore,
     Grouping,
     line_refund_report,
@@ -62,61 +64,59 @@ def table_stream(spark: SparkSession, source: str, table: str, max_files: int |
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def line_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each (line, order row) pair with the same order key, emitted once."""
-    order_side = orders.select(*ORDER_KEY, day_of("created_at").alias("day"))
-    pairs = lines.join(order_side, ORDER_KEY, "inner")
-    return pairs.select(
-        *ORDER_KEY,
-        "line_id",
-        "day",
-        "sku",
-        "qty",
-        money.unit_gross_strict().alias("unit_gross_strict"),
-        money.unit_gross_lenient().alias("unit_gross_lenient"),
-        money.line_fees().alias("fees"),
+def arriving_rows(spark: SparkSession, source: str, tables: Sequence[str], max_files: int | None = None) -> DataFrame:
+    """The named seller tables as one stream; ``table`` tells where a row comes from."""
+    columns = {
+        "shop_orders": [*ORDER_KEY, day_of("created_at").alias("day")],
+        "order_lines": [
+            *LINE_KEY,
+            "sku",
+            "qty",
+            money.unit_gross_strict().alias("unit_gross_strict"),
+            money.unit_gross_lenient().alias("unit_gross_lenient"),
+            money.line_fees().alias("fees"),
+        ],
+        "refunds": [*LINE_KEY, money.refund_gross().alias("refund_gross")],
+    }
+    streams = [table_stream(spark, source, t, max_files).select(F.lit(t).alias("table"), *columns[t]) for t in tables]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
+
+
+def line_pairs(rows: DataFrame) -> DataFrame:
+    """Each (line, order row) pair with the same order key; ``is_new`` when either row is new."""
+    orders = rows.where(F.col("table") == "shop_orders").select(*ORDER_KEY, "day", F.col("is_new").alias("new_order"))
+    lines = rows.where(F.col("table") == "order_lines").drop("table", "day", "refund_gross")
+    pairs = lines.join(orders, ORDER_KEY, "inner")
+    return pairs.withColumn("is_new", F.col("is_new") | F.col("new_order")).drop("new_order")
+
+
+def profit_deltas(rows: DataFrame, grouping: Grouping) -> DataFrame:
+    """What the new among ``rows`` add to a profitability report."""
+    new, zero = F.col("is_new"), F.lit(0)
+    refunds = (
+        rows.where((F.col("table") == "refunds") & F.col("line_id").isNotNull())
+        .groupBy(*LINE_KEY)
+        .agg(F.sum("refund_gross").alias("all_refunds"), F.sum(F.when(new, F.col("refund_gross"))).alias("new_refunds"))
     )
+    gmv = money.line_gmv(F.col("unit_gross_lenient"))
 
+    def if_new(value: Column) -> Column:
+        return F.coalesce(F.when(new, value), zero)
 
-def refund_triples(pairs: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Each (refund, line, order row) triple with the same line key, emitted once."""
-    refund_side = refunds.where(F.col("line_id").isNotNull()).select(*LINE_KEY, money.refund_gross().alias("refund_gross"))
-    return pairs.select(*LINE_KEY, "day", "sku").join(refund_side, LINE_KEY, "inner")
-
-
-def _delta(pairs: int, gmv: Column, gmv_n: Column, units: Column, units_n: Column, refunds: Column, fees: Column) -> list[Column]:
-    return [
-        F.lit(pairs).cast("long").alias("pairs"),
-        gmv.cast(money.AMOUNT).alias("gmv_sum"),
-        gmv_n.cast("long").alias("gmv_n"),
-        units.cast(money.UNITS).alias("units_sum"),
-        units_n.cast("long").alias("units_n"),
-        refunds.cast(money.AMOUNT).alias("refunds"),
-        fees.cast(money.AMOUNT).alias("fees"),
-    ]
-
-
-def profit_deltas(pairs: DataFrame, triples: DataFrame, grouping: Grouping) -> DataFrame:
-    """Additive delta rows of a profitability report from new pairs and new triples."""
-    zero = F.lit(0)
-    gmv = money.line_gmv(F.col("unit_gross_lenient"))
-    from_pairs = pairs.select(
-        *grouping.keys,
-        *_delta(
-            1,
-            F.coalesce(gmv, zero),
-            F.when(gmv.isNotNull(), 1).otherwise(0),
-            F.coalesce(F.col("qty"), zero),
-            F.when(F.col("qty").isNotNull(), 1).otherwise(0),
-            zero,
-            F.col("fees"),
-        ),
-    )
-    from_triples = triples.select(*grouping.keys, *_delta(0, zero, zero, zero, zero, F.col("refund_gross"), zero))
-    return from_pairs.unionByName(from_triples)
+    deltas = {
+        "pairs": new.cast("int"),
+        "gmv_sum": if_new(gmv),
+        "gmv_n": (new & gmv.isNotNull()).cast("int"),
+        "units_sum": if_new(F.col("qty")),
+        "units_n": (new & F.col("qty").isNotNull()).cast("int"),
+        "refunds": F.coalesce(F.when(new, F.col("all_refunds")).otherwise(F.col("new_refunds")), zero),
+        "fees": if_new(F.col("fees")),
+    }
+    changed = line_pairs(rows).join(refunds, LINE_KEY, "left").where(new | F.col("new_refunds").isNotNull())
+    return changed.select(*grouping.keys, *[deltas[name].cast(kind).alias(name) for name, kind in grouping.sums])
 
 
-def run_stream(stream: DataFrame, fold: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+def run_stream(stream: DataFrame, fold: Callable[[int, DataFrame], object], checkpoint: str) -> None:
     """Process every available row of ``stream`` with ``fold`` per micro-batch, then stop."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -133,47 +133,15 @@ def run_stream(stream: DataFrame, fold: Callable[[DataFrame, int], object], chec
         raise query.exception()
 
 
-def pair_table(spark: SparkSession, source: str, state_root: str, max_files: int | None = None) -> str:
-    """Bring the table of (line, order row) pairs below ``state_root`` up to date.
-
-    Lines join orders as a stream-stream join; new pairs go to a Parquet table through
-    Spark's file sink, which commits each micro-batch exactly once (readers of the
-    table see committed files only). Returns the table's folder.
-    """
-    orders = table_stream(spark, source, "shop_orders", max_files)
-    lines = table_stream(spark, source, "order_lines", max_files)
-    path = f"{state_root}/pairs"
-    query = (
-        line_pairs(orders, lines)
-        .writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", f"{state_root}/pairs-checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return path
-
-
-def pair_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The pair table as a stream (committed files only)."""
-    schema = line_pairs(
-        spark.createDataFrame([], schemas.SHOP_ORDERS), spark.createDataFrame([], schemas.ORDER_LINES)
-    ).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(path)
-
-
 def _profit_stream(spark: SparkSession, source: str, state_root: str, grouping: Grouping, max_files: int | None) -> DataFrame:
-    pairs = pair_stream(spark, pair_table(spark, source, state_root, max_files), max_files)
-    refunds = table_stream(spark, source, "refunds", max_files)
-    deltas = profit_deltas(pairs, refund_triples(pairs, refunds), grouping)
+    arrived = BatchRows(spark, f"{state_root}/arrived")
     store = DeltaStore(spark, f"{state_root}/store", grouping)
-    run_stream(deltas, store.apply, f"{state_root}/checkpoint")
+
+    def fold(batch_id: int, batch: DataFrame) -> None:
+        arrived.add(batch_id, batch)
+        store.apply(batch_id, profit_deltas(arrived.touched_by(batch_id, ORDER_KEY), grouping))
+
+    run_stream(arriving_rows(spark, source, ["shop_orders", "order_lines", "refunds"], max_files), fold, f"{state_root}/checkpoint")
     return profit_report(store.state(), grouping)
 
 
@@ -218,9 +186,16 @@ def streaming_order_ledger(spark: SparkSession, source: str, state_root: str, ma
     key in a small table. A ledger row is a pair with its line's refund total, joined
     when the ledger is read, so a late refund updates every ledger row of its line.
     """
-    pairs = spark.read.parquet(pair_table(spark, source, state_root, max_files))
+    arrived = BatchRows(spark, f"{state_root}/arrived")
+    pairs = BatchRows(spark, f"{state_root}/pairs")
+
+    def fold(batch_id: int, batch: DataFrame) -> None:
+        arrived.add(batch_id, batch)
+        pairs.add(batch_id, line_pairs(arrived.touched_by(batch_id, ORDER_KEY)).where("is_new").drop("is_new"))
+
+    run_stream(arriving_rows(spark, source, ["shop_orders", "order_lines"], max_files), fold, f"{state_root}/checkpoint")
     refunds = _line_refund_store(spark, source, f"{state_root}/refunds", max_files).state()
-    ledger = pairs.join(refunds.select(*LINE_KEY, "refund_amount"), LINE_KEY, "left")
+    ledger = pairs.read().join(refunds.select(*LINE_KEY, "refund_amount"), LINE_KEY, "left")
     return ledger.select(
         "day",
         "marketplace_code",
