@@ -64,3 +64,11 @@ def test_clean_tables_stay_as_they_are(spark, data_dir, scratch):
 def test_empty_tables(spark, scratch):
     tables = golden_tables(spark, [], [], [])
     assert cleaning.clean_seller_tables(tables, f"{scratch}/clean").quarantined.count() == 0
+
+
+def test_rows_and_their_keys_share_one_shuffle_of_the_table(spark):
+    rows = cleaning._distinct(golden_tables(spark, ORDERS, LINES, REFUNDS).order_lines)
+    key = ["order_id", "marketplace_code", "line_id"]
+    marked = cleaning._with(rows, cleaning._keys(rows, key), key, "repeats", nulls_match=True)
+    assert sorted(r.line_id for r in marked.collect() if r.repeats) == ["2", "2"]
+    assert "ReusedExchange" in marked._jdf.queryExecution().executedPlan().toString()
