@@ -18,6 +18,8 @@ from sellermargin.sources.schemas import ORDER_KEY
 from sellermargin.sources.tables import SellerTables
 
 BLOCK_LINES = 200_000
+#: Lines that one task sorts, about; more lines make more tasks, not larger ones.
+TASK_LINES = 500_000
 _SKU = ["marketplace_code", "sku"]
 
 
@@ -25,7 +27,7 @@ def _summary(lines: Column, units: Column, first: str, last: str) -> list[Column
     return [F.min(first).alias("first_sold"), F.max(last).alias("last_sold"), lines.alias("lines"), units.cast(money.UNITS).alias("units")]
 
 
-def sku_price_periods(tables: SellerTables, block_lines: int = BLOCK_LINES) -> DataFrame:
+def sku_price_periods(tables: SellerTables, block_lines: int = BLOCK_LINES, task_lines: int = TASK_LINES) -> DataFrame:
     """One row per marketplace, SKU and longest run of successive lines at the same unit price.
 
     Lines stand in order of their order's time, then of price. Lines without SKU or price are left
@@ -34,8 +36,10 @@ def sku_price_periods(tables: SellerTables, block_lines: int = BLOCK_LINES) -> D
     orders = tables.shop_orders.select(*ORDER_KEY, "created_at")
     lines = tables.order_lines.where(F.col("sku").isNotNull()).select(*ORDER_KEY, "sku", "qty", money.unit_gross_strict().alias("unit_gross"))
     sold = pair_lines(orders, lines.where(F.col("unit_gross").isNotNull())).select(*_SKU, "created_at", "unit_gross", "qty")
-    placed = number_rows(sold, [F.col(c) for c in (*_SKU, "created_at", "unit_gross")], "place")
-    placed = placed.withColumn("block", F.floor(F.col("place") / block_lines))
+    least = int(sold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, tables.order_lines.count() // task_lines)
+    placed = number_rows(sold, [F.col(c) for c in (*_SKU, "created_at", "unit_gross")], "place", tasks)
+    placed = placed.withColumn("block", F.floor(F.col("place") / block_lines)).repartition(tasks, "block", *_SKU)
 
     in_block = Window.partitionBy("block", *_SKU).orderBy("place")
     starts = F.coalesce(F.lag("unit_gross").over(in_block) != F.col("unit_gross"), F.lit(True))

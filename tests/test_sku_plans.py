@@ -58,6 +58,20 @@ def test_price_periods_equal_one_walk(spark, block_lines):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_more_lines_make_more_tasks_for_price_periods(spark, monkeypatch):
+    orders = [(f"O{i}", "M", T) for i in range(60)]
+    tables = golden_tables(spark, orders, [_line(order, "M", "1", "S", 1, 1, 5, 0, 0, 0) for order, _, _ in orders])
+    tasks, number_rows = [], price_periods.number_rows
+
+    def watched(df, order, name, partitions=None):
+        tasks.append(partitions)
+        return number_rows(df, order, name, partitions)
+
+    monkeypatch.setattr(price_periods, "number_rows", watched)
+    [row] = price_periods.sku_price_periods(tables, block_lines=10, task_lines=5).collect()
+    assert (row.lines, tasks) == (60, [12])
+
+
 def test_margin_drift_and_bridge(spark):
     base, current = Filters("2023-03-01", "2023-03-31"), MARCH
     before = T.replace(year=2023)
