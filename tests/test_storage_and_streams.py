@@ -164,7 +164,7 @@ def test_stream_stops_and_resumes_without_loss_or_double_counting(spark, scratch
     assert same_rows(summary, reports.marketplace_summary(golden_tables(spark), Filters(dt.date(2000, 1, 1), dt.date(2100, 1, 1))))
 
 
-@pytest.mark.parametrize("report", ["daily_profitability", "sku_profitability", "marketplace_summary"])
+@pytest.mark.parametrize("report", ["daily_profitability", "sku_profitability", "marketplace_summary", "order_ledger"])
 def test_streams_join_whole_batches_and_keep_no_state_row_by_row(spark, scratch, report):
     source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
     land(spark, source, ARRIVALS[:1])
