@@ -16,7 +16,7 @@ from sellermargin.operators.ledger import order_ledger
 from sellermargin.plans import dashboard, reports
 from sellermargin.sources import schemas, snapshot, storage
 from sellermargin.streaming import streams
-from sellermargin.streaming.store import DAILY, LINE_REFUNDS, DeltaStore
+from sellermargin.streaming.store import DAILY, LINE_REFUNDS, BatchRows, DeltaStore
 
 
 def same_rows(a, b) -> bool:
@@ -171,3 +171,18 @@ def test_streams_join_whole_batches_and_keep_no_state_row_by_row(spark, scratch,
     getattr(streams, f"streaming_{report}")(spark, source, state)
     kept = [folder for folder, _, _ in os.walk(state) if os.path.basename(folder) == "state" and "checkpoint" in os.path.basename(os.path.dirname(folder))]
     assert kept == []
+
+
+def test_a_small_batch_takes_only_earlier_rows_of_its_own_keys(spark, scratch):
+    rows = BatchRows(spark, scratch)
+    batches = [[("a", 1), ("b", 2), (None, 3)], [("b", 4), (None, 5)], [("a", 6)]]
+    for number, batch in enumerate(batches):
+        added = spark.createDataFrame(batch, "key string, value int")
+        assert rows.add(number, added) and not rows.add(number, added)
+
+    def touched(few: int) -> set:
+        return {(r["value"], r["is_new"]) for r in rows.touched_by(1, ["key"], few).collect()}
+
+    assert touched(few=2) == {(2, False), (4, True), (5, True)}
+    assert touched(few=1) == {(1, False), (2, False), (3, False), (4, True), (5, True)}
+    assert rows.read().count() == 6
