@@ -515,7 +515,7 @@ def approx_top_skus_by_units(spark: SparkSession, tables_dir: str, start=REPORT_
 
 # Layout version of the stream state folders: a stream's checkpoint only fits the query
 # shape that wrote it, so a new shape starts in a new folder.
-STREAM_LAYOUT = "v6"
+STREAM_LAYOUT = "v7"
 
 
 def _store_root(spark: SparkSession, kind: str, tables_dir: str) -> str:

@@ -64,11 +64,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/sellermargin/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def case_sensitive(spark: SparkSession) -> SparkSession:
-    """A session beside `spark` with its settings in which column names may differ in case alone."""
+def session_beside(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """A session beside `spark` with its settings, changed by `conf`."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
-    session.conf.set("spark.sql.caseSensitive", "true")
+    for key, value in conf.items():
+        session.conf.set(key, value)
     return session
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session beside `spark` with its settings in which column names may differ in case alone."""
+    return session_beside(spark, {"spark.sql.caseSensitive": "true"})
+
+
+def one_shuffle_per_key(spark: SparkSession) -> SparkSession:
+    """A session beside `spark` in which joins on an order's lines reuse the rows' place by order.
+
+    A partition that a hot order makes too large is still split, at the price of one more shuffle.
+    """
+    return session_beside(
+        spark,
+        {
+            "spark.sql.requireAllClusterKeysForCoPartition": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        },
+    )

@@ -125,7 +125,8 @@ class Grouping:
         return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS))
 
     def summed(self, rows: DataFrame, *also: str) -> DataFrame:
-        return rows.groupBy(*also, *self.keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in self.sums])
+        """One row per key; a sum without values is 0."""
+        return rows.groupBy(*also, *self.keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in self.sums])
 
 
 PROFIT_SUMS = (

@@ -26,11 +26,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellermargin.functions import money
 from sellermargin.functions.dates import day_of
+from sellermargin.session import one_shuffle_per_key
 from sellermargin.sources import schemas, storage
 from sellermargin.sources.schemas import LINE_KEY, ORDER_KEY
 from sellermargin.sources.tables import table_path
@@ -64,27 +65,32 @@ def table_stream(spark: SparkSession, source: str, table: str, max_files: int |
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def arriving_rows(spark: SparkSession, source: str, tables: Sequence[str], max_files: int | None = None) -> DataFrame:
-    """The named seller tables as one stream; ``table`` tells where a row comes from."""
-    columns = {
-        "shop_orders": [*ORDER_KEY, day_of("created_at").alias("day")],
-        "order_lines": [
-            *LINE_KEY,
-            "sku",
-            "qty",
-            money.unit_gross_strict().alias("unit_gross_strict"),
-            money.unit_gross_lenient().alias("unit_gross_lenient"),
-            money.line_fees().alias("fees"),
-        ],
-        "refunds": [*LINE_KEY, money.refund_gross().alias("refund_gross")],
+def arriving_rows(spark: SparkSession, source: str, wanted: dict[str, Sequence[str]], max_files: int | None = None) -> DataFrame:
+    """The tables named in ``wanted`` as one stream; ``table`` tells where a row comes from.
+
+    Of each table come its key and the wanted columns only, since every row is stored.
+    """
+    keys = {"shop_orders": ORDER_KEY, "order_lines": LINE_KEY, "refunds": LINE_KEY}
+    values = {
+        "day": day_of("created_at"),
+        "sku": F.col("sku"),
+        "qty": F.col("qty"),
+        "unit_gross_strict": money.unit_gross_strict(),
+        "unit_gross_lenient": money.unit_gross_lenient(),
+        "fees": money.line_fees(),
+        "refund_gross": money.refund_gross(),
     }
-    streams = [table_stream(spark, source, t, max_files).select(F.lit(t).alias("table"), *columns[t]) for t in tables]
+    streams = [
+        table_stream(spark, source, t, max_files).select(F.lit(t).alias("table"), *keys[t], *[values[c].alias(c) for c in columns])
+        for t, columns in wanted.items()
+    ]
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
 
 
 def line_pairs(rows: DataFrame) -> DataFrame:
     """Each (line, order row) pair with the same order key; ``is_new`` when either row is new."""
-    orders = rows.where(F.col("table") == "shop_orders").select(*ORDER_KEY, "day", F.col("is_new").alias("new_order"))
+    day = [c for c in rows.columns if c == "day"]
+    orders = rows.where(F.col("table") == "shop_orders").select(*ORDER_KEY, *day, F.col("is_new").alias("new_order"))
     lines = rows.where(F.col("table") == "order_lines").drop("table", "day", "refund_gross")
     pairs = lines.join(orders, ORDER_KEY, "inner")
     return pairs.withColumn("is_new", F.col("is_new") | F.col("new_order")).drop("new_order")
@@ -92,7 +98,7 @@ def line_pairs(rows: DataFrame) -> DataFrame:
 
 def profit_deltas(rows: DataFrame, grouping: Grouping) -> DataFrame:
     """What the new among ``rows`` add to a profitability report."""
-    new, zero = F.col("is_new"), F.lit(0)
+    new = F.col("is_new")
     refunds = (
         rows.where((F.col("table") == "refunds") & F.col("line_id").isNotNull())
         .groupBy(*LINE_KEY)
@@ -100,20 +106,17 @@ def profit_deltas(rows: DataFrame, grouping: Grouping) -> DataFrame:
     )
     gmv = money.line_gmv(F.col("unit_gross_lenient"))
 
-    def if_new(value: Column) -> Column:
-        return F.coalesce(F.when(new, value), zero)
-
     deltas = {
-        "pairs": new.cast("int"),
-        "gmv_sum": if_new(gmv),
-        "gmv_n": (new & gmv.isNotNull()).cast("int"),
-        "units_sum": if_new(F.col("qty")),
-        "units_n": (new & F.col("qty").isNotNull()).cast("int"),
-        "refunds": F.coalesce(F.when(new, F.col("all_refunds")).otherwise(F.col("new_refunds")), zero),
-        "fees": if_new(F.col("fees")),
+        "pairs": new.cast("long"),
+        "gmv_sum": F.when(new, gmv),
+        "gmv_n": (new & gmv.isNotNull()).cast("long"),
+        "units_sum": F.when(new, F.col("qty")),
+        "units_n": (new & F.col("qty").isNotNull()).cast("long"),
+        "refunds": F.when(new, F.col("all_refunds")).otherwise(F.col("new_refunds")),
+        "fees": F.when(new, F.col("fees")),
     }
     changed = line_pairs(rows).join(refunds, LINE_KEY, "left").where(new | F.col("new_refunds").isNotNull())
-    return changed.select(*grouping.keys, *[deltas[name].cast(kind).alias(name) for name, kind in grouping.sums])
+    return changed.select(*grouping.keys, *[deltas[name].alias(name) for name, _ in grouping.sums])
 
 
 def run_stream(stream: DataFrame, fold: Callable[[int, DataFrame], object], checkpoint: str) -> None:
@@ -134,14 +137,19 @@ def run_stream(stream: DataFrame, fold: Callable[[int, DataFrame], object], chec
 
 
 def _profit_stream(spark: SparkSession, source: str, state_root: str, grouping: Grouping, max_files: int | None) -> DataFrame:
-    arrived = BatchRows(spark, f"{state_root}/arrived")
+    arrived = BatchRows(one_shuffle_per_key(spark), f"{state_root}/arrived")
     store = DeltaStore(spark, f"{state_root}/store", grouping)
+    wanted = {
+        "shop_orders": [k for k in grouping.keys if k == "day"],
+        "order_lines": [*(k for k in grouping.keys if k == "sku"), "qty", "unit_gross_lenient", "fees"],
+        "refunds": ["refund_gross"],
+    }
 
     def fold(batch_id: int, batch: DataFrame) -> None:
         arrived.add(batch_id, batch)
         store.apply(batch_id, profit_deltas(arrived.touched_by(batch_id, ORDER_KEY), grouping))
 
-    run_stream(arriving_rows(spark, source, ["shop_orders", "order_lines", "refunds"], max_files), fold, f"{state_root}/checkpoint")
+    run_stream(arriving_rows(spark, source, wanted, max_files), fold, f"{state_root}/checkpoint")
     return profit_report(store.state(), grouping)
 
 
@@ -193,7 +201,8 @@ def streaming_order_ledger(spark: SparkSession, source: str, state_root: str, ma
         arrived.add(batch_id, batch)
         pairs.add(batch_id, line_pairs(arrived.touched_by(batch_id, ORDER_KEY)).where("is_new").drop("is_new"))
 
-    run_stream(arriving_rows(spark, source, ["shop_orders", "order_lines"], max_files), fold, f"{state_root}/checkpoint")
+    wanted = {"shop_orders": ["day"], "order_lines": ["sku", "qty", "unit_gross_strict", "fees"]}
+    run_stream(arriving_rows(spark, source, wanted, max_files), fold, f"{state_root}/checkpoint")
     refunds = _line_refund_store(spark, source, f"{state_root}/refunds", max_files).state()
     ledger = pairs.read().join(refunds.select(*LINE_KEY, "refund_amount"), LINE_KEY, "left")
     return ledger.select(

@@ -14,9 +14,12 @@ from golden import LINES, ORDERS, REFUNDS, WINDOW, golden_tables
 from sellermargin.operators.filters import Filters
 from sellermargin.operators.ledger import order_ledger
 from sellermargin.plans import dashboard, reports
+from sellermargin.session import one_shuffle_per_key, session_beside
 from sellermargin.sources import schemas, snapshot, storage
+from sellermargin.sources.schemas import ORDER_KEY
 from sellermargin.streaming import streams
 from sellermargin.streaming.store import DAILY, LINE_REFUNDS, BatchRows, DeltaStore
+from test_skew import hot_tables
 
 
 def same_rows(a, b) -> bool:
@@ -186,3 +189,46 @@ def test_a_small_batch_takes_only_earlier_rows_of_its_own_keys(spark, scratch):
     assert touched(few=2) == {(2, False), (4, True), (5, True)}
     assert touched(few=1) == {(1, False), (2, False), (3, False), (4, True), (5, True)}
     assert rows.read().count() == 6
+
+
+def test_streams_store_only_what_their_report_needs(spark, scratch):
+    source = os.path.join(scratch, "source")
+    land(spark, source, ARRIVALS[:1])
+    lines = {"table", "order_id", "marketplace_code", "line_id", "qty", "fees"}
+    streams.streaming_marketplace_summary(spark, source, f"{scratch}/summary")
+    assert set(BatchRows(spark, f"{scratch}/summary/arrived").read().columns) == lines | {"day", "unit_gross_lenient", "refund_gross"}
+    streams.streaming_sku_profitability(spark, source, f"{scratch}/sku")
+    assert set(BatchRows(spark, f"{scratch}/sku/arrived").read().columns) == lines | {"sku", "unit_gross_lenient", "refund_gross"}
+
+
+def test_pairs_meet_their_refunds_without_another_shuffle(spark, scratch):
+    source = os.path.join(scratch, "source")
+    land(spark, source, ARRIVALS[:1])
+    streams.streaming_daily_profitability(spark, source, f"{scratch}/state")
+    session = one_shuffle_per_key(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    deltas = streams.profit_deltas(BatchRows(session, f"{scratch}/state/arrived").touched_by(0, ORDER_KEY), DAILY)
+    with_refunds, with_orders = deltas._jdf.queryExecution().executedPlan().toString().split("Join")[1:]
+    assert "LeftOuter" in with_refunds and "Inner" in with_orders
+    assert "Exchange" not in with_refunds
+
+
+def test_a_hot_order_arriving_by_stream_is_split_and_exact(spark, scratch):
+    full = hot_tables(spark)
+    for table in ("shop_orders", "order_lines", "refunds"):
+        getattr(full, table).write.parquet(f"{scratch}/source/{table}.parquet")
+    session = session_beside(
+        spark,
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        },
+    )
+    got = streams.streaming_daily_profitability(session, f"{scratch}/source", f"{scratch}/state")
+    assert same_rows(got, reports.daily_all_time(full))
+    arrived = BatchRows(one_shuffle_per_key(session), f"{scratch}/state/arrived")
+    deltas = streams.profit_deltas(arrived.touched_by(0, ORDER_KEY), DAILY)
+    deltas.collect()
+    assert "skew=true" in deltas._jdf.queryExecution().executedPlan().toString()
