@@ -84,11 +84,13 @@ def one_shuffle_per_key(spark: SparkSession) -> SparkSession:
     """A session beside `spark` in which joins on an order's lines reuse the rows' place by order.
 
     A partition that a hot order makes too large is still split, at the price of one more shuffle.
+    Where one side of every partition is small, it is hashed instead of sorting both.
     """
     return session_beside(
         spark,
         {
             "spark.sql.requireAllClusterKeysForCoPartition": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         },
     )
