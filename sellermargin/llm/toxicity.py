@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sellermargin.llm.tables import read, stored
 from sellermargin.llm.words import as_binary, mix
+from sellermargin.session import in_small_batches
 
 #: Letters of a model's longest context and one; the share of a count that goes to backoff.
 ORDER, DISCOUNT = 6, 0.75
@@ -237,7 +238,7 @@ def measured(docs: DataFrame, models: LetterModels, keep: list[str], name: str =
                     columns = [part.column(c) for c in keep]
                     yield pa.RecordBatch.from_arrays([*columns, pa.array(values.tolist(), pa.list_(pa.float64()))], [*keep, name])
 
-    rows = docs.select(*dict.fromkeys([*keep, "text"]))
+    rows = in_small_batches(docs.select(*dict.fromkeys([*keep, "text"])))
     kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
     return rows.mapInArrow(run, f"{kinds}, `{name}` array<double>")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and partition
 # counts from real sizes, and splits a join partition that one hot key makes far
@@ -75,6 +75,20 @@ def session_beside(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
     return session
 
 
+def in_small_batches(df: DataFrame, rows: int = 1_000) -> DataFrame:
+    """The rows of `df` in a session beside its own, where Python workers get at most `rows` at a time.
+
+    A batch is held by Spark and by the worker; of long texts Spark's usual 10,000 take much memory.
+    """
+    session = session_beside(df.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows)})
+    name = f"rows_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        df.sparkSession.catalog.dropGlobalTempView(name)
+
+
 def case_sensitive(spark: SparkSession) -> SparkSession:
     """A session beside `spark` with its settings in which column names may differ in case alone."""
     return session_beside(spark, {"spark.sql.caseSensitive": "true"})

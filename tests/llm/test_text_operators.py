@@ -12,10 +12,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sellermargin.llm import exact_dedup, language, mixture, near_dedup, nearest, packing, perspectives, substring_dedup, token_counts, toxicity
+from sellermargin.session import in_small_batches
 
 SCHEMA = "doc_id long, text string, source string, lang string, id string, place int, _size string"
 
@@ -269,6 +271,22 @@ def test_languages_and_toxicity(spark):
     assert all(0 <= r.score <= 1 for r in scores.values()) and len(scores) == 103
 
 
+def test_toxicity_sends_texts_to_workers_in_small_batches(spark):
+    models = toxicity.LetterModels([], np.zeros(0), np.zeros(0))
+    texts = spark.range(0, 2_500, 1, 1).selectExpr("id", "repeat('word ', 10) as text")
+    measured = toxicity.measured(texts, models, ["id"])
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    found = [r.rows for r in in_small_batches(texts).mapInArrow(sizes, "rows long").collect()]
+    assert sum(found) == 2_500 and max(found) <= 1_000
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    assert int(measured.sparkSession.conf.get(setting)) <= 1_000 < int(spark.conf.get(setting))
+    assert sorted(r.id for r in measured.select("id").collect()) == list(range(2_500))
+
+
 def test_toxicity_with_few_labels(spark):
     # Made-up texts: each class is one much-copied text, or has no row for the curve.
     asked = spark.createDataFrame([(1, "zugwarz plim", "a"), (2, "kamo tika", "b"), (3, "", "c"), (4, None, "d")], "doc_id long, text string, _Measures string")
